@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and the test data folders.
 
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_DIR``.
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
+``TEST_DATA_DIR``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ def spark():
         .appName("textlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
@@ -38,10 +40,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="textlens-scratch-")
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 N_TREES = 500
 N_BAGS = 50
 MAX_DEPTH = 30
-MAX_BINS = 256
+MAX_BINS = 32
 # Largest forest, in nodes, whose arrays are broadcast to every task.
 BROADCAST_NODE_LIMIT = 20_000_000
 _MASK53 = (1 << 53) - 1

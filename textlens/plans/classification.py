@@ -25,7 +25,7 @@ FEATURES = list(LABELLED_FEATURES)
 
 def _split_table(spark: SparkSession, data_dir: str, merged: bool = False) -> DataFrame:
     inp = CounselInputs(spark, data_dir)
-    feats = labelled_features(inp, MERGED_LABELS if merged else None)
+    feats = persist_table(labelled_features(inp, MERGED_LABELS if merged else None), "labelled_features")
     return persist_table(stratified_split(feats, "questionID", "topic", 0.7, DEFAULT_SEED), "labelled_split")
 
 
