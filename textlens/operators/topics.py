@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from textlens.operators.lexicon import bounded_broadcast
 
-# Documents per partition of the pinned LDA input.
-DOCS_PER_PARTITION = 20_000
+# Documents per partition of the pinned LDA input, and the most partitions used.
+DOCS_PER_PARTITION = 500
+MAX_DOC_PARTITIONS = 2000
 
 
 def term_counts(tokens: DataFrame, doc_col: str = "questionID") -> DataFrame:
@@ -50,21 +51,36 @@ def document_vectors(tokens: DataFrame, terms: Sequence[str], doc_col: str = "qu
     """
     docs = tokens.groupBy(doc_col).agg(F.collect_list("word").alias("_words"))
     n_docs = docs.count()
-    p = n_partitions or max(1, math.ceil(n_docs / DOCS_PER_PARTITION))
+    p = n_partitions or min(MAX_DOC_PARTITIONS, max(1, math.ceil(n_docs / DOCS_PER_PARTITION)))
     docs = docs.repartition(p, doc_col).sortWithinPartitions(doc_col)
     cv = CountVectorizerModel.from_vocabulary(list(terms), inputCol="_words", outputCol="features")
     return cv.transform(docs).select(doc_col, "features")
 
 
-def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50,
-            subsampling_rate: float | None = None) -> LDAModel:
-    """Online variational LDA. By default each mini-batch covers at least ~2,000 documents
-    (all of them for a small corpus)."""
+def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50, n_start: int = 3,
+            subsampling_rate: float | None = None, learning_offset: float = 1.0,
+            learning_decay: float = 0.51) -> LDAModel:
+    """Online variational LDA (Hoffman, Blei and Bach, 2010), best of ``n_start`` seeds.
+
+    Variational fits can settle in a local optimum where one topic absorbs two groups of
+    documents and another stays empty; restarts with seeds ``seed, seed + 1, ...`` keep
+    the fit with the highest variational bound on the documents. Mini-batches cover a
+    quarter of a small corpus and 5% of a large one (at least ~1,000 documents); the step
+    size (offset + t)^-decay starts near 1. The document concentration is re-estimated.
+    """
     n = vectors.count()
-    rate = subsampling_rate or min(1.0, max(0.05, 2000.0 / max(n, 1)))
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=rate,
-              featuresCol="features", topicDistributionCol="topicDistribution")
-    return lda.fit(vectors)
+    rate = subsampling_rate or max(0.05, min(0.25, 1000.0 / max(n, 1)))
+    best, best_ll = None, -math.inf
+    for s in range(n_start):
+        lda = LDA(k=k, seed=seed + s, maxIter=max_iter, optimizer="online", subsamplingRate=rate,
+                  learningOffset=learning_offset, learningDecay=learning_decay,
+                  optimizeDocConcentration=True,
+                  featuresCol="features", topicDistributionCol="topicDistribution")
+        model = lda.fit(vectors)
+        ll = model.logLikelihood(vectors)
+        if best is None or ll > best_ll:
+            best, best_ll = model, ll
+    return best
 
 
 def topic_terms(model: LDAModel, vocab: DataFrame) -> DataFrame:
