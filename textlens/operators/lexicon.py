@@ -36,20 +36,16 @@ def word_scores(valence: DataFrame, emotion: DataFrame, emotions: Sequence[str])
     """One row per lexicon word: its valence and a 0/1 flag per emotion category.
 
     ``value`` is null for a word without valence; ``n_emotions`` counts all of the word's
-    distinct categories, listed or not. Joining tokens to this table once replaces one
-    join per emotion category.
+    distinct categories, listed or not. Built as one aggregate over the union of the two
+    lexicons (no join), so joining tokens to it once replaces one join per category.
     """
-    emo = emotion.groupBy("word").agg(
+    both = valence.select("word", F.col("value").cast("int").alias("value"),
+                          F.lit(None).cast("string").alias("sentiment")).unionByName(
+        emotion.select("word", F.lit(None).cast("int").alias("value"), "sentiment"))
+    return both.groupBy("word").agg(
+        F.first("value", ignorenulls=True).alias("value"),
         *[F.max(F.when(F.col("sentiment") == e, 1).otherwise(0)).alias(f"is_{e}") for e in emotions],
-        F.countDistinct("sentiment").alias("n_emotions"),
-    )
-    val = valence.groupBy("word").agg(F.first("value").alias("value"))
-    joined = val.join(emo, on="word", how="full")
-    return joined.select(
-        "word",
-        "value",
-        *[F.coalesce(F.col(f"is_{e}"), F.lit(0)).alias(f"is_{e}") for e in emotions],
-        F.coalesce(F.col("n_emotions"), F.lit(0)).cast("bigint").alias("n_emotions"),
+        F.countDistinct("sentiment").cast("bigint").alias("n_emotions"),
     )
 
 
