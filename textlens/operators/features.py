@@ -54,3 +54,16 @@ def feature_columns(emotions: Sequence[str]) -> list:
         *[ratio(e).alias(EMOTION_COEF[e]) for e in emotions],
         ratio("abs_cnt").alias("abs_coef"),
     ]
+
+
+def merge_outer(frames: Sequence[DataFrame], key: str, fill: float | int | None = 0) -> DataFrame:
+    """Full outer joins of several per-key tables on ``key``, missing measures set to ``fill``.
+
+    This is the step-by-step form of a feature table (one count table per lexicon
+    category, merged); ``token_counts`` computes the same numbers in one aggregate and is
+    what the analyses use.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, on=key, how="full")
+    return out.fillna(fill) if fill is not None else out

@@ -53,3 +53,23 @@ def rank_le(df: DataFrame, group: Sequence[str], value: str, n: int) -> DataFram
     """Rows with ``rank() <= n`` within each group by ``value`` descending (ties kept)."""
     w = Window.partitionBy(*group).orderBy(F.desc(value))
     return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def order_categories(df: DataFrame, col: str, by: str | None = None, agg: str = "count",
+                     descending: bool = True, position: str = "position") -> DataFrame:
+    """Categories of ``col`` ranked by a statistic, with a 1-based ``position``.
+
+    ``agg`` is ``count`` (frequency), ``median`` or ``mean`` of ``by``; ties go to the
+    category name. The ranking runs over the aggregated table, one row per category.
+    """
+    if agg == "count":
+        stat = F.count(F.lit(1))
+    elif agg == "median":
+        stat = F.median(by)
+    elif agg == "mean":
+        stat = F.avg(by)
+    else:
+        raise ValueError(f"unknown statistic {agg!r}")
+    per = df.groupBy(col).agg(stat.alias("value"))
+    order = F.desc("value") if descending else F.asc("value")
+    return per.withColumn(position, F.row_number().over(Window.orderBy(order, F.col(col))).cast("int"))
