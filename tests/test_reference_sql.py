@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from textlens.plans import (
-    explore as E, feature_tables as FT, lexicon_reports as L, lexicon_table as LT,
+    answer_reports as A, explore as E, feature_tables as FT, lexicon_reports as L, lexicon_table as LT,
     token_tables as TT, topic_models as TM,
 )
 
@@ -47,6 +47,9 @@ PAIRS = {
     "labelled_feature_table_merged": (FT.labelled_feature_table_merged, FT.LABELLED_FEATURE_TABLE_MERGED_SQL),
     "question_term_counts": (TM.question_term_counts, TM.QUESTION_TERM_COUNTS_SQL),
     "doc_term_vocabulary": (TM.doc_term_vocabulary, TM.DOC_TERM_VOCABULARY_SQL),
+    "answer_sentiment_by_topic": (A.answer_sentiment_by_topic, A.ANSWER_SENTIMENT_BY_TOPIC_SQL),
+    "therapist_emotion_profile": (A.therapist_emotion_profile, A.THERAPIST_EMOTION_PROFILE_SQL),
+    "question_duplicate_texts": (A.question_duplicate_texts, A.QUESTION_DUPLICATE_TEXTS_SQL),
 }
 
 

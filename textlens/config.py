@@ -40,6 +40,9 @@ MERGED_LABELS = {
 # Emotion categories scored per question; the first four form the six-feature profile.
 PROFILE_EMOTIONS = ("anger", "fear", "sadness", "disgust")
 LABELLED_EMOTIONS = ("anger", "fear", "sadness", "disgust", "joy", "trust")
+# Every category of the emotion lexicon, for profiles of answer wording.
+ALL_EMOTIONS = ("anger", "fear", "sadness", "disgust", "joy", "trust", "anticipation", "surprise",
+                "positive", "negative")
 
 # Feature names of the six-feature profile and of the eight-feature labelled table.
 PROFILE_FEATURES = (

@@ -65,8 +65,13 @@ def exact_order_statistics(
         return F.broadcast(spark.createDataFrame(rows, tschema))
 
     def in_band(t):
-        j = values.join(t, on=group_cols) if group_cols else values.crossJoin(t)
-        return j.filter((F.col(value_col) >= F.col("_lo")) & (F.col(value_col) <= F.col("_hi")))
+        # Range join of values to the open rank intervals (a few per group, broadcast):
+        # each value meets only the intervals of its own group that contain it.
+        cond = [values[c].eqNullSafe(t[c]) for c in group_cols] + [
+            values[value_col] >= t["_lo"], values[value_col] <= t["_hi"]]
+        j = values.join(t, on=cond, how="inner")
+        return j.select(*[values[c] for c in group_cols], values[value_col], t["_rid"], t["_lo"],
+                        t["_hi"], t["_k"])
 
     for _ in range(MAX_ROUNDS):
         open_ids = [i for i, s in state.items() if (s[0], s[1]) not in found and s[2] < s[3]]
@@ -163,6 +168,7 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataF
         *group_cols, "n", "q1", "median", "q3")
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     v = F.col(value_col)
+    # q and whiskers hold one row per group, and the groups were counted on the driver above.
     j = df.join(F.broadcast(q), on=group_cols)
     whiskers = j.groupBy(*group_cols).agg(
         F.min(F.when(v >= F.col("q1") - 1.5 * F.col("_iqr"), v)).alias("lower"),

@@ -49,3 +49,6 @@ answer_clean AS (
 """
 
 ABSOLUTIST_LIST = _ABS
+
+# The token pattern as a SQL string literal body.
+TOKEN_PATTERN_SQL = _PATTERN
