@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens.operators.evaluation import accuracy, confusion_matrix
-from textlens.operators.forest import fit_forest, importances, oob_curve, oob_predictions, poisson_weight, predict
+from textlens.operators import forest as forest_ops
+from textlens.operators.forest import (
+    fit_forest, importances, oob_curve, oob_predictions, poisson_weight, predict, tree_chunks,
+)
 from textlens.operators.split import stratified_split, train_size
 
 COLS = [f"f{j}" for j in range(8)]
@@ -70,7 +73,7 @@ def test_out_of_bag_votes_come_only_from_bags_without_the_row(spark, split, fore
     train = split.filter(F.col("split") == "train")
     oob = {r["id"]: r["oob_trees"] for r in oob_predictions(full, train, "label").collect()}
     weights = train.select("id", *[poisson_weight(7, F.lit(b), "id").alias(f"w{b}") for b in range(10)]).collect()
-    per_bag = np.bincount(full.bag_of_tree, minlength=10)
+    per_bag = np.bincount(full.trees["bag"].to_numpy(), minlength=10)
     for r in weights:
         out_bags = [b for b in range(10) if r[f"w{b}"] == 0]
         assert oob[r["id"]] == sum(per_bag[b] for b in out_bags)
@@ -78,3 +81,25 @@ def test_out_of_bag_votes_come_only_from_bags_without_the_row(spark, split, fore
     assert {r["n_trees"] for r in curve} == set(range(1, 41))
     last = [r for r in curve if r["n_trees"] == 40]
     assert sum(r["voted"] for r in last) == sum(1 for v in oob.values() if v > 0)
+
+
+def test_voting_in_chunks_equals_voting_at_once(spark, split, forests, monkeypatch):
+    full, _ = forests
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+
+    def results():
+        return (sorted(predict(full, test, keep=["id", "label"]).collect()),
+                sorted(oob_predictions(full, train, "label").collect()),
+                sorted(oob_curve(full, train, "label").collect()))
+
+    assert len(tree_chunks(full)) == 1
+    at_once = results()
+    limit = int(full.trees["nodes"].max()) * 3
+    monkeypatch.setattr(forest_ops, "BROADCAST_NODE_LIMIT", limit)
+    chunks = tree_chunks(full)
+    assert len(chunks) > 3 and chunks[0][0] == 0 and chunks[-1][1] == 40
+    assert all(full.trees["nodes"].iloc[a:b].sum() <= limit for a, b in chunks)
+    assert results() == at_once
+    with pytest.raises(ValueError):
+        tree_chunks(full, int(full.trees["nodes"].max()) - 1)

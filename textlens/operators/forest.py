@@ -7,10 +7,13 @@ drawn from a seeded hash of (seed, b, id), and each bag is one MLlib fit of
 ``n_bags = n_trees`` gives every tree its own bag; fewer bags share a bag between the
 trees of one fit, which cuts the number of fits. Bags are fitted concurrently.
 
-Votes are hard votes: every bag model is saved, its node table is read back, and each
-tree routes each row to a leaf whose majority class is its vote (NumPy inside
-``mapInPandas`` with the node arrays broadcast; the node count is checked first and
-stays within ``BROADCAST_NODE_LIMIT``; a larger forest is refused with an error).
+Votes are hard votes: every bag model is saved, and each tree routes each row to a leaf
+whose majority class is its vote (NumPy inside ``mapInPandas``). Trees vote in chunks:
+consecutive trees in growth order whose nodes add up to at most ``BROADCAST_NODE_LIMIT``
+are read back from the saved node tables and broadcast together. A small forest is one
+chunk; a larger one takes one pass over the rows per chunk, with per-row vote counts
+summed by a shuffle on the row key (or, for the error curve, carried from chunk to chunk
+in a written table). Only one chunk is held on the driver at a time.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ N_TREES = 500
 N_BAGS = 50
 MAX_DEPTH = 30
 MAX_BINS = 32
-# Largest forest, in nodes, whose arrays are broadcast to every task.
+# Most nodes broadcast to every task at once (one chunk of trees).
 BROADCAST_NODE_LIMIT = 20_000_000
 _MASK53 = (1 << 53) - 1
 
@@ -52,7 +55,7 @@ def poisson_weight(seed: int, bag, id_col: str, max_k: int = 12) -> F.Column:
 
 @dataclass
 class Forest:
-    """A fitted forest: where its bag models are saved and its node arrays."""
+    """A fitted forest: where its bag models are saved and which trees it holds."""
 
     path: str
     labels: list[str]
@@ -61,14 +64,8 @@ class Forest:
     n_bags: int
     seed: int
     id_col: str
-    # node arrays over all trees (global node index)
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    vote: np.ndarray
-    root: np.ndarray  # root node index per tree, trees in growth order
-    bag_of_tree: np.ndarray
+    # one row per tree in growth order: bag, treeID, nodes
+    trees: pd.DataFrame
     gain_by_feature: np.ndarray
 
 
@@ -108,11 +105,11 @@ def fit_forest(
     return load_forest(spark, path, labels, features, n_trees, n_bags, seed, id_col)
 
 
-def load_forest(spark: SparkSession, path: str, labels, features, n_trees, n_bags, seed, id_col) -> Forest:
-    """Read the saved bag models' node tables into flat arrays (one entry per node)."""
+def _node_table(spark: SparkSession, path: str) -> DataFrame:
+    """Every node of every saved bag model, with its bag number."""
     nodes = spark.read.parquet(f"{path}/bag=*/data").withColumn(
         "bag", F.regexp_extract(F.input_file_name(), r"bag=(\d+)", 1).cast("int"))
-    table = nodes.select(
+    return nodes.select(
         "bag", "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("pred"),
         F.col("nodeData.leftChild").alias("l"), F.col("nodeData.rightChild").alias("r"),
         F.col("nodeData.split.featureIndex").alias("f"),
@@ -120,33 +117,66 @@ def load_forest(spark: SparkSession, path: str, labels, features, n_trees, n_bag
         F.col("nodeData.gain").alias("gain"),
         F.aggregate("nodeData.impurityStats", F.lit(0.0), lambda a, x: a + x).alias("w"),
     )
-    n_nodes = table.count()
-    if n_nodes > BROADCAST_NODE_LIMIT:
-        raise ValueError(f"forest has {n_nodes} nodes, above the broadcast limit {BROADCAST_NODE_LIMIT}")
-    pdf = table.toArrow().to_pandas().sort_values(["bag", "treeID", "id"], kind="stable")
+
+
+def load_forest(spark: SparkSession, path: str, labels, features, n_trees, n_bags, seed, id_col) -> Forest:
+    """The forest's tree list and feature gains, aggregated from the saved node tables.
+
+    Node arrays stay on storage until a vote reads them chunk by chunk.
+    """
+    table = _node_table(spark, path)
+    trees = table.groupBy("bag", "treeID").agg(F.count(F.lit(1)).alias("nodes")).toPandas()
+    trees = trees.sort_values(["bag", "treeID"]).reset_index(drop=True)
+    # growth order interleaves bags, so the first trees come from different bags
+    trees["rank"] = trees.groupby("bag").cumcount()
+    trees = trees.sort_values(["rank", "bag"]).reset_index(drop=True)[["bag", "treeID", "nodes"]]
+    gains = np.zeros(len(features))
+    for r in (table.filter(F.col("l") >= 0).groupBy("f")
+              .agg(F.sum(F.col("gain") * F.col("w")).alias("g")).collect()):
+        gains[int(r["f"])] = r["g"]
+    return Forest(path, list(labels), list(features), n_trees, n_bags, seed, id_col, trees, gains)
+
+
+def tree_chunks(forest: Forest, max_nodes: int | None = None) -> list[tuple[int, int]]:
+    """Consecutive ranges ``[start, stop)`` of trees in growth order, each of at most
+    ``max_nodes`` nodes (default ``BROADCAST_NODE_LIMIT``). A single tree above the limit
+    cannot be shipped and is refused."""
+    max_nodes = max_nodes or BROADCAST_NODE_LIMIT
+    chunks, start, total = [], 0, 0
+    for i, n in enumerate(forest.trees["nodes"].to_numpy()):
+        if n > max_nodes:
+            raise ValueError(f"tree {i} has {n} nodes, above the broadcast limit {max_nodes}")
+        if total + n > max_nodes:
+            chunks.append((start, i))
+            start, total = i, 0
+        total += n
+    chunks.append((start, len(forest.trees)))
+    return chunks
+
+
+def _chunk_arrays(spark: SparkSession, forest: Forest, chunk: tuple[int, int]) -> dict:
+    """Flat node arrays of the trees in ``chunk`` (global node index within the chunk)."""
+    part = forest.trees.iloc[chunk[0]:chunk[1]]
+    keys = [int(b) * 1_000_000 + int(t) for b, t in zip(part["bag"], part["treeID"])]
+    nodes = _node_table(spark, forest.path).filter(
+        (F.col("bag") * 1_000_000 + F.col("treeID")).isin(keys))
+    pdf = nodes.toArrow().to_pandas().sort_values(["bag", "treeID", "id"], kind="stable")
     pdf = pdf.reset_index(drop=True)
-    pdf["tree"] = pdf.groupby(["bag", "treeID"], sort=True).ngroup()
-    # Node ids run 0..m-1 within each tree, so after sorting a node's global index is
-    # its tree's first position plus its id.
+    # Node ids run 0..m-1 within each tree, so after sorting a node's index is its
+    # tree's first position plus its id.
     tree_start = np.arange(len(pdf)) - pdf["id"].to_numpy()
     leaf = pdf["l"].to_numpy() < 0
     left = np.where(leaf, -1, tree_start + pdf["l"].to_numpy())
     right = np.where(leaf, -1, tree_start + pdf["r"].to_numpy())
-    trees = pdf.drop_duplicates("tree")[["tree", "bag"]]
-    roots = tree_start[pdf["id"].to_numpy() == 0]
-    bag_of_tree = trees["bag"].to_numpy()
-    # growth order interleaves bags, so the first trees come from different bags
-    per_bag_rank = trees.groupby("bag").cumcount().to_numpy()
-    grow = np.lexsort((bag_of_tree, per_bag_rank))
-    gains = np.zeros(len(features))
-    internal = ~leaf
-    np.add.at(gains, pdf["f"].to_numpy()[internal].astype(int),
-              (pdf["gain"].to_numpy() * pdf["w"].to_numpy())[internal])
-    return Forest(path, list(labels), list(features), n_trees, n_bags, seed, id_col,
-                  np.where(leaf, 0, pdf["f"].fillna(0).to_numpy()).astype(np.int32),
-                  pdf["t"].fillna(0.0).to_numpy(), left.astype(np.int64), right.astype(np.int64),
-                  pdf["pred"].to_numpy().astype(np.int32), roots[grow].astype(np.int64),
-                  bag_of_tree[grow].astype(np.int32), gains)
+    is_root = pdf["id"].to_numpy() == 0
+    root_of = {(int(b), int(t)): int(i) for b, t, i in
+               zip(pdf["bag"][is_root], pdf["treeID"][is_root], tree_start[is_root])}
+    roots = [root_of[(int(b), int(t))] for b, t in zip(part["bag"], part["treeID"])]
+    return {"root": np.asarray(roots, dtype=np.int64), "left": left.astype(np.int64),
+            "right": right.astype(np.int64),
+            "feature": np.where(leaf, 0, pdf["f"].fillna(0).to_numpy()).astype(np.int32),
+            "threshold": pdf["t"].fillna(0.0).to_numpy(), "vote": pdf["pred"].to_numpy().astype(np.int32),
+            "bag": part["bag"].to_numpy().astype(np.int32), "first_tree": chunk[0]}
 
 
 def _kernels():
@@ -167,40 +197,75 @@ def _kernels():
             node = np.where(inner, np.where(go_left, lft, forest["right"][node]), node)
         return forest["vote"][node]
 
-    def majority(counts: np.ndarray) -> np.ndarray:
-        """Class with most votes; a tie goes to the lowest class index (label order)."""
-        return np.argmax(counts, axis=1)
+    def oob_mask(arr: dict, bags_per_row) -> np.ndarray:
+        """(rows, trees) mask: the tree's bag is one the row is out of."""
+        oob = np.zeros((len(bags_per_row), int(arr["bag"].max()) + 1), dtype=bool)
+        for i, bags in enumerate(bags_per_row):
+            bags = np.asarray(bags, dtype=int)
+            oob[i, bags[bags < oob.shape[1]]] = True
+        return oob[:, arr["bag"]]
+
+    return leaf_votes, oob_mask
+
+
+def _count_cols(n_cls: int) -> list[str]:
+    return [f"_c{i}" for i in range(n_cls)]
 
-    return leaf_votes, majority
 
+def _majority(labels: Sequence[str]) -> tuple[F.Column, F.Column]:
+    """Label with most votes (a tie goes to the first label) and its vote count."""
+    cols = [F.col(c) for c in _count_cols(len(labels))]
+    top = F.greatest(*cols) if len(cols) > 1 else cols[0]
+    label = F.coalesce(*[F.when(c == top, F.lit(lab)) for c, lab in zip(cols, labels)])
+    return label, top
 
-def _arrays(forest: Forest) -> dict:
-    return {"root": forest.root, "left": forest.left, "right": forest.right, "feature": forest.feature,
-            "threshold": forest.threshold, "vote": forest.vote, "bag": forest.bag_of_tree}
+
+def _chunk_counts(forest: Forest, rows: DataFrame, keep: Sequence[str], out_of_bag: bool) -> DataFrame:
+    """Per-class vote counts of every row, over all trees, chunk by chunk.
+
+    ``rows`` holds ``keep``, the features and, for out-of-bag votes, ``_oob``. With more
+    than one chunk the chunks' counts are summed per ``keep`` (which must identify a row).
+    """
+    feats, n_cls, keep = forest.features, len(forest.labels), list(keep)
+    leaf_votes, oob_mask = _kernels()
+    schema = ", ".join([f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep]
+                       + [f"{c} bigint" for c in _count_cols(n_cls)] + ["_trees bigint"])
+    parts = []
+    for chunk in tree_chunks(forest):
+        spark = rows.sparkSession
+        bc = spark.sparkContext.broadcast(_chunk_arrays(spark, forest, chunk))
+
+        def fn(batches, bc=bc):
+            arr = bc.value
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                v = leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
+                use = oob_mask(arr, pdf["_oob"]) if out_of_bag else np.ones(v.shape, dtype=bool)
+                out = pdf[keep].copy()
+                for c in range(n_cls):
+                    out[f"_c{c}"] = ((v == c) & use).sum(axis=1).astype("int64")
+                out["_trees"] = use.sum(axis=1).astype("int64")
+                yield out
+
+        parts.append(rows.mapInPandas(fn, schema))
+    if len(parts) == 1:
+        return parts[0]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*keep).agg(*[F.sum(c).alias(c) for c in _count_cols(n_cls) + ["_trees"]])
 
 
 def predict(forest: Forest, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Majority-vote prediction per row with the number of trees voting for it."""
-    bc = df.sparkSession.sparkContext.broadcast(_arrays(forest))
-    feats, labels, keep = forest.features, forest.labels, list(keep)
-    _leaf_votes, majority = _kernels()
-
-    def fn(batches):
-        arr = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            v = _leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
-            counts = np.stack([(v == c).sum(axis=1) for c in range(len(labels))], axis=1)
-            best = majority(counts)
-            out = pdf[keep].copy()
-            out["predicted"] = [labels[i] for i in best]
-            out["votes"] = counts[np.arange(len(best)), best].astype("int32")
-            yield out
-
-    fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keep)
-    schema = (fields + ", " if fields else "") + "predicted string, votes int"
-    return df.select(*keep, *feats).mapInPandas(fn, schema)
+    """Majority-vote prediction per row with the number of trees voting for it.
+
+    ``keep`` must identify a row when the forest votes in more than one chunk.
+    """
+    keep = list(keep)
+    counts = _chunk_counts(forest, df.select(*keep, *forest.features), keep, out_of_bag=False)
+    label, top = _majority(forest.labels)
+    return counts.select(*keep, label.alias("predicted"), top.cast("int").alias("votes"))
 
 
 def _oob_bags(forest: Forest) -> F.Column:
@@ -209,80 +274,96 @@ def _oob_bags(forest: Forest) -> F.Column:
     return F.filter(bags, lambda b: poisson_weight(forest.seed, b, forest.id_col) == 0)
 
 
+def oob_predictions(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
+    """Out-of-bag majority vote of the whole forest for every training row
+    (null when the row is in every bag)."""
+    id_col = forest.id_col
+    rows = train.select(id_col, label_col, *forest.features, _oob_bags(forest).alias("_oob"))
+    counts = _chunk_counts(forest, rows, [id_col, label_col], out_of_bag=True)
+    label, _ = _majority(forest.labels)
+    return counts.select(id_col, label_col, F.when(F.col("_trees") > 0, label).alias("predicted"),
+                         F.col("_trees").cast("int").alias("oob_trees"))
+
+
+def _with_columns(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.DataFrame:
+    """``pdf`` with its columns in ``cols`` order; columns it lacks are all null."""
+    for c in cols:
+        if c not in pdf.columns:
+            pdf[c] = None
+    return pdf[list(cols)]
+
+
 def oob_curve(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
     """Out-of-bag error as trees are added: one row per (n_trees, class).
 
     Per row, only trees of bags the row is out of vote. After t trees a row with at
     least one such vote is predicted by majority (ties to the first label); ``errors``
-    and ``voted`` count wrong and voted rows. Partitions pre-aggregate, so the output of
-    each task is trees × classes rows.
+    and ``voted`` count wrong and voted rows. Partitions pre-aggregate, so each task
+    emits trees × classes rows. With several chunks of trees, each row's running counts
+    are carried to the next chunk in a written table (``_state`` rows).
     """
-    bc = train.sparkSession.sparkContext.broadcast(_arrays(forest))
-    feats, labels = forest.features, forest.labels
-    lab_index = {lab: i for i, lab in enumerate(labels)}
-    n_cls = len(labels)
-    _leaf_votes, majority = _kernels()
-
-    def fn(batches):
-        arr = bc.value
-        n_t = len(arr["root"])
-        voted = np.zeros((n_t, n_cls), dtype=np.int64)
-        wrong = np.zeros((n_t, n_cls), dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            v = _leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
-            y = pdf[label_col].map(lab_index).to_numpy()
-            oob = np.zeros((len(pdf), int(arr["bag"].max()) + 1), dtype=bool)
-            for i, bags in enumerate(pdf["_oob"]):
-                oob[i, np.asarray(bags, dtype=int)] = True
-            use = oob[:, arr["bag"]]  # (rows, trees)
-            counts = np.zeros((len(pdf), n_cls), dtype=np.int64)
-            for t in range(n_t):
-                counts[np.arange(len(pdf))[use[:, t]], v[use[:, t], t]] += 1
-                has = counts.sum(axis=1) > 0
-                pred = majority(counts)
-                np.add.at(voted[t], y[has], 1)
-                np.add.at(wrong[t], y[has & (pred != y)], 1)
-        t_idx = np.repeat(np.arange(1, voted.shape[0] + 1), n_cls)
-        yield pd.DataFrame({"n_trees": t_idx.astype("int32"),
-                            "actual": np.tile(np.array(labels, dtype=object), voted.shape[0]),
-                            "voted": voted.ravel(), "errors": wrong.ravel()})
-
-    rows = train.select(label_col, *feats, _oob_bags(forest).alias("_oob"))
-    parts = rows.mapInPandas(fn, "n_trees int, actual string, voted bigint, errors bigint")
-    return parts.groupBy("n_trees", "actual").agg(F.sum("voted").alias("voted"), F.sum("errors").alias("errors"))
-
+    from textlens.session import persist_table
 
-def oob_predictions(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
-    """Out-of-bag majority vote of the whole forest for every training row
-    (null when the row is in every bag)."""
-    bc = train.sparkSession.sparkContext.broadcast(_arrays(forest))
     feats, labels, id_col = forest.features, forest.labels, forest.id_col
-    _leaf_votes, majority = _kernels()
-
-    def fn(batches):
-        arr = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            v = _leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
-            oob = np.zeros((len(pdf), int(arr["bag"].max()) + 1), dtype=bool)
-            for i, bags in enumerate(pdf["_oob"]):
-                oob[i, np.asarray(bags, dtype=int)] = True
-            use = oob[:, arr["bag"]]
-            counts = np.stack([((v == c) & use).sum(axis=1) for c in range(len(labels))], axis=1)
-            best = majority(counts)
-            has = counts.sum(axis=1) > 0
-            out = pdf[[id_col, label_col]].copy()
-            out["predicted"] = [labels[b] if h else None for b, h in zip(best, has)]
-            out["oob_trees"] = use.sum(axis=1).astype("int32")
-            yield out
-
-    rows = train.select(id_col, label_col, *feats, _oob_bags(forest).alias("_oob"))
-    schema = (f"{id_col} {train.schema[id_col].dataType.simpleString()}, "
-              f"{label_col} string, predicted string, oob_trees int")
-    return rows.mapInPandas(fn, schema)
+    lab_index = {lab: i for i, lab in enumerate(labels)}
+    n_cls = len(labels)
+    leaf_votes, oob_mask = _kernels()
+    chunks = tree_chunks(forest)
+    counts = _count_cols(n_cls)
+    rows = train.select(id_col, label_col, *feats, _oob_bags(forest).alias("_oob"),
+                        *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    row_fields = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in rows.columns]
+    schema = ", ".join(["_state boolean", "n_trees int", "actual string", "voted bigint", "errors bigint"]
+                       + row_fields)
+    out_cols = ["_state", "n_trees", "actual", "voted", "errors", *rows.columns]
+    spark = train.sparkSession
+    totals = []
+    for k, chunk in enumerate(chunks):
+        last = k == len(chunks) - 1
+        bc = spark.sparkContext.broadcast(_chunk_arrays(spark, forest, chunk))
+
+        def fn(batches, bc=bc, last=last):
+            arr = bc.value
+            n_t, first = len(arr["root"]), arr["first_tree"]
+            voted = np.zeros((n_t, n_cls), dtype=np.int64)
+            wrong = np.zeros((n_t, n_cls), dtype=np.int64)
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                v = leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
+                y = pdf[label_col].map(lab_index).to_numpy()
+                use = oob_mask(arr, pdf["_oob"])
+                acc = pdf[counts].to_numpy(dtype=np.int64).copy()
+                idx = np.arange(len(pdf))
+                for t in range(n_t):
+                    acc[idx[use[:, t]], v[use[:, t], t]] += 1
+                    has = acc.sum(axis=1) > 0
+                    pred = np.argmax(acc, axis=1)
+                    np.add.at(voted[t], y[has], 1)
+                    np.add.at(wrong[t], y[has & (pred != y)], 1)
+                if not last:
+                    state = pdf.copy()
+                    state[counts] = acc
+                    state["_state"] = True
+                    yield _with_columns(state, out_cols)
+            t_idx = np.repeat(np.arange(first + 1, first + n_t + 1), n_cls)
+            totals_pdf = pd.DataFrame({"_state": False, "n_trees": t_idx.astype("int32"),
+                                       "actual": np.tile(np.array(labels, dtype=object), n_t),
+                                       "voted": voted.ravel(), "errors": wrong.ravel()})
+            yield _with_columns(totals_pdf, out_cols)
+
+        out = rows.mapInPandas(fn, schema)
+        if last:
+            totals.append(out)
+        else:
+            out = persist_table(out, "oob_curve_chunk")
+            totals.append(out.filter(~F.col("_state")))
+            rows = out.filter(F.col("_state")).select(*rows.columns)
+    curve = totals[0]
+    for t in totals[1:]:
+        curve = curve.unionByName(t)
+    return curve.filter(~F.col("_state")).groupBy("n_trees", "actual").agg(
+        F.sum("voted").alias("voted"), F.sum("errors").alias("errors"))
 
 
 def importances(forest: Forest) -> list[tuple[str, float]]:
