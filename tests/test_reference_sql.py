@@ -50,6 +50,7 @@ PAIRS = {
     "answer_sentiment_by_topic": (A.answer_sentiment_by_topic, A.ANSWER_SENTIMENT_BY_TOPIC_SQL),
     "therapist_emotion_profile": (A.therapist_emotion_profile, A.THERAPIST_EMOTION_PROFILE_SQL),
     "question_duplicate_texts": (A.question_duplicate_texts, A.QUESTION_DUPLICATE_TEXTS_SQL),
+    "topic_answer_coverage": (A.topic_answer_coverage, A.TOPIC_ANSWER_COVERAGE_SQL),
 }
 
 

@@ -134,3 +134,43 @@ s AS (SELECT text_hash, CAST(count(DISTINCT questionID) AS BIGINT) AS n_ids, min
       FROM t GROUP BY text_hash HAVING count(DISTINCT questionID) > 1)
 SELECT questionID, text_hash, text_chars, n_ids, first_id FROM t JOIN s USING (text_hash)
 """
+
+
+def topic_answer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each topic is answered: questions, share answered, answers per question
+    and mean upvotes per answer.
+
+    Answer rows count as delivered (an exact repeat counts again); upvotes are averaged
+    over answer rows that carry a vote. Rows are first reduced per (topic, question),
+    which the export's grouping by question makes almost entirely map-side, so the large
+    topics reach the per-topic aggregate as one row per question.
+    """
+    chat = CounselInputs(spark, data_dir).chat
+    answered = F.col("answerText").isNotNull()
+    per_question = chat.groupBy("topic", "questionID").agg(
+        F.count_if(answered).alias("answers"),
+        F.sum(F.when(answered, F.col("upvotes"))).alias("votes"),
+        F.count(F.when(answered, F.col("upvotes"))).alias("voted"))
+    per_topic = per_question.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if(F.col("answers") > 0).alias("answered"),
+        F.sum("answers").cast("bigint").alias("answers"),
+        F.sum("votes").alias("votes"), F.sum("voted").alias("voted"))
+    return per_topic.select(
+        "topic", "questions", "answered", (F.col("answered") / F.col("questions")).alias("answered_share"),
+        "answers", (F.col("answers") / F.col("questions")).alias("answers_per_question"),
+        (F.col("votes") / F.col("voted")).alias("mean_upvotes"))
+
+
+TOPIC_ANSWER_COVERAGE_SQL = """
+WITH p AS (
+  SELECT topic, questionID, count(answerText) AS answers,
+         sum(CASE WHEN answerText IS NOT NULL THEN upvotes END) AS votes,
+         count(CASE WHEN answerText IS NOT NULL THEN upvotes END) AS voted
+  FROM counsel_answers GROUP BY topic, questionID)
+SELECT topic, CAST(count(*) AS BIGINT) AS questions,
+       CAST(count_if(answers > 0) AS BIGINT) AS answered, count_if(answers > 0) / count(*) AS answered_share,
+       CAST(sum(answers) AS BIGINT) AS answers, sum(answers) / count(*) AS answers_per_question,
+       sum(votes) / sum(voted) AS mean_upvotes
+FROM p GROUP BY topic
+"""
