@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from textlens.operators.evaluation import accuracy, confusion_matrix
 from textlens.operators import forest as forest_ops
 from textlens.operators.forest import (
-    fit_forest, importances, oob_curve, oob_predictions, poisson_weight, predict, tree_chunks,
+    fit_forest, fit_or_load_forest, importances, oob_curve, oob_predictions, poisson_weight, predict,
+    tree_chunks,
 )
 from textlens.operators.split import stratified_split, train_size
 
@@ -103,3 +104,16 @@ def test_voting_in_chunks_equals_voting_at_once(spark, split, forests, monkeypat
     assert results() == at_once
     with pytest.raises(ValueError):
         tree_chunks(full, int(full.trees["nodes"].max()) - 1)
+
+
+def test_forest_is_fitted_once_per_training_rows_and_settings(spark, split):
+    root = tempfile.mkdtemp() + "/forests"
+    train = split.filter(F.col("split") == "train")
+    first = fit_or_load_forest(train, COLS, "label", "id", root, n_trees=6, n_bags=3, seed=7)
+    again = fit_or_load_forest(train.repartition(3), COLS, "label", "id", root, n_trees=6, n_bags=3, seed=7)
+    assert again.path == first.path and again.labels == first.labels
+    assert again.trees.equals(first.trees)
+    fewer = fit_or_load_forest(train.filter(F.col("id") != train.first()["id"]), COLS, "label", "id", root,
+                               n_trees=6, n_bags=3, seed=7)
+    other_seed = fit_or_load_forest(train, COLS, "label", "id", root, n_trees=6, n_bags=3, seed=8)
+    assert len({first.path, fewer.path, other_seed.path}) == 3

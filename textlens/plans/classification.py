@@ -2,23 +2,27 @@
 
 Four-class models use the main topics; two-class models merge them into
 anxiety+depression and relationships. Every forest is fitted on a seeded, stratified
-70/30 split and saved; the ablation refits without ``abs_coef`` on the same split.
+70/30 split and saved; the ablation refits without ``abs_coef`` on the same split. A
+forest is grown once per training rows and settings, and every report on it (confusion,
+importances, out-of-bag error) loads the saved model.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import DEFAULT_SEED, LABELLED_FEATURES, MERGED_LABELS
 from textlens.operators.evaluation import confusion_matrix, with_row_share, with_total_share
 from textlens.operators.forest import (
-    N_BAGS, N_TREES, Forest, fit_forest, importances, oob_curve, oob_predictions, predict,
+    N_BAGS, N_TREES, Forest, fit_or_load_forest, importances, oob_curve, oob_predictions, predict,
 )
 from textlens.operators.split import stratified_split
 from textlens.plans.feature_tables import labelled_features
 from textlens.plans.inputs import CounselInputs
-from textlens.session import new_output_path, persist_table, write_table
+from textlens.session import checkpoint_dir, persist_table
 
 FEATURES = list(LABELLED_FEATURES)
 
@@ -34,11 +38,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_table(spark, data_dir).select("questionID", "topic", "split")
 
 
-def _fit(split: DataFrame, features, name: str, n_trees: int = N_TREES, n_bags: int = N_BAGS) -> Forest:
+def _fit(split: DataFrame, features, n_trees: int = N_TREES, n_bags: int = N_BAGS) -> Forest:
+    """The forest of the training rows: fitted once, then shared by every report on it."""
     train = split.filter(F.col("split") == "train")
-    path = new_output_path(split.sparkSession, name)
-    return fit_forest(train, features, "topic", "questionID", path, n_trees=n_trees, n_bags=n_bags,
-                      seed=DEFAULT_SEED)
+    root = os.path.join(checkpoint_dir(split.sparkSession), "textlens", "forests")
+    return fit_or_load_forest(train, features, "topic", "questionID", root, n_trees=n_trees,
+                              n_bags=n_bags, seed=DEFAULT_SEED)
 
 
 def _test_predictions(split: DataFrame, forest: Forest) -> DataFrame:
@@ -49,8 +54,8 @@ def _test_predictions(split: DataFrame, forest: Forest) -> DataFrame:
 
 def _classifier(spark: SparkSession, data_dir: str, merged: bool, name: str):
     split = _split_table(spark, data_dir, merged)
-    forest = _fit(split, FEATURES, name)
-    preds = write_table(_test_predictions(split, forest), f"{forest.path}/test_predictions")
+    forest = _fit(split, FEATURES)
+    preds = persist_table(_test_predictions(split, forest), f"{name}_test_predictions")
     return forest, preds
 
 
@@ -84,7 +89,7 @@ def classifier_ablation_abs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for variant, feats in (("all_features", FEATURES),
                            ("without_abs_coef", [f for f in FEATURES if f != "abs_coef"])):
-        forest = _fit(split, feats, f"forest_2class_{variant}")
+        forest = _fit(split, feats)
         cm = confusion_matrix(_test_predictions(split, forest), "actual", "predicted", forest.labels)
         cm = persist_table(cm, f"confusion_{variant}")
         acc = cm.agg((F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
@@ -97,7 +102,7 @@ def classifier_ablation_abs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _importance(spark: SparkSession, data_dir: str, merged: bool) -> DataFrame:
     split = _split_table(spark, data_dir, merged)
-    forest = _fit(split, FEATURES, "forest_2class" if merged else "forest_4class")
+    forest = _fit(split, FEATURES)
     ranked = sorted(importances(forest), key=lambda fv: (-fv[1], fv[0]))
     rows = [(f, v, i + 1) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, position int")
@@ -121,7 +126,7 @@ def forest_oob_error(spark: SparkSession, data_dir: str) -> DataFrame:
     wrongly, ``oob_error`` = share of all such rows predicted wrongly.
     """
     split = _split_table(spark, data_dir)
-    forest = _fit(split, FEATURES, "forest_4class")
+    forest = _fit(split, FEATURES)
     train = split.filter(F.col("split") == "train")
     oob = persist_table(oob_predictions(forest, train, "topic").filter(F.col("predicted").isNotNull()),
                         "oob_predictions")
@@ -135,7 +140,7 @@ def forest_oob_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag error after each of 1..500 trees: overall (``series`` = 'OOB') and per class."""
     split = _split_table(spark, data_dir)
-    forest = _fit(split, FEATURES, "forest_4class")
+    forest = _fit(split, FEATURES)
     train = split.filter(F.col("split") == "train")
     curve = persist_table(oob_curve(forest, train, "topic"), "oob_curve")
     per_class = curve.select("n_trees", F.col("actual").alias("series"),
