@@ -56,3 +56,13 @@ def test_alignment_is_greedy_and_one_to_one(spark):
     names = {r["topic"]: (r["calcName"], r["n"]) for r in align_topics(dom).collect()}
     # topic 1 ties between a and b (5 each): the lower label wins; topic 2 cannot reuse a
     assert names == {1: ("a", 5), 3: ("c", 2)}
+
+
+def test_topic_model_is_fitted_once_per_words_and_settings(spark, odd):
+    from textlens.plans.topic_models import fit_topics
+
+    first = fit_topics(spark, odd, 2)
+    again = fit_topics(spark, odd, 2, merged=True)
+    other_k = fit_topics(spark, odd, 3)
+    assert again.path == first.path and other_k.path != first.path
+    assert again.model.topicsMatrix().toArray().tolist() == first.model.topicsMatrix().toArray().tolist()

@@ -105,17 +105,6 @@ def fit_forest(
     return load_forest(spark, path, labels, features, n_trees, n_bags, seed, id_col)
 
 
-def training_fingerprint(train: DataFrame, cols: Sequence[str]) -> str:
-    """Order-independent checksum of the rows of ``train`` over ``cols``: row count and the
-    sums of two 64-bit row hashes, computed in one distributed aggregate."""
-    h1 = F.xxhash64(F.lit(1), *[F.col(c) for c in cols])
-    h2 = F.xxhash64(F.lit(2), *[F.col(c) for c in cols])
-    # Sums of hashes wrap around in 64 bits; fold them through decimals to keep them exact.
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(h1.cast("decimal(20,0)")).alias("a"),
-                    F.sum(h2.cast("decimal(20,0)")).alias("b")).first()
-    return f"{row['n']}-{row['a']}-{row['b']}"
-
-
 def fit_or_load_forest(
     train: DataFrame, features: Sequence[str], label_col: str, id_col: str, root: str,
     n_trees: int = N_TREES, n_bags: int = N_BAGS, seed: int = 123,
@@ -125,30 +114,22 @@ def fit_or_load_forest(
     saved under ``root``, otherwise grown, saved and marked complete.
 
     The key is a checksum of the training rows and the settings, so reports on one model
-    (confusion, importances, out-of-bag error) share a single fit. Each fit writes to a
-    fresh folder under its key and a marker table only after every bag is saved, so a fit
-    that was cut short is never loaded.
+    (confusion, importances, out-of-bag error) share a single fit.
     """
-    import hashlib
-    import json
-    import uuid
+    from textlens.session import content_key, fit_key, mark_complete, new_fit_path, saved_fit
 
     spark = train.sparkSession
     features = list(features)
-    settings = dict(features=features, label=label_col, id=id_col, n_trees=n_trees, n_bags=n_bags,
-                    seed=seed, max_depth=max_depth, max_bins=max_bins,
-                    rows=training_fingerprint(train, [id_col, label_col, *features]))
-    key = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:24]
-    try:
-        meta = json.loads(spark.read.text(f"{root}/{key}/*/_complete").first()[0])
+    key = fit_key(dict(features=features, label=label_col, id=id_col, n_trees=n_trees, n_bags=n_bags,
+                       seed=seed, max_depth=max_depth, max_bins=max_bins,
+                       rows=content_key(train, [id_col, label_col, *features])))
+    meta = saved_fit(spark, root, key)
+    if meta is not None:
         return load_forest(spark, meta["path"], meta["labels"], features, n_trees, n_bags, seed, id_col)
-    except Exception:
-        pass
-    path = f"{root}/{key}/{uuid.uuid4().hex[:12]}"
+    path = new_fit_path(root, key)
     forest = fit_forest(train, features, label_col, id_col, path, n_trees=n_trees, n_bags=n_bags, seed=seed,
                         max_depth=max_depth, max_bins=max_bins)
-    meta = json.dumps({"path": path, "labels": forest.labels})
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{path}/_complete")
+    mark_complete(spark, path, {"labels": forest.labels})
     return forest
 
 

@@ -7,9 +7,10 @@ merged labels; LDA topics are named after labels by greedy one-to-one matching.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDAModel
+from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ from textlens.operators.topics import (
 )
 from textlens.plans.inputs import CounselInputs
 from textlens.plans.reference_sql import QUESTION_TOKEN_CTES
-from textlens.session import new_output_path, persist_table, write_table
+from textlens.session import (
+    checkpoint_dir, content_key, fit_key, mark_complete, new_fit_path, persist_table, saved_fit,
+    write_table,
+)
 
 
 def question_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +67,28 @@ class TopicFit:
 
 
 def fit_topics(spark: SparkSession, data_dir: str, k: int, merged: bool = False) -> TopicFit:
-    """Fit LDA with ``k`` topics (seed 123) and save the model and its inputs."""
+    """LDA with ``k`` topics (seed 123) on the selected question words, with its vocabulary
+    and document vectors, all saved. A fit already saved for the same words and settings
+    is loaded instead, so the reports on one model share a single fit."""
     inp = CounselInputs(spark, data_dir)
     tokens = persist_table(inp.selected_tokens.select("questionID", "word"), "lda_tokens")
-    path = new_output_path(spark, f"lda_k{k}")
-    vocab = write_table(vocabulary(term_counts(tokens)), f"{path}/vocabulary")
-    terms = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
-    vectors = write_table(document_vectors(tokens, terms), f"{path}/documents")
-    model = fit_lda(vectors, k, seed=DEFAULT_SEED)
-    model.write().save(f"{path}/model")
+    root = os.path.join(checkpoint_dir(spark), "textlens", "lda")
+    key = fit_key(dict(k=k, seed=DEFAULT_SEED, method="online variational Bayes, best of 3 starts",
+                       tokens=content_key(tokens, ["questionID", "word"])))
+    meta = saved_fit(spark, root, key)
+    if meta is None:
+        path = new_fit_path(root, key)
+        vocab = write_table(vocabulary(term_counts(tokens)), f"{path}/vocabulary")
+        terms = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
+        vectors = write_table(document_vectors(tokens, terms), f"{path}/documents")
+        model = fit_lda(vectors, k, seed=DEFAULT_SEED)
+        model.write().save(f"{path}/model")
+        mark_complete(spark, path, {"k": k})
+    else:
+        path = meta["path"]
+        vocab = spark.read.parquet(f"{path}/vocabulary")
+        vectors = spark.read.parquet(f"{path}/documents")
+        model = LocalLDAModel.load(f"{path}/model")
     rows = filter_topics(inp.questions, MAIN_TOPICS)
     label = map_values("topic", MERGED_LABELS) if merged else F.col("topic")
     labels = rows.groupBy(F.col("questionID").alias("document")).agg(F.min(label).alias("label"))
@@ -80,7 +97,7 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int, merged: bool = False)
 
 def _gamma(fit: TopicFit) -> DataFrame:
     g = doc_topics(fit.model, fit.vectors).join(fit.labels, "document")
-    return write_table(g, f"{fit.path}/gamma")
+    return persist_table(g, "lda_gamma")
 
 
 def lda_topics_k4(spark: SparkSession, data_dir: str) -> DataFrame:

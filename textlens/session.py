@@ -51,3 +51,49 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def persist_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh path under the checkpoint folder and read it back."""
     return write_table(df, new_output_path(df.sparkSession, name))
+
+
+def content_key(df: DataFrame, cols: list[str]) -> str:
+    """Order-independent checksum of the rows of ``df`` over ``cols``: row count and the
+    sums of two 64-bit row hashes, from one distributed aggregate. Repeated rows count."""
+    from pyspark.sql import functions as F
+
+    h1 = F.xxhash64(F.lit(1), *[F.col(c) for c in cols]).cast("decimal(20,0)")
+    h2 = F.xxhash64(F.lit(2), *[F.col(c) for c in cols]).cast("decimal(20,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
+    return f"{row['n']}-{row['a']}-{row['b']}"
+
+
+def fit_key(settings: dict) -> str:
+    """A short stable key for a model's settings and input checksum."""
+    import hashlib
+    import json
+
+    return hashlib.sha256(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:24]
+
+
+def saved_fit(spark: SparkSession, root: str, key: str) -> dict | None:
+    """Metadata of a completed fit saved under ``root/key``, or None if there is none.
+
+    A fit counts as complete only once its marker table is committed, so a fit that was
+    cut short is never returned.
+    """
+    import json
+
+    try:
+        return json.loads(spark.read.text(f"{root}/{key}/*/_complete").first()[0])
+    except Exception:
+        return None
+
+
+def new_fit_path(root: str, key: str) -> str:
+    """A fresh folder for one fit under its key (concurrent fits never share a folder)."""
+    return f"{root}/{key}/{uuid.uuid4().hex[:12]}"
+
+
+def mark_complete(spark: SparkSession, path: str, meta: dict) -> None:
+    """Commit the marker of a finished fit at ``path``, holding ``meta`` (with the path)."""
+    import json
+
+    spark.createDataFrame([(json.dumps({**meta, "path": path}),)], "value string").coalesce(1).write.text(
+        f"{path}/_complete")
