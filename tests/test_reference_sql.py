@@ -51,6 +51,7 @@ PAIRS = {
     "therapist_emotion_profile": (A.therapist_emotion_profile, A.THERAPIST_EMOTION_PROFILE_SQL),
     "question_duplicate_texts": (A.question_duplicate_texts, A.QUESTION_DUPLICATE_TEXTS_SQL),
     "topic_answer_coverage": (A.topic_answer_coverage, A.TOPIC_ANSWER_COVERAGE_SQL),
+    "therapist_topic_breadth": (A.therapist_topic_breadth, A.THERAPIST_TOPIC_BREADTH_SQL),
 }
 
 

@@ -174,3 +174,33 @@ SELECT topic, CAST(count(*) AS BIGINT) AS questions,
        sum(votes) / sum(voted) AS mean_upvotes
 FROM p GROUP BY topic
 """
+
+
+def therapist_topic_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each therapist answers: answer rows, topics answered in, and the topic
+    holding most of their answers (ties to the alphabetically first) with its share.
+
+    Rows are counted per (therapist, topic) first, with map-side partial sums, so the
+    busiest therapist reaches the per-therapist step as one row per topic.
+    """
+    rows = with_therapist(CounselInputs(spark, data_dir).chat)
+    per_pair = rows.groupBy("therapist", "topic").agg(F.count(F.lit(1)).alias("n"))
+    per_therapist = per_pair.groupBy("therapist").agg(
+        F.sum("n").cast("bigint").alias("answers"), F.count(F.lit(1)).alias("topics"),
+        F.min_by("topic", F.struct(-F.col("n"), F.col("topic"))).alias("top_topic"),
+        F.max("n").alias("top_topic_answers"))
+    return per_therapist.withColumn(
+        "top_topic_share", F.col("top_topic_answers") / F.col("answers"))
+
+
+THERAPIST_TOPIC_BREADTH_SQL = """
+WITH t AS (SELECT substring(therapistInfo, 1, 20) AS therapist, topic
+           FROM counsel_answers WHERE therapistInfo IS NOT NULL),
+p AS (SELECT therapist, topic, count(*) AS n FROM t GROUP BY therapist, topic),
+r AS (SELECT therapist, topic, n, row_number() OVER (PARTITION BY therapist ORDER BY n DESC, topic) AS rk FROM p)
+SELECT therapist, CAST(sum(n) AS BIGINT) AS answers, CAST(count(*) AS BIGINT) AS topics,
+       max(CASE WHEN rk = 1 THEN topic END) AS top_topic,
+       CAST(max(CASE WHEN rk = 1 THEN n END) AS BIGINT) AS top_topic_answers,
+       max(CASE WHEN rk = 1 THEN n END) / sum(n) AS top_topic_share
+FROM r GROUP BY therapist
+"""
