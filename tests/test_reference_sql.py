@@ -52,6 +52,7 @@ PAIRS = {
     "question_duplicate_texts": (A.question_duplicate_texts, A.QUESTION_DUPLICATE_TEXTS_SQL),
     "topic_answer_coverage": (A.topic_answer_coverage, A.TOPIC_ANSWER_COVERAGE_SQL),
     "therapist_topic_breadth": (A.therapist_topic_breadth, A.THERAPIST_TOPIC_BREADTH_SQL),
+    "answer_length_by_topic": (A.answer_length_by_topic, A.ANSWER_LENGTH_BY_TOPIC_SQL),
 }
 
 

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import ALL_EMOTIONS
+from textlens.functions.text import contains_letter, token_array
 from textlens.operators.explore import with_therapist
-from textlens.operators.lexicon import join_valence, score_tokens, word_scores
+from textlens.operators.lexicon import bounded_broadcast, join_valence, score_tokens, stop_words, word_scores
+from textlens.operators.stats import exact_quantiles
 from textlens.operators.tokens import ANSWERS, profile_tokens
 from textlens.plans.inputs import CounselInputs
 from textlens.plans.reference_sql import QUESTION_TOKEN_CTES, TOKEN_PATTERN_SQL
+from textlens.session import persist_table
 
 
 def _mean_valence(tokens: DataFrame, valence: DataFrame, prefix: str) -> DataFrame:
@@ -204,3 +207,43 @@ SELECT therapist, CAST(sum(n) AS BIGINT) AS answers, CAST(count(*) AS BIGINT) AS
        max(CASE WHEN rk = 1 THEN n END) / sum(n) AS top_topic_share
 FROM r GROUP BY therapist
 """
+
+
+def answer_lengths(chat: DataFrame, stop: DataFrame) -> DataFrame:
+    """Cleaned length in words of every answer row (exact repeats count again).
+
+    One pass per row: tokens are exploded keeping rows without any (``explode_outer``),
+    stop words are flagged by a broadcast left join rather than dropped, and kept tokens
+    are counted per row. All tokens of a row stay in its partition, so the per-row count
+    is complete before its shuffle; a row of stop words only has length 0.
+    """
+    rows = chat.filter(F.col("answerText").isNotNull()).select(
+        F.monotonically_increasing_id().alias("_row"), "topic", "answerText")
+    tokens = rows.select("_row", "topic", F.explode_outer(token_array("answerText")).alias("word"))
+    flagged = tokens.join(bounded_broadcast(stop_words(stop).withColumn("_stop", F.lit(True))), "word", "left")
+    kept = F.col("word").isNotNull() & F.col("_stop").isNull() & contains_letter("word")
+    return flagged.groupBy("_row", "topic").agg(F.count_if(kept).alias("words")).select("topic", "words")
+
+
+def answer_length_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of cleaned answer length in words per topic: answer rows, mean, and
+    exact quartiles (linear interpolation between order statistics)."""
+    inp = CounselInputs(spark, data_dir)
+    lengths = persist_table(answer_lengths(inp.chat, inp.stop), "answer_lengths")
+    quart = exact_quantiles(lengths, ["topic"], "words", (0.25, 0.5, 0.75)).toDF(
+        "topic", "answers", "q1", "median", "q3")
+    means = lengths.groupBy("topic").agg(F.avg("words").alias("mean_words"))
+    return quart.join(means, "topic").select("topic", "answers", "mean_words", "q1", "median", "q3")
+
+
+ANSWER_LENGTH_BY_TOPIC_SQL = f"""
+WITH stop AS (SELECT DISTINCT word FROM stop_lexicon),
+r AS (SELECT row_number() OVER () AS row_id, topic, answerText FROM counsel_answers WHERE answerText IS NOT NULL),
+t AS (SELECT row_id, unnest(regexp_extract_all(lower(answerText), '{TOKEN_PATTERN_SQL}')) AS word FROM r),
+k AS (SELECT row_id, count(*) AS words FROM t
+      WHERE word NOT IN (SELECT word FROM stop) AND regexp_matches(word, '[a-z]') GROUP BY row_id),
+l AS (SELECT r.topic, coalesce(k.words, 0) AS words FROM r LEFT JOIN k USING (row_id))
+SELECT topic, CAST(count(*) AS BIGINT) AS answers, avg(words) AS mean_words,
+       quantile_cont(words, 0.25) AS q1, quantile_cont(words, 0.5) AS median, quantile_cont(words, 0.75) AS q3
+FROM l GROUP BY topic
+"""
