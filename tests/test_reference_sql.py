@@ -53,6 +53,7 @@ PAIRS = {
     "topic_answer_coverage": (A.topic_answer_coverage, A.TOPIC_ANSWER_COVERAGE_SQL),
     "therapist_topic_breadth": (A.therapist_topic_breadth, A.THERAPIST_TOPIC_BREADTH_SQL),
     "answer_length_by_topic": (A.answer_length_by_topic, A.ANSWER_LENGTH_BY_TOPIC_SQL),
+    "question_answer_valence_pairs": (A.question_answer_valence_pairs, A.QUESTION_ANSWER_VALENCE_PAIRS_SQL),
 }
 
 

@@ -247,3 +247,41 @@ SELECT topic, CAST(count(*) AS BIGINT) AS answers, avg(words) AS mean_words,
        quantile_cont(words, 0.25) AS q1, quantile_cont(words, 0.5) AS median, quantile_cont(words, 0.75) AS q3
 FROM l GROUP BY topic
 """
+
+
+def question_answer_valence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question, the mean valence of its cleaned words beside the mean valence of its
+    answers' cleaned words, to see whether negative questions draw negative answers.
+
+    Both sides are per-question aggregates (partial sums before their shuffles) joined on
+    the question id; a question with no matched word on one side has nulls there. Rows of
+    an id filed under two topics count under each, on both sides alike.
+    """
+    inp = CounselInputs(spark, data_dir)
+
+    def per_question(tokens: DataFrame, prefix: str) -> DataFrame:
+        return join_valence(tokens, inp.valence).groupBy("questionID").agg(
+            F.avg("value").alias(f"{prefix}_sentiment"), F.count(F.lit(1)).alias(f"{prefix}_matched_tokens"))
+
+    pairs = per_question(inp.question_tokens, "question").join(
+        per_question(inp.answer_tokens, "answer"), "questionID", "full_outer")
+    return pairs.select("questionID", "question_sentiment", "question_matched_tokens",
+                        "answer_sentiment", "answer_matched_tokens")
+
+
+QUESTION_ANSWER_VALENCE_PAIRS_SQL = f"""
+WITH {QUESTION_TOKEN_CTES},
+answer_raw AS (
+  SELECT questionID, unnest(regexp_extract_all(lower(answerText), '{TOKEN_PATTERN_SQL}')) AS word
+  FROM counsel_answers),
+answer_clean AS (
+  SELECT questionID, word FROM answer_raw
+  WHERE word NOT IN (SELECT word FROM stop) AND regexp_matches(word, '[a-z]')),
+q AS (SELECT questionID, avg(v.value) AS question_sentiment, CAST(count(*) AS BIGINT) AS question_matched_tokens
+      FROM clean JOIN valence_lexicon v USING (word) GROUP BY questionID),
+a AS (SELECT questionID, avg(v.value) AS answer_sentiment, CAST(count(*) AS BIGINT) AS answer_matched_tokens
+      FROM answer_clean JOIN valence_lexicon v USING (word) GROUP BY questionID)
+SELECT coalesce(q.questionID, a.questionID) AS questionID, question_sentiment, question_matched_tokens,
+       answer_sentiment, answer_matched_tokens
+FROM q FULL OUTER JOIN a ON q.questionID = a.questionID
+"""
