@@ -54,6 +54,7 @@ PAIRS = {
     "therapist_topic_breadth": (A.therapist_topic_breadth, A.THERAPIST_TOPIC_BREADTH_SQL),
     "answer_length_by_topic": (A.answer_length_by_topic, A.ANSWER_LENGTH_BY_TOPIC_SQL),
     "question_answer_valence_pairs": (A.question_answer_valence_pairs, A.QUESTION_ANSWER_VALENCE_PAIRS_SQL),
+    "topic_valence_correlation": (A.topic_valence_correlation, A.TOPIC_VALENCE_CORRELATION_SQL),
 }
 
 

@@ -285,3 +285,37 @@ SELECT coalesce(q.questionID, a.questionID) AS questionID, question_sentiment, q
        answer_sentiment, answer_matched_tokens
 FROM q FULL OUTER JOIN a ON q.questionID = a.questionID
 """
+
+
+def topic_valence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the Pearson correlation between question and answer mean valence over
+    its questions that have both, summarising the valence pairs.
+
+    The correlation is null unless the topic has at least three such questions and both
+    sides vary. A question filed under two topics counts under each.
+    """
+    pairs = question_answer_valence_pairs(spark, data_dir).filter(
+        F.col("question_sentiment").isNotNull() & F.col("answer_sentiment").isNotNull())
+    topics = CounselInputs(spark, data_dir).chat.select("questionID", "topic").distinct()
+    # Written once: both aggregates below read it, so the text is tokenized once.
+    joined = persist_table(pairs.join(topics, "questionID"), "topic_valence_pairs")
+    per_topic = joined.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.stddev_samp("question_sentiment").alias("_sq"), F.stddev_samp("answer_sentiment").alias("_sa"))
+    # The correlation is taken only where it is defined (a constant side has none).
+    defined = per_topic.filter((F.col("questions") >= 3) & (F.col("_sq") > 0) & (F.col("_sa") > 0))
+    r = joined.join(defined.select("topic"), "topic").groupBy("topic").agg(
+        F.corr("question_sentiment", "answer_sentiment").alias("valence_correlation"))
+    return per_topic.join(r, "topic", "left").select("topic", "questions", "valence_correlation")
+
+
+TOPIC_VALENCE_CORRELATION_SQL = f"""
+WITH p AS ({QUESTION_ANSWER_VALENCE_PAIRS_SQL}),
+t AS (SELECT DISTINCT questionID, topic FROM counsel_answers),
+j AS (SELECT topic, question_sentiment AS q, answer_sentiment AS a FROM p JOIN t USING (questionID)
+      WHERE question_sentiment IS NOT NULL AND answer_sentiment IS NOT NULL)
+SELECT topic, CAST(count(*) AS BIGINT) AS questions,
+       CASE WHEN count(*) >= 3 AND stddev_samp(q) > 0 AND stddev_samp(a) > 0 THEN corr(q, a) END
+         AS valence_correlation
+FROM j GROUP BY topic
+"""
