@@ -119,9 +119,12 @@ def question_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     groups are small and splits when one text is shared by very many ids.
     """
     q = CounselInputs(spark, data_dir).questions
-    texts = q.filter(F.col("questionText").isNotNull() & (F.col("questionText") != "")).select(
+    # Written once (one short row per question): the grouping and the join below both
+    # read it, so the texts are scanned and hashed a single time.
+    has_text = F.col("questionText").isNotNull() & (F.col("questionText") != "")
+    texts = persist_table(q.filter(has_text).select(
         "questionID", F.sha2("questionText", 256).alias("text_hash"),
-        F.length("questionText").alias("text_chars")).distinct()
+        F.length("questionText").alias("text_chars")).distinct(), "question_text_hashes")
     shared = texts.groupBy("text_hash").agg(
         F.countDistinct("questionID").alias("n_ids"), F.min("questionID").alias("first_id")
     ).filter(F.col("n_ids") > 1)
