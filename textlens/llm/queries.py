@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textlens.llm import mixing, packing
+from textlens.llm import mixing, packing, quality, simhash
 from textlens.session import new_output_path
 from textlens.sources.tables import read_table
 
@@ -32,3 +33,16 @@ def write_and_read_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = new_output_path(spark, "token-files")
     packing.write_token_files(docs, path, tokenizer, end_id=1)
     return packing.read_token_spans(spark.read.parquet(path))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failed rules and verdict for every document."""
+    found = quality.ledger(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base_failed", ~quality.passes("length-1", F.col("failed"))).withColumn(
+        "kept", quality.passes("web-1", F.col("failed")))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: four-word runs, at most four differing bits."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), width=4, distance=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
