@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import mixing, packing, quality, simhash
+from textlens.llm import (
+    decontamination, line_dedup, mixing, packing, quality, secrets, simhash, toxicity, url_filter,
+)
 from textlens.session import new_output_path
 from textlens.sources.tables import read_table
 
@@ -46,3 +48,47 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word runs, at most four differing bits."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), width=4, distance=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document: 13-word windows; contaminated from 5% of its words."""
+    found = decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        decontamination.contaminated().alias("contaminated"))
+
+
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page, and the rule that decides."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    certain = F.filter("spans", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(secrets.spans_text(certain), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = toxicity.score_toxicity(read_table(spark, data_dir, "documents"),
+                                    read_table(spark, data_dir, "labels"), learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that an earlier line repeats within two edits."""
+    return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
