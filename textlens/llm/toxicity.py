@@ -6,7 +6,6 @@ mark toxic examples enter the vectors; texts without such terms share one score.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,22 +22,34 @@ BLOCK = 64
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def _terms(word: str) -> set[str]:
-    """A word, and its first three to six letters marked as a beginning."""
-    return {word, *[word[:k] + "-" for k in range(3, 7) if len(word) > k]}
+def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The terms of a batch of texts (no nulls), level by level: words, then beginnings.
 
-
-def _term_counts(texts: pa.Array, known: dict[str, int] | None = None) -> Iterator[Counter]:
-    """How often each text (no nulls) has each term, or each of the ``known`` ones by number."""
+    Each level gives its terms (null: none), and for every word of the batch the place of
+    its term and the text that it belongs to. Beginnings are a longer word's first three
+    to six letters and end in a dash.
+    """
     words, ends = split_words(pc.utf8_lower(texts))
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.append(0, ends)))
     coded = pc.utf8_trim(words, PUNCTUATION).dictionary_encode()
-    terms = [_terms(w) if known is None else {known[t] for t in _terms(w) if t in known}
-             for w in coded.dictionary.to_pylist()]
-    counted = np.array([bool(t) for t in terms], bool)
-    numbers = coded.indices.to_numpy()
-    for start, end in zip(np.append(0, ends[:-1]), ends):
-        mine = numbers[start:end]
-        yield Counter(t for n in mine[counted[mine]].tolist() for t in terms[n])
+    different, places = coded.dictionary, coded.indices.to_numpy()
+    yield different, places, owners
+    for k in range(3, 7):
+        start = pc.binary_join_element_wise(pc.utf8_slice_codeunits(different, 0, k), "-", "")
+        starts = pc.if_else(pc.greater(pc.utf8_length(different), k), start, None).dictionary_encode()
+        yield starts.dictionary, starts.indices.fill_null(-1).to_numpy()[places], owners
+
+
+def _known_terms(texts: pa.Array, known: list[str]) -> list[dict[int, int]]:
+    """How often each text has each of the ``known`` terms, by the term's number."""
+    found = [np.zeros(0, np.int64)]
+    for terms, places, owners in _terms(texts):
+        numbers = np.append(pc.index_in(terms, pa.array(known, pa.string())).fill_null(-1).to_numpy(), -1)[places]
+        found.append((owners * len(known) + numbers)[numbers >= 0])
+    counts: list[dict[int, int]] = [{} for _ in range(len(texts))]
+    for pair, n in zip(*(x.tolist() for x in np.unique(np.concatenate(found), return_counts=True))):
+        counts[pair // len(known)][pair % len(known)] = n
+    return counts
 
 
 def choose_terms(examples: DataFrame, most: int) -> list[str]:
@@ -48,15 +59,16 @@ def choose_terms(examples: DataFrame, most: int) -> list[str]:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for toxic, part in batch.groupby("toxic"):
-                seen = Counter()
-                for found in _term_counts(pa.array(part["text"].fillna(""), pa.string())):
-                    seen.update(found.keys())
-                yield pd.DataFrame({"term": list(seen.keys()), "toxic": toxic, "n": list(seen.values())})
-
-    counts = (examples.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long").groupBy("term")
-              .agg(F.coalesce(F.sum(F.when(F.col("toxic") == 1, F.col("n"))), F.lit(0)).alias("toxic"),
-                   F.coalesce(F.sum(F.when(F.col("toxic") == 0, F.col("n"))), F.lit(0)).alias("clean")))
+            toxic = batch["toxic"].to_numpy() == 1
+            for terms, places, owners in _terms(pa.array(batch["text"].fillna(""), pa.string())):
+                pairs = np.unique((owners * len(terms) + places)[places >= 0])
+                term, is_toxic = pairs % max(len(terms), 1), toxic[pairs // max(len(terms), 1)]
+                n = np.bincount(term, minlength=len(terms))
+                n_toxic = np.bincount(term[is_toxic], minlength=len(terms))
+                yield pd.DataFrame({"term": terms.to_pylist(), "toxic": n_toxic, "clean": n - n_toxic})
+
+    counts = (examples.select("text", "toxic").mapInPandas(count, "term string, toxic long, clean long")
+              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = examples.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     odds = F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1) * (total["clean"] + 1) / (F.col("clean") + 0.5))
     best = counts.where((F.col("toxic") >= max(3, total["toxic"] / 100)) & (odds >= float(np.log(4)))).orderBy(
@@ -66,15 +78,13 @@ def choose_terms(examples: DataFrame, most: int) -> list[str]:
 
 def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[np.ndarray, int]:
     """In how many of all documents each term occurs, and the number of documents."""
-    known = {t: i for i, t in enumerate(terms)}
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, n = np.zeros(len(known), np.int64), 0
+        seen, n = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            for found in _term_counts(pa.array(batch["text"].fillna(""), pa.string()), known):
+            for found in _known_terms(pa.array(batch["text"].fillna(""), pa.string()), terms):
                 seen[list(found)] += 1
                 n += 1
-        yield pd.DataFrame({"term": np.arange(-1, len(known)), "n": np.append(n, seen)})
+        yield pd.DataFrame({"term": np.arange(-1, len(terms)), "n": np.append(n, seen)})
 
     counts = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     found = np.zeros(len(terms) + 1, np.int64)
@@ -135,16 +145,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, examp
                             .select("id", "text", "toxic"), "toxicity-examples")
     chosen = choose_terms(learned, terms)
     seen, n = document_frequencies(docs, chosen)
-    known, rarity = {t: i for i, t in enumerate(chosen)}, np.log((n + 1) / (seen + 1)) + 1
+    rarity = np.log((n + 1) / (seen + 1)) + 1
 
-    def vector(found: Counter) -> dict[int, float]:
+    def vector(found: dict[int, int]) -> dict[int, float]:
         weights = {t: (1 + np.log(c)) * rarity[t] for t, c in found.items()}
         norm = np.sqrt(sum(w * w for w in weights.values()))
         return {t: float(w / norm) for t, w in weights.items()}
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [vector(c) for c in _term_counts(pa.array(batch["text"].fillna(""), pa.string()), known)]
+            found = [vector(c) for c in _known_terms(pa.array(batch["text"].fillna(""), pa.string()), chosen)]
             yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "terms": [list(v) for v in found],
                                 "weights": [list(v.values()) for v in found]})
 
@@ -157,7 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, examp
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = [], []
-            for found in _term_counts(batch["text"].fill_null(""), known):
+            for found in _known_terms(batch["text"].fill_null(""), chosen):
                 near, cosines = index.nearest(vector(found), neighbours) if found else (np.zeros(0, int), np.zeros(0))
                 scores.append((cosines @ index.labels[near] + 0.2 * unmarked) / (cosines.sum() + 0.2))
                 evidence.append(index.ids[near].tolist())
