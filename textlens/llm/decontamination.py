@@ -87,19 +87,24 @@ def contaminated(percent: int = 5) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 
+def _found(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    return find_contamination(docs, benchmark, width).select(
+        F.col("doc_id").alias("found_id"), "text_hash", "n_words", "n_hit", "spans")
+
+
 def _join(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same, how)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5) -> DataFrame:
     """``docs`` without its contaminated documents, columns unchanged."""
-    return _join(docs, find_contamination(docs, benchmark, width).where(contaminated(percent)), "left_anti")
+    return _join(docs, _found(docs, benchmark, width).where(contaminated(percent)), "left_anti")
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """``docs`` with every hit word cut from its text, along with what follows up to the next word."""
-    found = find_contamination(docs, benchmark, width).where("n_hit > 0")
+    found = _found(docs, benchmark, width).where("n_hit > 0")
     word = BETWEEN_WORDS.replace("[", "[^", 1)
     pieces = F.regexp_extract_all(docs["text"], F.lit(f"{word}(?:{BETWEEN_WORDS})?"), F.lit(0))
     left = F.filter(pieces, lambda _, i: ~F.exists(

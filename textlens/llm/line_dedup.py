@@ -65,8 +65,10 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> Da
     named = (lines.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .join(firsts, "component", "left").select("id", F.coalesce("group_first", "first").alias("first")))
     own = F.struct("doc_id", "text_hash", "place")
-    judged = hashed.join(named, "id", "left").withColumn("stays", F.coalesce(own.eqNullSafe(F.col("first")), F.lit(True)) | F.col("first").isNull())
-    kept = F.sort_array(F.collect_list(F.when(F.col("stays"), F.struct("place", "line"))))
+    judged = hashed.join(named, "id", "left").withColumn(
+        "stays", F.col("first").isNull() | own.eqNullSafe(F.col("first")))
+    kept = F.sort_array(F.collect_set(F.when(F.col("stays"), F.struct("place", "line"))))
     return judged.groupBy("doc_id", "text_hash").agg(
         F.when(F.count("line") > 0, F.array_join(kept["line"], "\n")).alias("text"),
-        F.count("line").alias("n_lines"), F.count_if(~F.col("stays")).alias("n_removed")).drop("text_hash")
+        F.coalesce(F.max("place") + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.size(F.collect_set(F.when(~F.col("stays"), F.col("place")))).cast("long").alias("n_removed")).drop("text_hash")

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.llm.words import slices
+
 BLOCK_IDS = 1 << 18
 
 # Letters and signs that a word tokenizer encodes apart and leaves as they are: lower-case
@@ -146,8 +148,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 ["block", "start", "doc_ids", "ends", "width", "packed"])
 
         for batch in batches:
-            encoded, text_ends = encoder.encode(batch["text"].fill_null(""))
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(encoded, text_ends[:-1])):
+            parts_of_batch = (encoder.encode(part) for part in slices(batch["text"].fill_null(""), 16 << 20))
+            texts = (ids for encoded, text_ends in parts_of_batch for ids in np.split(encoded, text_ends[:-1]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts):
                 ids = np.append(ids, np.uint32(end_id))
                 size += len(ids)
                 docs.append(doc_id)

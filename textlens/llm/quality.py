@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textlens.llm.words import split_words
+from textlens.llm.words import slices, split_words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -98,11 +99,12 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-@F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
+@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """All measurements of a text column as one struct; null counts as empty."""
     for batch in texts:
-        yield pd.DataFrame(_measure(pa.array(batch.fillna(""), pa.string())))
+        parts = [_measure(part) for part in slices(pa.array(batch.fillna(""), pa.string()))]
+        yield pd.DataFrame({m: np.concatenate([np.zeros(0, np.int64), *[p[m] for p in parts]]) for m in MEASURES})
 
 
 def failed_rules() -> Column:

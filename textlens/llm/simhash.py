@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.components import connected_components
-from textlens.llm.words import split_words
+from textlens.llm.words import slices, split_words
 from textlens.session import persist_table
 
 BITS = 64
@@ -56,11 +56,14 @@ def fingerprints(width: int):
     @F.pandas_udf("long")
     def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            words, ends = split_words(pc.ascii_lower(pa.array(batch.fillna(""), pa.string())))
-            lengths = pc.binary_length(words).to_numpy().astype(np.int64)
-            data = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), words), " ")
-            yield pd.Series([_fingerprint(text, lengths[a:b], width) for text, a, b in
-                             zip(data.cast(pa.binary()).to_pylist(), np.append(0, ends[:-1]), ends)])
+            found = []
+            for part in slices(pa.array(batch.fillna(""), pa.string())):
+                words, ends = split_words(pc.ascii_lower(part))
+                lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+                joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), words), " ")
+                found += [_fingerprint(text, lengths[a:b], width) for text, a, b in
+                          zip(joined.cast(pa.binary()).to_pylist(), np.append(0, ends[:-1]), ends)]
+            yield pd.Series(found, dtype="int64")
 
     return fingerprint
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.words import split_words
+from textlens.llm.words import slices, split_words
 from textlens.session import persist_table
 
 BLOCK = 64
@@ -42,6 +42,10 @@ def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
 
 def _known_terms(texts: pa.Array, known: list[str]) -> list[dict[int, int]]:
     """How often each text has each of the ``known`` terms, by the term's number."""
+    return [counts for part in slices(texts) for counts in _count_known(part, known)]
+
+
+def _count_known(texts: pa.Array, known: list[str]) -> list[dict[int, int]]:
     found = [np.zeros(0, np.int64)]
     for terms, places, owners in _terms(texts):
         numbers = np.append(pc.index_in(terms, pa.array(known, pa.string())).fill_null(-1).to_numpy(), -1)[places]

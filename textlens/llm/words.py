@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,3 +19,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     ends = lists.offsets.to_numpy()[1:].astype(np.int64) - lists.offsets[0].as_py()
     return flat.filter(pa.array(real)), np.append(0, np.cumsum(real))[ends]
+
+
+def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+    """A batch of texts (no nulls) in runs of about ``most`` bytes, to bound a task's memory."""
+    runs = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield texts.slice(start, end - start)
