@@ -86,7 +86,7 @@ def vote_totals(chat: DataFrame, by: Sequence[str]) -> DataFrame:
 def row_status(cols=None):
     """Status of one raw row: the first failed check, else ``ok``."""
     return (F.when(F.col("questionID").isNull(), "missing_id")
-            .when(F.col("topic").isNull() | (F.trim(F.col("topic")) == ""), "missing_topic")
+            .when(F.col("topic").isNull() | ~F.col("topic").rlike(r"(?U)\S"), "missing_topic")
             .when(F.col("upvotes") < 0, "negative_upvotes")
             .when(F.col("answerText").isNull(), "unanswered")
             .when(F.col("upvotes").isNull(), "missing_upvotes")

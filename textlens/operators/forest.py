@@ -313,14 +313,6 @@ def oob_predictions(forest: Forest, train: DataFrame, label_col: str) -> DataFra
                          F.col("_trees").cast("int").alias("oob_trees"))
 
 
-def _with_columns(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.DataFrame:
-    """``pdf`` with its columns in ``cols`` order; columns it lacks are all null."""
-    for c in cols:
-        if c not in pdf.columns:
-            pdf[c] = None
-    return pdf[list(cols)]
-
-
 def oob_curve(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
     """Out-of-bag error as trees are added: one row per (n_trees, class).
 
@@ -346,6 +338,13 @@ def oob_curve(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
     out_cols = ["_state", "n_trees", "actual", "voted", "errors", *rows.columns]
     spark = train.sparkSession
     totals = []
+
+    def with_columns(pdf):
+        for c in out_cols:
+            if c not in pdf.columns:
+                pdf[c] = None
+        return pdf[out_cols]
+
     for k, chunk in enumerate(chunks):
         last = k == len(chunks) - 1
         bc = spark.sparkContext.broadcast(_chunk_arrays(spark, forest, chunk))
@@ -373,12 +372,12 @@ def oob_curve(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
                     state = pdf.copy()
                     state[counts] = acc
                     state["_state"] = True
-                    yield _with_columns(state, out_cols)
+                    yield with_columns(state)
             t_idx = np.repeat(np.arange(first + 1, first + n_t + 1), n_cls)
             totals_pdf = pd.DataFrame({"_state": False, "n_trees": t_idx.astype("int32"),
                                        "actual": np.tile(np.array(labels, dtype=object), n_t),
                                        "voted": voted.ravel(), "errors": wrong.ravel()})
-            yield _with_columns(totals_pdf, out_cols)
+            yield with_columns(totals_pdf)
 
         out = rows.mapInPandas(fn, schema)
         if last:

@@ -9,6 +9,7 @@ therefore depends on the seed and the id alone, never on partitioning or row ord
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def split_key(id_col: str, seed: int) -> F.Column:
 
 
 def train_size(n: int, ratio: float) -> int:
-    return int(math.floor(ratio * n + 0.5))
+    """``ratio * n``, halves rounded up, in exact arithmetic (0.7 * 45 is 31.5, not less)."""
+    return math.floor(Fraction(str(ratio)) * n + Fraction(1, 2))
 
 
 def stratified_split(df: DataFrame, id_col: str, label_col: str, ratio: float = 0.7,

@@ -58,21 +58,19 @@ def document_vectors(tokens: DataFrame, terms: Sequence[str], doc_col: str = "qu
 
 
 def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50, n_start: int = 3,
-            subsampling_rate: float | None = None, learning_offset: float = 1.0,
+            subsampling_rate: float = 0.25, learning_offset: float = 1.0,
             learning_decay: float = 0.51) -> LDAModel:
     """Online variational LDA (Hoffman, Blei and Bach, 2010), best of ``n_start`` seeds.
 
     Variational fits can settle in a local optimum where one topic absorbs two groups of
     documents and another stays empty; restarts with seeds ``seed, seed + 1, ...`` keep
-    the fit with the highest variational bound on the documents. Mini-batches cover a
-    quarter of a small corpus and 5% of a large one (at least ~1,000 documents); the step
+    the fit with the highest variational bound on the documents. Each mini-batch
+    draws a quarter of the corpus, whatever its size, so that all documents are read; the step
     size (offset + t)^-decay starts near 1. The document concentration is re-estimated.
     """
-    n = vectors.count()
-    rate = subsampling_rate or max(0.05, min(0.25, 1000.0 / max(n, 1)))
     best, best_ll = None, -math.inf
     for s in range(n_start):
-        lda = LDA(k=k, seed=seed + s, maxIter=max_iter, optimizer="online", subsamplingRate=rate,
+        lda = LDA(k=k, seed=seed + s, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,
                   learningOffset=learning_offset, learningDecay=learning_decay,
                   optimizeDocConcentration=True,
                   featuresCol="features", topicDistributionCol="topicDistribution")

@@ -144,8 +144,8 @@ def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.filter(F.col("split") == "train")
     curve = persist_table(oob_curve(forest, train, "topic"), "oob_curve")
     per_class = curve.select("n_trees", F.col("actual").alias("series"),
-                             (F.col("errors") / F.col("voted")).alias("error"), "voted")
+                             F.try_divide("errors", "voted").alias("error"), "voted")
     overall = curve.groupBy("n_trees").agg(
-        F.lit("OOB").alias("series"), (F.sum("errors") / F.sum("voted")).alias("error"),
+        F.lit("OOB").alias("series"), F.try_divide(F.sum("errors"), F.sum("voted")).alias("error"),
         F.sum("voted").alias("voted"))
     return per_class.unionByName(overall).select("n_trees", "series", "error", F.col("voted").cast("bigint"))

@@ -174,11 +174,11 @@ def validate_counsel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad)
 
 
-VALIDATE_COUNSEL_ROWS_SQL = """
+VALIDATE_COUNSEL_ROWS_SQL = r"""
 SELECT questionID, questionTitle, questionText, topic, therapistInfo, answerText, upvotes,
        CAST(count(*) AS BIGINT) AS copies,
        CASE WHEN questionID IS NULL THEN 'missing_id'
-            WHEN topic IS NULL OR trim(topic) = '' THEN 'missing_topic'
+            WHEN topic IS NULL OR NOT regexp_matches(topic, '[^\s\x0B\x{85}\p{Z}]') THEN 'missing_topic'
             WHEN upvotes < 0 THEN 'negative_upvotes'
             WHEN answerText IS NULL THEN 'unanswered'
             WHEN upvotes IS NULL THEN 'missing_upvotes'
