@@ -148,7 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 ["block", "start", "doc_ids", "ends", "width", "packed"])
 
         for batch in batches:
-            parts_of_batch = (encoder.encode(part) for part in slices(batch["text"].fill_null(""), 16 << 20))
+            parts_of_batch = (encoder.encode(part) for part in slices(batch["text"].fill_null("")))
             texts = (ids for encoded, text_ends in parts_of_batch for ids in np.split(encoded, text_ends[:-1]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts):
                 ids = np.append(ids, np.uint32(end_id))
