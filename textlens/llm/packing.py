@@ -13,6 +13,7 @@ all, on any storage. One row is one block of whole documents:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +79,7 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread keeps memory
         self.whole = Tokenizer.from_str(tokenizer)
         self.split = Tokenizer.from_str(tokenizer)
         self.split.normalizer = normalizers.Sequence([])
@@ -158,6 +160,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 parts.append(ids)
                 if size >= BLOCK_IDS:
                     yield row()
+                    pa.default_memory_pool().release_unused()
                     block, start, size, docs, ends, parts = block + 1, start + size, 0, [], [], []
         if docs:
             yield row()
