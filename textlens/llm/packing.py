@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.llm.words import slices
+from textlens.llm.words import send_small_batches, slices
 
 BLOCK_IDS = 1 << 18
 
@@ -165,6 +165,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         if docs:
             yield row()
 
+    send_small_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (ordered.mapInArrow(blocks, _BLOCKS).withColumn("shard", F.spark_partition_id())
      .write.option("compression", "zstd").parquet(path))
@@ -193,5 +194,6 @@ def read_token_spans(files: DataFrame) -> DataFrame:
                      pa.array([zlib.crc32(ids[x:y]) for x, y in zip(starts, ends)], pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
+    send_small_batches(files.sparkSession)
     placed = files.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("ahead"))
     return placed.select("start", "doc_ids", "ends", "width", "packed").mapInArrow(spans, _SPANS)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textlens.llm.words import slices, split_words
+from textlens.llm.words import send_small_batches, slices, split_words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -126,6 +126,7 @@ def ledger(docs: DataFrame) -> DataFrame:
 
     A null or empty text has no words and fails ``few_words``. Repeated rows each get a row.
     """
+    send_small_batches(docs.sparkSession)
     return docs.select("doc_id", measures("text").alias("m")).select("doc_id", "m.*").withColumn(
         "failed", failed_rules())
 
@@ -137,6 +138,7 @@ def passes(policy: str, failed: Column) -> Column:
 
 def keep_good(docs: DataFrame, policy: str) -> DataFrame:
     """The rows of ``docs`` that pass a policy, columns unchanged."""
+    send_small_batches(docs.sparkSession)
     names = [f"c{i}" for i in range(len(docs.columns))]
     judged = docs.toDF(*names).withColumn("m", measures(names[docs.columns.index("text")]))
     fields = judged.select(*names, "m.*").where(passes(policy, failed_rules()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.components import connected_components
-from textlens.llm.words import slices, split_words
+from textlens.llm.words import send_small_batches, slices, split_words
 from textlens.session import persist_table
 
 BITS = 64
@@ -189,6 +189,7 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
     links reach. Texts without words (null, empty, blank) all link. Repeated rows each
     get a row; a row without ``doc_id`` takes the component of its equals, if any.
     """
+    send_small_batches(docs.sparkSession)
     marked = persist_table(docs.select("doc_id", fingerprints(width)("text").alias("fingerprint")), "fingerprints")
     firsts = persist_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     links = link_fingerprints(firsts, distance)

@@ -7,6 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python workers about 4 MB at a time, unless it names a size.
+
+    Spark's own 64 MB are held by the executor and by Python, once for each running task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
