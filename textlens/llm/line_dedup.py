@@ -2,7 +2,8 @@
 
 A line is cut into one segment more than the edits allowed. A line within that many edits
 holds at least one segment unchanged, near its old place. So segments are indexed with the
-line's length, and each line probes the few substrings that could be such a segment.
+line's length, and each line probes the few substrings that could be such a segment. Lines
+that meet there but differ too much in how often they hold some letters are passed over.
 """
 
 from __future__ import annotations
@@ -13,6 +14,22 @@ from pyspark.sql import functions as F
 from textlens.llm.components import connected_components
 from textlens.session import persist_table
 
+# Letters whose numbers are compared before two lines are: frequent ones tell most lines apart.
+COUNTED = "etaoinshrdlcumwf"
+
+
+def _letter_counts() -> Column:
+    """The number of each of ``COUNTED`` in a line, modulo 4, in two bits of Gray code.
+
+    One letter more or less changes one bit. So an edit changes two bits at most.
+    """
+    found = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        low = n.bitwiseAND(F.lit(3))
+        found = found.bitwiseOR(F.shiftleft(low.bitwiseXOR(F.shiftright(low, 1)).cast("long"), 2 * i))
+    return found
+
 
 def _segment(i: int, parts: int, length: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``i`` of a line; the last segments take what is over."""
@@ -23,7 +40,7 @@ def _segment(i: int, parts: int, length: Column) -> tuple[Column, Column]:
 
 def _keys(edits: int, probe: bool) -> Column:
     """Hashes of a line's own segments, or of all substrings that another line's could equal."""
-    length, parts, keys = F.length("line"), edits + 1, []
+    length, parts, keys = F.col("length"), edits + 1, []
     for shorter in range(edits + 1 if probe else 1):
         for i in range(parts):
             start, size = _segment(i, parts, length - shorter)
@@ -31,16 +48,30 @@ def _keys(edits: int, probe: bool) -> Column:
             for shift in range(low, high + 1) if probe else [0]:
                 part = F.substring("line", (start + shift + 1).cast("int"), size.cast("int"))
                 keys.append(F.xxhash64(F.lit(i), length - shorter, part))
-    return F.explode(F.array_distinct(F.array(*keys)))
+    return F.array_distinct(F.array(*keys))
+
+
+def _measured(lines: DataFrame) -> DataFrame:
+    """``lines`` with what the search compares first: ``length`` and ``letters``."""
+    return lines.withColumns({"length": F.length("line"), "letters": _letter_counts()})
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs ``a, b`` of line ids within ``edits``; ``lines`` has distinct ``id, line``."""
-    index = lines.select(F.col("id").alias("a"), _keys(edits, False).alias("key"))
-    probes = lines.select(F.col("id").alias("b"), _keys(edits, True).alias("key"))
-    pairs = persist_table(index.join(probes, "key").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    texts = lines.select(F.col("id"), "line")
+    return _similar(_measured(lines), edits)
+
+
+def _similar(measured: DataFrame, edits: int) -> DataFrame:
+    # keys are computed in a step of their own, where Spark shares what they have in common
+    index = measured.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), _keys(edits, False).alias("keys"))
+    probes = measured.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), _keys(edits, True).alias("keys"))
+    index = index.select("a", "letters_a", F.explode("keys").alias("key"))
+    probes = probes.select("b", "letters_b", F.explode("keys").alias("key"))
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits
+    pairs = persist_table(
+        index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b")) & alike)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    texts = measured.select("id", "line")
     return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
@@ -53,22 +84,23 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> Da
     ``doc_id``, then the earliest. Blank lines stay. A null text stays null. Rows with the
     same ``doc_id`` and text give one row.
     """
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
-    hashed = rows.withColumn("id", F.xxhash64("line"))
-    lines = persist_table(hashed.where(F.trim("line") != "").groupBy("id").agg(
-        F.min(F.struct("doc_id", "text_hash", "place")).alias("first"), F.min("line").alias("line")), "lines")
-    links = similar_lines(lines.where(F.length("line") >= shortest).select("id", "line"), edits)
-    groups = connected_components(links)
-    firsts = (lines.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id")
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    places = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
+        F.trim("line") != "").withColumn("id", F.xxhash64("line"))
+    lines = persist_table(_measured(places.groupBy("id").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"))), "lines")
+    groups = connected_components(_similar(lines.where(F.col("length") >= shortest), edits)).withColumnRenamed("node", "id")
+    firsts = (lines.select("id", "first").join(groups, "id")
               .groupBy("component").agg(F.min("first").alias("group_first")))
-    named = (lines.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    named = (lines.select("id", "first").join(groups, "id", "left")
              .join(firsts, "component", "left").select("id", F.coalesce("group_first", "first").alias("first")))
-    own = F.struct("doc_id", "text_hash", "place")
-    judged = hashed.join(named, "id", "left").withColumn(
-        "stays", F.col("first").isNull() | own.eqNullSafe(F.col("first")))
-    kept = F.sort_array(F.collect_set(F.when(F.col("stays"), F.struct("place", "line"))))
-    return judged.groupBy("doc_id", "text_hash").agg(
-        F.when(F.count("line") > 0, F.array_join(kept["line"], "\n")).alias("text"),
-        F.coalesce(F.max("place") + 1, F.lit(0)).cast("long").alias("n_lines"),
-        F.size(F.collect_set(F.when(~F.col("stays"), F.col("place")))).cast("long").alias("n_removed")).drop("text_hash")
+    removed = (places.select("doc", "place", "id").join(named, "id").where(F.struct("doc", "place") != F.col("first"))
+               .groupBy("doc").agg(F.collect_set("place").alias("removed")))
+    whole = docs.select(doc, "text").groupBy("doc").agg(F.first("text").alias("text")).withColumn(
+        "lines", F.split("text", "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    text = F.array_join(F.transform(left, lambda place: F.get("lines", place)), "\n")
+    return whole.join(removed, "doc", "left").select(
+        "doc.doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(text).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
