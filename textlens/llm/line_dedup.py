@@ -31,24 +31,25 @@ def _letter_counts() -> Column:
     return found
 
 
-def _segment(i: int, parts: int, length: Column) -> tuple[Column, Column]:
+def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``i`` of a line; the last segments take what is over."""
     size = F.floor(length / parts)
     longer = length - size * parts
-    return size * i + F.greatest(F.lit(0), longer - (parts - i)), size + (F.lit(parts - i) <= longer).cast("int")
+    return size * i + F.greatest(F.lit(0), longer - (parts - i)), size + (parts - i <= longer).cast("int")
 
 
-def _keys(edits: int, probe: bool) -> Column:
-    """Hashes of a line's own segments, or of all substrings that another line's could equal."""
-    length, parts, keys = F.col("length"), edits + 1, []
-    for shorter in range(edits + 1 if probe else 1):
-        for i in range(parts):
-            start, size = _segment(i, parts, length - shorter)
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            for shift in range(low, high + 1) if probe else [0]:
-                part = F.substring("line", (start + shift + 1).cast("int"), size.cast("int"))
-                keys.append(F.xxhash64(F.lit(i), length - shorter, part))
-    return F.array_distinct(F.array(*keys))
+def _keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
+    """A row with ``key`` for each of a line's own segments, or for each substring that another
+    line's segment could equal; a key is a hash of segment number, that line's length and text."""
+    parts = edits + 1
+    places = [F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
+              for shorter in range(edits + 1 if probe else 1) for i in range(parts)
+              for shift in (range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1) if probe else [0])]
+    placed = lines.select("*", F.explode(F.array(*places)).alias("p"))
+    i, length = F.col("p.i"), F.col("length") - F.col("p.shorter")
+    start, size = _segment(i, parts, length)
+    part = F.substring("line", (start + F.col("p.shift") + 1).cast("int"), size.cast("int"))
+    return placed.select("id", "letters", F.xxhash64(i, length, part).alias("key"))
 
 
 def _measured(lines: DataFrame) -> DataFrame:
@@ -62,11 +63,8 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _similar(measured: DataFrame, edits: int) -> DataFrame:
-    # keys are computed in a step of their own, where Spark shares what they have in common
-    index = measured.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), _keys(edits, False).alias("keys"))
-    probes = measured.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), _keys(edits, True).alias("keys"))
-    index = index.select("a", "letters_a", F.explode("keys").alias("key"))
-    probes = probes.select("b", "letters_b", F.explode("keys").alias("key"))
+    index = _keys(measured, edits, False).toDF("a", "letters_a", "key")
+    probes = _keys(measured, edits, True).toDF("b", "letters_b", "key")
     alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits
     pairs = persist_table(
         index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b")) & alike)
