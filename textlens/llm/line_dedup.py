@@ -2,8 +2,10 @@
 
 A line is cut into one segment more than the edits allowed. A line within that many edits
 holds at least one segment unchanged, near its old place. So segments are indexed with the
-line's length, and each line probes the few substrings that could be such a segment. Lines
-that meet there but differ too much in how often they hold some letters are passed over.
+line's length, and each line probes the few substrings that could be such a segment.
+
+Lines that meet at a segment are first compared with two of them, which ties a group of near
+copies together in linear time. Only lines still in different groups are then compared.
 """
 
 from __future__ import annotations
@@ -14,22 +16,6 @@ from pyspark.sql import functions as F
 from textlens.llm.components import connected_components
 from textlens.session import persist_table
 
-# Letters whose numbers are compared before two lines are: frequent ones tell most lines apart.
-COUNTED = "etaoinshrdlcumwf"
-
-
-def _letter_counts() -> Column:
-    """The number of each of ``COUNTED`` in a line, modulo 4, in two bits of Gray code.
-
-    One letter more or less changes one bit. So an edit changes two bits at most.
-    """
-    found = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        low = n.bitwiseAND(F.lit(3))
-        found = found.bitwiseOR(F.shiftleft(low.bitwiseXOR(F.shiftright(low, 1)).cast("long"), 2 * i))
-    return found
-
 
 def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``i`` of a line; the last segments take what is over."""
@@ -38,40 +24,58 @@ def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), longer - (parts - i)), size + (parts - i <= longer).cast("int")
 
 
-def _keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
-    """A row with ``key`` for each of a line's own segments, or for each substring that another
-    line's segment could equal; a key is a hash of segment number, that line's length and text."""
+def _keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``id, own, key`` for each substring of a line that another line's segment could equal.
+
+    A key is a hash of segment number, that line's length and text. ``own`` marks the
+    line's own segments.
+    """
     parts = edits + 1
     places = [F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
-              for shorter in range(edits + 1 if probe else 1) for i in range(parts)
-              for shift in (range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1) if probe else [0])]
-    placed = lines.select("*", F.explode(F.array(*places)).alias("p"))
+              for shorter in range(edits + 1) for i in range(parts)
+              for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+    placed = lines.withColumn("length", F.length("line")).withColumn("p", F.explode(F.array(*places)))
     i, length = F.col("p.i"), F.col("length") - F.col("p.shorter")
     start, size = _segment(i, parts, length)
     part = F.substring("line", (start + F.col("p.shift") + 1).cast("int"), size.cast("int"))
-    return placed.select("id", "letters", F.xxhash64(i, length, part).alias("key"))
-
+    own = (F.col("p.shorter") == 0) & (F.col("p.shift") == 0)
+    return placed.select("id", own.alias("own"), F.xxhash64(i, length, part).alias("key"))
 
-def _measured(lines: DataFrame) -> DataFrame:
-    """``lines`` with what the search compares first: ``length`` and ``letters``."""
-    return lines.withColumns({"length": F.length("line"), "letters": _letter_counts()})
 
+def _within(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Those of the pairs ``a, b`` of line ids whose lines are within ``edits``."""
+    pairs = persist_table(pairs.distinct(), "line-pairs")
+    return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
+            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
-def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a, b`` of line ids within ``edits``; ``lines`` has distinct ``id, line``."""
-    return _similar(_measured(lines), edits)
 
+def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
+    """Groups of lines linked by steps of at most ``edits``: ``node, component``.
 
-def _similar(measured: DataFrame, edits: int) -> DataFrame:
-    index = _keys(measured, edits, False).toDF("a", "letters_a", "key")
-    probes = _keys(measured, edits, True).toDF("b", "letters_b", "key")
-    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits
-    pairs = persist_table(
-        index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b")) & alike)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    texts = measured.select("id", "line")
-    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+    ``lines`` has distinct ``id, line``. Lines without a similar one are left out;
+    ``component`` is the smallest id of a group.
+    """
+    keys = _keys(lines, edits)
+    own_id = F.when(F.col("own"), F.col("id"))
+    hubs = persist_table(
+        keys.groupBy("key").agg(F.min(own_id).alias("low"), F.max(own_id).alias("high"),
+                                (F.min("id") < F.max("id")).alias("shared"))
+        .where("shared and low is not null").select("key", "low", "high"), "line-hubs")
+    met = persist_table(keys.join(hubs, "key"), "line-meetings")
+    texts = persist_table(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi"), "met-lines")
+
+    to_hubs = met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
+    groups = connected_components(_within(to_hubs, texts, edits))
+
+    members = persist_table(
+        met.join(groups.toDF("id", "group"), "id", "left")
+        .select("key", "own", "id", F.coalesce("group", "id").alias("group")), "line-members")
+    main = members.groupBy("key").agg(F.min_by("group", F.struct(~F.col("own"), "id")).alias("main"))
+    outside = members.join(main, "key").where(F.col("group") != F.col("main"))
+    apart = outside.alias("x").join(members.alias("y"), F.expr(
+        "x.key = y.key and x.group <> y.group and (x.own or y.own)"))
+    rest = _within(apart.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), texts, edits)
+    return connected_components(groups.toDF("a", "b").unionByName(rest))
 
 
 def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> DataFrame:
@@ -85,14 +89,15 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> Da
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     places = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
         F.trim("line") != "").withColumn("id", F.xxhash64("line"))
-    lines = persist_table(_measured(places.groupBy("id").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"))), "lines")
-    groups = connected_components(_similar(lines.where(F.col("length") >= shortest), edits)).withColumnRenamed("node", "id")
+    lines = persist_table(places.groupBy("id").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"), F.count("*").alias("n")), "lines")
+    groups = similar_line_groups(lines.where(F.length("line") >= shortest), edits).withColumnRenamed("node", "id")
     firsts = (lines.select("id", "first").join(groups, "id")
               .groupBy("component").agg(F.min("first").alias("group_first")))
-    named = (lines.select("id", "first").join(groups, "id", "left")
-             .join(firsts, "component", "left").select("id", F.coalesce("group_first", "first").alias("first")))
-    removed = (places.select("doc", "place", "id").join(named, "id").where(F.struct("doc", "place") != F.col("first"))
+    repeated = persist_table(
+        lines.select("id", "first", "n").join(groups, "id", "left").where("n > 1 or component is not null")
+        .join(firsts, "component", "left").select("id", F.coalesce("group_first", "first").alias("first")), "repeated-lines")
+    removed = (places.select("doc", "place", "id").join(repeated, "id").where(F.struct("doc", "place") != F.col("first"))
                .groupBy("doc").agg(F.collect_set("place").alias("removed")))
     whole = docs.select(doc, "text").groupBy("doc").agg(F.first("text").alias("text")).withColumn(
         "lines", F.split("text", "\n"))
