@@ -5,7 +5,9 @@ holds at least one segment unchanged, near its old place. So segments are indexe
 line's length, and each line probes the few substrings that could be such a segment.
 
 Lines that meet at a segment are first compared with two of them, which ties a group of near
-copies together in linear time. Only lines still in different groups are then compared.
+copies together in linear time. Lines still in different groups are split further: beside an
+equal segment, the rest of both lines is within the same edits, so it holds an equal segment
+too. Only lines that meet in every such split, and hold some letters about as often, are compared.
 """
 
 from __future__ import annotations
@@ -16,6 +18,24 @@ from pyspark.sql import functions as F
 from textlens.llm.components import connected_components
 from textlens.session import persist_table
 
+# Times that lines are split. Results are the same for each number.
+SPLITS = 3
+# Letters whose numbers are compared before two lines are: frequent ones tell most lines apart.
+COUNTED = "etaoinshrdlcumwf"
+
+
+def _letter_counts() -> Column:
+    """The number of each of ``COUNTED`` in a line, modulo 4, in two bits of Gray code.
+
+    One letter more or less changes one bit. So an edit changes two bits at most.
+    """
+    found = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        low = n.bitwiseAND(F.lit(3))
+        found = found.bitwiseOR(F.shiftleft(low.bitwiseXOR(F.shiftright(low, 1)).cast("long"), 2 * i))
+    return found
+
 
 def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``i`` of a line; the last segments take what is over."""
@@ -24,22 +44,32 @@ def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), longer - (parts - i)), size + (parts - i <= longer).cast("int")
 
 
-def _keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``id, own, key`` for each substring of a line that another line's segment could equal.
+def _whole(lines: DataFrame, edits: int) -> DataFrame:
+    """Lines before the first split: a row for each number of characters (``shorter``) that
+    another line may have less. ``own`` marks the row that stands for the line itself."""
+    return lines.select("*", F.lit(0).cast("long").alias("key"), F.col("line").alias("rest"),
+                        F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("shorter")).withColumn("own", F.col("shorter") == 0)
+
 
-    A key is a hash of segment number, that line's length and text. ``own`` marks the
-    line's own segments.
+def _split(rows: DataFrame, edits: int) -> DataFrame:
+    """A row for each substring of ``rest`` that a segment of another line's rest could equal.
+
+    The new ``key`` is a hash of the old one, segment number, that rest's length and the
+    substring, which is then taken out of ``rest``. ``own`` stays with a row's own segments.
     """
     parts = edits + 1
     places = [F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
               for shorter in range(edits + 1) for i in range(parts)
               for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
-    placed = lines.withColumn("length", F.length("line")).withColumn("p", F.explode(F.array(*places)))
-    i, length = F.col("p.i"), F.col("length") - F.col("p.shorter")
+    placed = rows.withColumn("p", F.explode(F.filter(F.array(*places), lambda p: p["shorter"] == F.col("shorter"))))
+    i, length = F.col("p.i"), F.length("rest") - F.col("shorter")
     start, size = _segment(i, parts, length)
-    part = F.substring("line", (start + F.col("p.shift") + 1).cast("int"), size.cast("int"))
-    own = (F.col("p.shorter") == 0) & (F.col("p.shift") == 0)
-    return placed.select("id", own.alias("own"), F.xxhash64(i, length, part).alias("key"))
+    at, size = (start + F.col("p.shift")).cast("int"), size.cast("int")
+    return placed.withColumns({
+        "own": F.col("own") & (F.col("p.shift") == 0),
+        "key": F.xxhash64("key", i, length, F.substring("rest", at + 1, size)),
+        "rest": F.concat(F.substring("rest", F.lit(1), at), F.substring("rest", at + size + 1, F.length("rest"))),
+    }).drop("p")
 
 
 def _within(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -55,26 +85,30 @@ def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has distinct ``id, line``. Lines without a similar one are left out;
     ``component`` is the smallest id of a group.
     """
-    keys = _keys(lines, edits)
+    keys = _split(_whole(lines, edits), edits).select("id", "own", "key")
     own_id = F.when(F.col("own"), F.col("id"))
     hubs = persist_table(
         keys.groupBy("key").agg(F.min(own_id).alias("low"), F.max(own_id).alias("high"),
                                 (F.min("id") < F.max("id")).alias("shared"))
         .where("shared and low is not null").select("key", "low", "high"), "line-hubs")
-    met = persist_table(keys.join(hubs, "key"), "line-meetings")
+    met = persist_table(keys.join(hubs, "key").select("id", "low", "high"), "line-meetings")
     texts = persist_table(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi"), "met-lines")
-
     to_hubs = met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     groups = connected_components(_within(to_hubs, texts, edits))
 
-    members = persist_table(
-        met.join(groups.toDF("id", "group"), "id", "left")
-        .select("key", "own", "id", F.coalesce("group", "id").alias("group")), "line-members")
+    rows = _whole(texts.join(groups.toDF("id", "group"), "id", "left").select(
+        "id", F.coalesce("group", "id").alias("group"), "line", _letter_counts().alias("letters")), edits).drop("line")
+    for _ in range(SPLITS):
+        split = _split(rows, edits)
+        apart = split.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("own").alias("own"))
+        rows = persist_table(split.join(apart.where("own and low < high"), "key", "left_semi"), "split-lines")
+    members = rows.select("key", "own", "id", "group", "letters").distinct()
     main = members.groupBy("key").agg(F.min_by("group", F.struct(~F.col("own"), "id")).alias("main"))
     outside = members.join(main, "key").where(F.col("group") != F.col("main"))
-    apart = outside.alias("x").join(members.alias("y"), F.expr(
-        "x.key = y.key and x.group <> y.group and (x.own or y.own)"))
-    rest = _within(apart.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), texts, edits)
+    pairs = outside.alias("x").join(members.alias("y"), F.expr(
+        "x.key = y.key and x.group <> y.group and (x.own or y.own)"
+        f" and bit_count(x.letters ^ y.letters) <= {2 * edits}"))
+    rest = _within(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), texts, edits)
     return connected_components(groups.toDF("a", "b").unionByName(rest))
 
 
