@@ -54,6 +54,9 @@ PAIRS = {
     "therapist_topic_breadth": (A.therapist_topic_breadth, A.THERAPIST_TOPIC_BREADTH_SQL),
     "answer_length_by_topic": (A.answer_length_by_topic, A.ANSWER_LENGTH_BY_TOPIC_SQL),
     "question_answer_valence_pairs": (A.question_answer_valence_pairs, A.QUESTION_ANSWER_VALENCE_PAIRS_SQL),
+    "topic_distinctive_words": (TT.topic_distinctive_words, TT.TOPIC_DISTINCTIVE_WORDS_SQL),
+    "topic_sentiment_with_negation": (L.topic_sentiment_with_negation, L.TOPIC_SENTIMENT_WITH_NEGATION_SQL),
+    "therapist_vote_trend_by_length": (A.therapist_vote_trend_by_length, A.THERAPIST_VOTE_TREND_BY_LENGTH_SQL),
     "topic_valence_correlation": (A.topic_valence_correlation, A.TOPIC_VALENCE_CORRELATION_SQL),
 }
 

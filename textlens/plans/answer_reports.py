@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import ALL_EMOTIONS
+from textlens.functions.keys import therapist_key
 from textlens.functions.text import contains_letter, token_array
 from textlens.operators.explore import with_therapist
 from textlens.operators.lexicon import bounded_broadcast, join_valence, score_tokens, stop_words, word_scores
@@ -212,8 +213,8 @@ FROM r GROUP BY therapist
 """
 
 
-def answer_lengths(chat: DataFrame, stop: DataFrame) -> DataFrame:
-    """Cleaned length in words of every answer row (exact repeats count again).
+def answer_lengths(chat: DataFrame, stop: DataFrame, keep: tuple[str, ...] = ("topic",)) -> DataFrame:
+    """Cleaned length in words of every answer row (exact repeats count again), with ``keep``.
 
     One pass per row: tokens are exploded keeping rows without any (``explode_outer``),
     stop words are flagged by a broadcast left join rather than dropped, and kept tokens
@@ -221,11 +222,11 @@ def answer_lengths(chat: DataFrame, stop: DataFrame) -> DataFrame:
     is complete before its shuffle; a row of stop words only has length 0.
     """
     rows = chat.filter(F.col("answerText").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_row"), "topic", "answerText")
-    tokens = rows.select("_row", "topic", F.explode_outer(token_array("answerText")).alias("word"))
+        F.monotonically_increasing_id().alias("_row"), *keep, "answerText")
+    tokens = rows.select("_row", *keep, F.explode_outer(token_array("answerText")).alias("word"))
     flagged = tokens.join(bounded_broadcast(stop_words(stop).withColumn("_stop", F.lit(True))), "word", "left")
     kept = F.col("word").isNotNull() & F.col("_stop").isNull() & contains_letter("word")
-    return flagged.groupBy("_row", "topic").agg(F.count_if(kept).alias("words")).select("topic", "words")
+    return flagged.groupBy("_row", *keep).agg(F.count_if(kept).alias("words")).select(*keep, "words")
 
 
 def answer_length_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,3 +323,36 @@ SELECT topic, CAST(count(*) AS BIGINT) AS questions,
          AS valence_correlation
 FROM j GROUP BY topic
 """
+
+
+def therapist_vote_trend_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do a therapist's longer answers draw more votes? Mean upvotes per therapist and band.
+
+    The bands are the quartiles of cleaned answer length over all answers with a therapist,
+    a text and votes; they are the same for every therapist, and equal lengths share one.
+    """
+    inp = CounselInputs(spark, data_dir)
+    used = inp.chat.where("therapistInfo is not null and answerText is not null and upvotes is not null")
+    used = used.withColumn("therapist", therapist_key("therapistInfo"))
+    lengths = persist_table(answer_lengths(used, inp.stop, ("therapist", "upvotes")), "answer_votes").withColumn(
+        "all", F.lit("all"))
+    cuts = exact_quantiles(lengths, ["all"], "words", (0.25, 0.5, 0.75)).toDF("all", "n", "q1", "median", "q3")
+    band = F.lit(1) + sum((F.col("words") > F.col(cut)).cast("int") for cut in ("q1", "median", "q3"))
+    return (lengths.join(F.broadcast(cuts), "all")  # a single row
+            .groupBy("therapist", band.alias("band"))
+            .agg(F.count("*").alias("answers"), F.avg("upvotes").alias("mean_upvotes")))
+
+
+THERAPIST_VOTE_TREND_BY_LENGTH_SQL = f"""
+WITH stop AS (SELECT DISTINCT word FROM stop_lexicon),
+r AS (SELECT row_number() OVER () AS row_id, left(therapistInfo, 20) AS therapist, answerText, upvotes FROM counsel_answers
+      WHERE therapistInfo IS NOT NULL AND answerText IS NOT NULL AND upvotes IS NOT NULL),
+t AS (SELECT row_id, unnest(regexp_extract_all(lower(answerText), '{TOKEN_PATTERN_SQL}')) AS word FROM r),
+k AS (SELECT row_id, count(*) AS words FROM t
+      WHERE word NOT IN (SELECT word FROM stop) AND regexp_matches(word, '[a-z]') GROUP BY row_id),
+l AS (SELECT therapist, upvotes, coalesce(k.words, 0) AS words FROM r LEFT JOIN k USING (row_id)),
+q AS (SELECT quantile_cont(words, 0.25) AS q1, quantile_cont(words, 0.5) AS q2, quantile_cont(words, 0.75) AS q3 FROM l)
+SELECT therapist, CASE WHEN words <= q1 THEN 1 WHEN words <= q2 THEN 2 WHEN words <= q3 THEN 3 ELSE 4 END AS band,
+       CAST(count(*) AS BIGINT) AS answers, avg(upvotes) AS mean_upvotes
+FROM l, q GROUP BY ALL
+"""

@@ -149,3 +149,15 @@ def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("OOB").alias("series"), F.try_divide(F.sum("errors"), F.sum("voted")).alias("error"),
         F.sum("voted").alias("voted"))
     return per_class.unionByName(overall).select("n_trees", "series", "error", F.col("voted").cast("bigint"))
+
+
+def forest_error_curve_2class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-bag error of the two-class forest after each of 1..500 trees, per class and
+    overall: rows with a vote, wrong ones and their share (null without votes)."""
+    split = _split_table(spark, data_dir, merged=True)
+    train = split.filter(F.col("split") == "train")
+    curve = persist_table(oob_curve(_fit(split, FEATURES), train, "topic"), "oob_curve_2class")
+    both = curve.withColumn("label", F.explode(F.array("actual", F.lit("overall"))))
+    return both.groupBy(F.col("n_trees").alias("trees"), "label").agg(
+        F.sum("voted").alias("oob_rows"), F.sum("errors").alias("wrong")).withColumn(
+        "error", F.try_divide("wrong", "oob_rows"))

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from textlens.config import ABSOLUTIST_WORDS, LABELLED_EMOTIONS, PROFILE_EMOTIONS
 from textlens.operators.features import token_counts
+from textlens.functions.text import token_array
 from textlens.operators.lexicon import join_emotions, join_valence
+from textlens.operators.tokens import ALL_QUESTIONS, clean_tokens
 from textlens.plans.inputs import CounselInputs
-from textlens.plans.reference_sql import ABSOLUTIST_LIST, QUESTION_TOKEN_CTES
+from textlens.plans.reference_sql import ABSOLUTIST_LIST, QUESTION_TOKEN_CTES, TOKEN_PATTERN_SQL
 from textlens.session import persist_table
 
+NEGATIONS = ("not", "no", "never", "without")
+
 
 def _position(df: DataFrame, *order) -> DataFrame:
     # Applied to per-topic results only, so the single ordering task sees one row per topic.
@@ -194,3 +198,44 @@ SELECT topic, CAST(count(*) AS BIGINT) AS ttl_words,
        CAST(count(DISTINCT questionID) AS BIGINT) AS questions
 FROM clean GROUP BY topic
 """
+
+
+def topic_sentiment_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed valence of question words per topic, and the same with negated words reversed.
+
+    A word is negated if the token right before it in the text, stop words included, is one
+    of ``NEGATIONS`` or ends in n't. Position 1 has the lowest adjusted sum.
+    """
+    inp = CounselInputs(spark, data_dir)
+    words = inp.questions.select("topic", token_array("questionText").alias("words"))
+    # The second array lies one place behind, so each word meets the one before it.
+    pairs = words.select("topic", F.inline(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words")))).toDF(
+        "topic", "word", "before").where(F.col("word").isNotNull())
+    negated = F.col("before").isin(*NEGATIONS) | F.col("before").rlike("n['’]t$")
+    tokens = clean_tokens(pairs.select("topic", "word", negated.alias("negated")), inp.stop,
+                          ALL_QUESTIONS.fillers, ALL_QUESTIONS.rewrites)
+    sums = join_valence(tokens, inp.valence).groupBy("topic").agg(
+        F.count("*").alias("matched_tokens"), F.count_if("negated").alias("negated_tokens"),
+        F.sum("value").cast("bigint").alias("sentiment"),
+        F.sum(F.when(F.col("negated"), -F.col("value")).otherwise(F.col("value"))).cast("bigint").alias("adjusted_sentiment"))
+    return _position(sums, F.col("adjusted_sentiment"), F.col("topic"))
+
+
+TOPIC_SENTIMENT_WITH_NEGATION_SQL = f"""
+WITH {QUESTION_TOKEN_CTES},
+lists AS (SELECT topic, regexp_extract_all(lower(questionText), '{TOKEN_PATTERN_SQL}') AS words FROM questions),
+placed AS (SELECT topic, words, unnest(range(1, len(words) + 1)) AS i FROM lists),
+pairs AS (SELECT topic, words[i] AS word, CASE WHEN i > 1 THEN words[i - 1] ELSE '' END AS before FROM placed),
+cleaned AS (
+  SELECT topic, before IN ('not', 'no', 'never', 'without') OR before LIKE '%n''t' OR before LIKE '%n’t' AS negated,
+         CASE word WHEN 'depressed' THEN 'depression' WHEN 'relationships' THEN 'relationship' ELSE word END AS word
+  FROM pairs
+  WHERE word NOT IN (SELECT word FROM stop) AND regexp_matches(word, '[a-z]')
+    AND word NOT IN ('feel', 'feeling', 'feelings', 'i''m', 'time')),
+s AS (
+  SELECT topic, CAST(count(*) AS BIGINT) AS matched_tokens, CAST(count(*) FILTER (negated) AS BIGINT) AS negated_tokens,
+         CAST(sum(v.value) AS BIGINT) AS sentiment,
+         CAST(sum(CASE WHEN negated THEN -v.value ELSE v.value END) AS BIGINT) AS adjusted_sentiment
+  FROM cleaned JOIN valence_lexicon v USING (word) GROUP BY topic)
+SELECT *, CAST(row_number() OVER (ORDER BY adjusted_sentiment, topic NULLS FIRST) AS INTEGER) AS position FROM s
+"""

@@ -10,6 +10,7 @@ from textlens.operators.ranking import top_n_per_group
 from textlens.operators.tokens import ANSWERS, distinct_questions, filter_topics, profile_tokens, tokenize
 from textlens.plans.inputs import CounselInputs
 from textlens.plans.reference_sql import ANSWER_TOKEN_CTES, QUESTION_TOKEN_CTES, _PATTERN
+from textlens.session import persist_table
 
 
 def distinct_question_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,30 @@ r AS (SELECT topic, word, n,
       FROM c)
 SELECT topic, word, n, position FROM r WHERE position <= 100
 """
+
+
+def topic_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each question word marks its topic (tf-idf with topics as documents).
+
+    ``tf`` is the word's share of the topic's cleaned tokens; ``idf`` is the natural logarithm
+    of topics over topics that use the word, so a word of every topic weighs 0.
+    """
+    counts = persist_table(
+        CounselInputs(spark, data_dir).question_tokens.groupBy("topic", "word").agg(F.count("*").alias("n")), "topic_words")
+    spread = counts.groupBy("word").agg(F.count("*").alias("used_in"))
+    sizes = counts.groupBy("topic").agg(F.sum("n").alias("size"))
+    # A null topic is a topic of its own, hence the null-safe join.
+    return (counts.alias("c").join(spread, "word").join(sizes.alias("s"), F.expr("c.topic <=> s.topic"))
+            .select("c.topic", "word", "n", (F.col("n") / F.col("size")).alias("tf"),
+                    F.log(F.lit(sizes.count()) / F.col("used_in")).alias("idf"))
+            .withColumn("tf_idf", F.col("tf") * F.col("idf")))
+
+
+TOPIC_DISTINCTIVE_WORDS_SQL = f"""
+WITH {QUESTION_TOKEN_CTES},
+c AS (SELECT topic, word, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY topic, word),
+w AS (SELECT *, n / sum(n) OVER (PARTITION BY topic) AS tf,
+             ln((SELECT count(*) FROM (SELECT DISTINCT topic FROM c)) / count(*) OVER (PARTITION BY word)) AS idf
+      FROM c)
+SELECT topic, word, n, tf, idf, tf * idf AS tf_idf FROM w
+"""

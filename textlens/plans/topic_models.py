@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textlens.config import DEFAULT_SEED, MAIN_TOPICS, MERGED_LABELS
 from textlens.functions.labels import map_values
+from textlens.operators.ranking import order_categories
 from textlens.operators.stats import box_stats
 from textlens.operators.tokens import filter_topics
 from textlens.operators.topics import (
@@ -180,3 +181,24 @@ def lda_gamma_spread_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _gamma(fit_topics(spark, data_dir, 4))
     return box_stats(g, ["label", "topic"], "gamma").select(
         "label", "topic", "n", "q1", "median", "q3", "lower", "upper", "outliers")
+
+
+def _label_order(gamma: DataFrame) -> DataFrame:
+    """Labels by the mean of gamma times topic number over their rows: label, score, position."""
+    weighted = gamma.withColumn("score", F.col("gamma") * F.col("topic"))
+    return order_categories(weighted, "label", by="score", agg="mean", descending=False).withColumnRenamed("value", "score")
+
+
+def lda_gamma_spread_k2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of gamma per (merged label, two-topic LDA topic), labels in display order."""
+    g = _gamma(fit_topics(spark, data_dir, 2, merged=True))
+    order = _label_order(g).select("label", F.col("position").alias("label_position"))
+    return box_stats(g, ["label", "topic"], "gamma").join(order, "label").select(
+        "label", "topic", "n", "q1", "median", "q3", "lower", "upper", "outliers", "label_position")
+
+
+def lda_label_order_k4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display order of the labels by where their questions' four-topic shares lie."""
+    g = _gamma(fit_topics(spark, data_dir, 4))
+    sizes = g.groupBy("label").agg(F.countDistinct("document").alias("documents"))
+    return sizes.join(_label_order(g), "label").select("label", "documents", "score", "position")
