@@ -44,24 +44,28 @@ def _segment(i: Column, parts: int, length: Column) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), longer - (parts - i)), size + (parts - i <= longer).cast("int")
 
 
-def _whole(lines: DataFrame, edits: int) -> DataFrame:
-    """Lines before the first split: a row for each number of characters (``shorter``) that
-    another line may have less. ``own`` marks the row that stands for the line itself."""
-    return lines.select("*", F.lit(0).cast("long").alias("key"), F.col("line").alias("rest"),
-                        F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("shorter")).withColumn("own", F.col("shorter") == 0)
+def _whole(lines: DataFrame) -> DataFrame:
+    """Lines before the first split, with nothing taken out."""
+    return lines.select("*", F.lit(0).cast("long").alias("key"), F.col("line").alias("rest"))
 
 
 def _split(rows: DataFrame, edits: int) -> DataFrame:
     """A row for each substring of ``rest`` that a segment of another line's rest could equal.
 
     The new ``key`` is a hash of the old one, segment number, that rest's length and the
-    substring, which is then taken out of ``rest``. ``own`` stays with a row's own segments.
+    substring, which is then taken out of ``rest``. ``own`` marks a row's own segments;
+    ``shorter`` is the number of characters that the other line has less. The first split
+    adds both columns.
     """
     parts = edits + 1
     places = [F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
               for shorter in range(edits + 1) for i in range(parts)
               for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
-    placed = rows.withColumn("p", F.explode(F.filter(F.array(*places), lambda p: p["shorter"] == F.col("shorter"))))
+    placed = rows.withColumn("p", F.explode(F.array(*places)))
+    if "shorter" in rows.columns:
+        placed = placed.where("p.shorter = shorter")
+    else:
+        placed = placed.withColumns({"shorter": F.col("p.shorter"), "own": F.col("p.shorter") == 0})
     i, length = F.col("p.i"), F.length("rest") - F.col("shorter")
     start, size = _segment(i, parts, length)
     at, size = (start + F.col("p.shift")).cast("int"), size.cast("int")
@@ -85,7 +89,7 @@ def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has distinct ``id, line``. Lines without a similar one are left out;
     ``component`` is the smallest id of a group.
     """
-    keys = _split(_whole(lines, edits), edits).select("id", "own", "key")
+    keys = _split(_whole(lines.select("id", "line")), edits).select("id", "own", "key")
     own_id = F.when(F.col("own"), F.col("id"))
     hubs = persist_table(
         keys.groupBy("key").agg(F.min(own_id).alias("low"), F.max(own_id).alias("high"),
@@ -97,7 +101,7 @@ def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
     groups = connected_components(_within(to_hubs, texts, edits))
 
     rows = _whole(texts.join(groups.toDF("id", "group"), "id", "left").select(
-        "id", F.coalesce("group", "id").alias("group"), "line", _letter_counts().alias("letters")), edits).drop("line")
+        "id", F.coalesce("group", "id").alias("group"), "line", _letter_counts().alias("letters"))).drop("line")
     for _ in range(SPLITS):
         split = _split(rows, edits)
         apart = split.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("own").alias("own"))
