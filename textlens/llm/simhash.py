@@ -202,9 +202,16 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group, columns unchanged.
+    """One row of ``docs`` for each group of near-duplicates, columns unchanged.
 
-    Rows that repeat a ``doc_id`` stay or go together.
+    Every row counts as a document of its own, so a missing or repeated ``doc_id`` neither
+    loses a text nor saves a copy. The row with the smallest ``doc_id`` stays; one without
+    ``doc_id`` stays only if its whole group has none.
     """
-    kept = near_duplicates(docs, width, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"),
+                   F.monotonically_increasing_id().alias("row"))
+    # Written, because row numbers can change when rows are computed again.
+    rows = persist_table(docs.select(key.alias("row_key"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), width, distance)
+    kept = found.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(kept, rows["row_key.row"] == kept["row"], "left_semi").select("doc.*")
