@@ -76,16 +76,19 @@ def _split(rows: DataFrame, edits: int) -> DataFrame:
     }).drop("p")
 
 
-def _within(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Those of the pairs ``a, b`` of line ids whose lines are within ``edits``."""
+def _within(pairs: DataFrame, lines: DataFrame, edits: int, spacing: int) -> DataFrame:
+    """Those of the pairs ``a, b`` of line ids whose lines are within the edits allowed."""
+    allowed = f"least({edits}, least(length(line_a), length(line_b)) div {spacing})"
     pairs = persist_table(pairs.distinct(), "line-pairs")
     return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+            .where(f"levenshtein(line_a, line_b, int({allowed})) >= 0").select("a", "b"))
 
 
-def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
+def similar_line_groups(lines: DataFrame, edits: int, spacing: int = 1) -> DataFrame:
     """Groups of lines linked by steps of at most ``edits``: ``node, component``.
 
+    A step may take one edit for each ``spacing`` characters of the shorter line.
+
     ``lines`` has distinct ``id, line``. Lines without a similar one are left out;
     ``component`` is the smallest id of a group.
     """
@@ -98,7 +101,7 @@ def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
     met = persist_table(keys.join(hubs, "key").select("id", "low", "high"), "line-meetings")
     texts = persist_table(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi"), "met-lines")
     to_hubs = met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    groups = connected_components(_within(to_hubs, texts, edits))
+    groups = connected_components(_within(to_hubs, texts, edits, spacing))
 
     rows = _whole(texts.join(groups.toDF("id", "group"), "id", "left").select(
         "id", F.coalesce("group", "id").alias("group"), "line", _letter_counts().alias("letters"))).drop("line")
@@ -112,15 +115,15 @@ def similar_line_groups(lines: DataFrame, edits: int) -> DataFrame:
     pairs = outside.alias("x").join(members.alias("y"), F.expr(
         "x.key = y.key and x.group <> y.group and (x.own or y.own)"
         f" and bit_count(x.letters ^ y.letters) <= {2 * edits}"))
-    rest = _within(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), texts, edits)
+    rest = _within(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), texts, edits, spacing)
     return connected_components(groups.toDF("a", "b").unionByName(rest))
 
 
-def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, edits: int = 2, spacing: int = 20) -> DataFrame:
     """Per document ``doc_id, text, n_lines, n_removed``: its text without repeated lines.
 
-    Lines are equal if they match exactly or, from ``shortest`` characters on, are linked by
-    lines within ``edits`` edits. The first of equal lines stays: the one in the smallest
+    Lines are equal if they match exactly or are linked by lines within ``edits`` edits, and
+    within one edit for each ``spacing`` characters of the shorter line. The first of equal lines stays: the one in the smallest
     ``doc_id``, then the earliest. Blank lines stay. A null text stays null. Rows with the
     same ``doc_id`` and text give one row.
     """
@@ -129,7 +132,7 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, shortest: int = 60) -> Da
         F.trim("line") != "").withColumn("id", F.xxhash64("line"))
     lines = persist_table(places.groupBy("id").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"), F.count("*").alias("n")), "lines")
-    groups = similar_line_groups(lines.where(F.length("line") >= shortest), edits).withColumnRenamed("node", "id")
+    groups = similar_line_groups(lines.where(F.length("line") >= spacing), edits, spacing).withColumnRenamed("node", "id")
     firsts = (lines.select("id", "first").join(groups, "id")
               .groupBy("component").agg(F.min("first").alias("group_first")))
     repeated = persist_table(
