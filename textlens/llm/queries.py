@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.llm import (
-    decontamination, line_dedup, mixing, packing, quality, secrets, simhash, toxicity, url_filter,
+    centroids, decontamination, filter_audit, line_dedup, mixing, packing, passages, quality,
+    secrets, simhash, toxicity, url_filter,
 )
 from textlens.session import new_output_path
 from textlens.sources.tables import read_table
@@ -92,3 +93,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without lines that an earlier line repeats within two edits."""
     return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, step by step in every order they could run."""
+    return filter_audit.audit_orders(filter_audit.count_failures(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings around 16 centroids, moved three times."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without passages of 35 words or more that occur elsewhere too, as digests."""
+    found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
