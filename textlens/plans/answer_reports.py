@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.config import ALL_EMOTIONS
+from textlens.config import ALL_EMOTIONS, LABELLED_EMOTIONS, LABELLED_FEATURES
 from textlens.functions.keys import therapist_key
 from textlens.functions.text import contains_letter, token_array
 from textlens.operators.explore import with_therapist
+from textlens.operators.features import feature_columns, token_counts
 from textlens.operators.lexicon import bounded_broadcast, join_valence, score_tokens, stop_words, word_scores
+from textlens.operators.regression import least_squares
 from textlens.operators.stats import exact_quantiles
 from textlens.operators.tokens import ANSWERS, profile_tokens
 from textlens.plans.inputs import CounselInputs
@@ -356,3 +358,23 @@ SELECT therapist, CASE WHEN words <= q1 THEN 1 WHEN words <= q2 THEN 2 WHEN word
        CAST(count(*) AS BIGINT) AS answers, avg(upvotes) AS mean_upvotes
 FROM l, q GROUP BY ALL
 """
+
+
+def answer_traits(inp: CounselInputs) -> DataFrame:
+    """Upvotes, length and the eight lexicon features of every distinct answer with a cleaned word."""
+    key = ["questionID", "upvotes", "answer"]
+    answers = inp.chat.where("answerText is not null and upvotes is not null").select(
+        "questionID", "upvotes", F.xxhash64("therapistInfo", "answerText").alias("answer"), "answerText").dropDuplicates(key)
+    tokens = profile_tokens(answers, inp.stop, ANSWERS, keep=key)
+    counts = token_counts(inp.scored(tokens), key, LABELLED_EMOTIONS)
+    return counts.select("upvotes", "ttl_words", *feature_columns(LABELLED_EMOTIONS))
+
+
+def answer_vote_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traits of an answer go with upvotes: least squares on length, valence and emotions.
+
+    A coefficient is the change in upvotes with one more unit of its trait, the others being equal.
+    Repeated rows and copies under a second topic count once.
+    """
+    traits = persist_table(answer_traits(CounselInputs(spark, data_dir)), "answer-traits")
+    return least_squares(traits, "upvotes", ["ttl_words", *LABELLED_FEATURES]).withColumnRenamed("n", "answers")
