@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from textlens.operators.evaluation import accuracy, confusion_matrix
 from textlens.operators import forest as forest_ops
 from textlens.operators.forest import (
-    fit_forest, fit_or_load_forest, importances, oob_curve, oob_predictions, poisson_weight, predict,
-    tree_chunks,
+    grow_forest, grow_or_load_forest, held_out_predictions, importances, oob_curve, oob_predictions, poisson_weight,
+    predict,
 )
 from textlens.operators.split import stratified_split, train_size
 
@@ -44,76 +44,80 @@ def test_split_sizes_and_determinism(spark, separable, split):
 
 
 @pytest.fixture(scope="module")
-def forests(spark, split):
-    train = split.filter(F.col("split") == "train")
-    full = fit_forest(train, COLS, "label", "id", tempfile.mkdtemp() + "/full", n_trees=40, n_bags=10, seed=7)
-    rest = fit_forest(train, COLS[1:], "label", "id", tempfile.mkdtemp() + "/rest", n_trees=40, n_bags=10, seed=7)
-    return full, rest
+def rows(split):
+    return split.withColumn("fitted", F.col("split") == "train")
 
 
-def test_forest_beats_majority_and_ranks_the_planted_feature(spark, split, forests):
+@pytest.fixture(scope="module")
+def forests(rows):
+    grow = lambda cols, name: grow_forest(rows, cols, "label", "id", f"{tempfile.mkdtemp()}/{name}", n_trees=40, seed=7)
+    return grow(COLS, "full"), grow(COLS[1:], "rest")
+
+
+def _accuracy(forest):
+    return accuracy(confusion_matrix(held_out_predictions(forest), "actual", "predicted", forest.labels))
+
+
+def test_forest_beats_majority_and_ranks_the_planted_feature(rows, forests):
     full, rest = forests
-    test = split.filter(F.col("split") == "test")
-    preds = predict(full, test, keep=["id", "label"])
-    cm = confusion_matrix(preds, "label", "predicted", full.labels)
-    assert cm.count() == 9
-    acc = accuracy(cm)
+    test = rows.where("not fitted")
+    assert confusion_matrix(held_out_predictions(full), "actual", "predicted", full.labels).count() == 9
     majority = max(r["count"] for r in test.groupBy("label").count().collect()) / test.count()
-    assert acc > majority
+    assert _accuracy(full) > max(majority, _accuracy(rest), 0.8)
     imp = dict(importances(full))
     assert max(imp, key=imp.get) == "f0"
     assert sum(imp.values()) == pytest.approx(1.0)
-    acc_rest = accuracy(confusion_matrix(predict(rest, test, keep=["id", "label"]), "label", "predicted", rest.labels))
-    assert acc_rest < acc
-    votes = [r["votes"] for r in preds.collect()]
-    assert all(40 / 3 <= v <= 40 for v in votes)
-
-
-def test_out_of_bag_votes_come_only_from_bags_without_the_row(spark, split, forests):
-    full, _ = forests
-    train = split.filter(F.col("split") == "train")
-    oob = {r["id"]: r["oob_trees"] for r in oob_predictions(full, train, "label").collect()}
-    weights = train.select("id", *[poisson_weight(7, F.lit(b), "id").alias(f"w{b}") for b in range(10)]).collect()
-    per_bag = np.bincount(full.trees["bag"].to_numpy(), minlength=10)
-    for r in weights:
-        out_bags = [b for b in range(10) if r[f"w{b}"] == 0]
-        assert oob[r["id"]] == sum(per_bag[b] for b in out_bags)
-    curve = oob_curve(full, train, "label").collect()
-    assert {r["n_trees"] for r in curve} == set(range(1, 41))
-    last = [r for r in curve if r["n_trees"] == 40]
-    assert sum(r["voted"] for r in last) == sum(1 for v in oob.values() if v > 0)
-
-
-def test_voting_in_chunks_equals_voting_at_once(spark, split, forests, monkeypatch):
-    full, _ = forests
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-
-    def results():
-        return (sorted(predict(full, test, keep=["id", "label"]).collect()),
-                sorted(oob_predictions(full, train, "label").collect()),
-                sorted(oob_curve(full, train, "label").collect()))
-
-    assert len(tree_chunks(full)) == 1
-    at_once = results()
-    limit = int(full.trees["nodes"].max()) * 3
-    monkeypatch.setattr(forest_ops, "BROADCAST_NODE_LIMIT", limit)
-    chunks = tree_chunks(full)
-    assert len(chunks) > 3 and chunks[0][0] == 0 and chunks[-1][1] == 40
-    assert all(full.trees["nodes"].iloc[a:b].sum() <= limit for a, b in chunks)
-    assert results() == at_once
-    with pytest.raises(ValueError):
-        tree_chunks(full, int(full.trees["nodes"].max()) - 1)
-
-
-def test_forest_is_fitted_once_per_training_rows_and_settings(spark, split):
+    assert all(40 / 3 <= r["votes"] <= 40 == r["trees"] for r in held_out_predictions(full).collect())
+
+
+def test_every_tree_has_its_own_sample_and_fits_it(rows, forests):
+    votes = forests[0].votes.toPandas()
+    assert len(votes) == 400 * 40 and not votes[["id", "tree"]].duplicated().any()
+    weights = rows.where("fitted").select("id", *[poisson_weight(7, F.lit(t), "id").alias(str(t)) for t in range(40)]).toPandas().set_index("id")
+    assert len({tuple(weights[c]) for c in weights}) == 40 and 0.9 < weights.to_numpy().mean() < 1.1
+    fitted = votes[votes["fitted"]]
+    assert (fitted["weight"].to_numpy() == [weights.at[i, str(t)] for i, t in zip(fitted["id"], fitted["tree"])]).all()
+    inside = fitted[fitted["weight"] > 0]
+    assert (inside["vote"] == inside["actual"]).all()  # full trees know their own sample by heart
+    assert (votes[~votes["fitted"]]["weight"] == 0).all()
+
+
+def test_out_of_bag_curve_counts_votes_in_turn(forests):
+    forest = forests[0]
+    votes = forest.votes.where("fitted and weight = 0").toPandas()
+    expected = {}
+    for t in range(1, 41):
+        for _, seen in votes[votes["tree"] < t].groupby("id"):
+            counts = np.bincount(seen["vote"], minlength=3)
+            actual = seen["actual"].iloc[0]
+            voted, errors = expected.get((t, forest.labels[actual]), (0, 0))
+            expected[t, forest.labels[actual]] = voted + 1, errors + int(counts.argmax() != actual)
+    assert {(r["n_trees"], r["actual"]): (r["voted"], r["errors"]) for r in oob_curve(forest, 40).collect()} == expected
+    wrong = sum(r["actual"] != r["predicted"] for r in oob_predictions(forest).collect())
+    assert wrong == sum(errors for (t, _), (_, errors) in expected.items() if t == 40)
+
+
+def test_saved_trees_give_new_rows_the_same_votes(rows, forests):
+    again = {r["id"]: r["predicted"] for r in predict(forests[0], rows.where("not fitted")).collect()}
+    assert again == {r["id"]: r["predicted"] for r in held_out_predictions(forests[0]).collect()}
+
+
+def test_large_nodes_are_split_together(rows, monkeypatch):
+    monkeypatch.setattr(forest_ops, "LOCAL_ROWS", 60)
+    forest = grow_forest(rows, COLS, "label", "id", tempfile.mkdtemp() + "/large", n_trees=12, seed=7)
+    votes = forest.votes.toPandas()
+    assert len(votes) == 400 * 12 and not votes[["id", "tree"]].duplicated().any()
+    inside = votes[votes["weight"] > 0]
+    assert (inside["vote"] == inside["actual"]).all() and _accuracy(forest) > 0.8
+    again = {r["id"]: r["predicted"] for r in predict(forest, rows.where("not fitted")).collect()}
+    assert again == {r["id"]: r["predicted"] for r in held_out_predictions(forest).collect()}
+
+
+def test_forest_is_fitted_once_per_rows_and_settings(rows):
     root = tempfile.mkdtemp() + "/forests"
-    train = split.filter(F.col("split") == "train")
-    first = fit_or_load_forest(train, COLS, "label", "id", root, n_trees=6, n_bags=3, seed=7)
-    again = fit_or_load_forest(train.repartition(3), COLS, "label", "id", root, n_trees=6, n_bags=3, seed=7)
-    assert again.path == first.path and again.labels == first.labels
-    assert again.trees.equals(first.trees)
-    fewer = fit_or_load_forest(train.filter(F.col("id") != train.first()["id"]), COLS, "label", "id", root,
-                               n_trees=6, n_bags=3, seed=7)
-    other_seed = fit_or_load_forest(train, COLS, "label", "id", root, n_trees=6, n_bags=3, seed=8)
-    assert len({first.path, fewer.path, other_seed.path}) == 3
+    file = lambda forest: forest.splits.inputFiles()[0]
+    first = file(grow_or_load_forest(rows, COLS, "label", "id", root, n_trees=3, seed=7))
+    assert file(grow_or_load_forest(rows.repartition(3), COLS, "label", "id", root, n_trees=3, seed=7)) == first
+    fewer = file(grow_or_load_forest(rows.where("id > 1"), COLS, "label", "id", root, n_trees=3, seed=7))
+    other = file(grow_or_load_forest(rows, COLS, "label", "id", root, n_trees=3, seed=8))
+    assert len({first, fewer, other}) == 3

@@ -1,400 +1,300 @@
-"""Random forest with explicit bootstrap bags, majority votes and out-of-bag error.
-
-The forest is grown with MLlib. Bags are explicit: a row's Poisson(1) weight in bag b is
-drawn from a seeded hash of (seed, b, id), and each bag is one MLlib fit of
-``n_trees / n_bags`` fully grown trees on the rows of positive weight (weights as
-``weightCol``, no further resampling). Knowing every bag makes out-of-bag votes exact.
-``n_bags = n_trees`` gives every tree its own bag; fewer bags share a bag between the
-trees of one fit, which cuts the number of fits. Bags are fitted concurrently.
-
-Votes are hard votes: every bag model is saved, and each tree routes each row to a leaf
-whose majority class is its vote (NumPy inside ``mapInPandas``). Trees vote in chunks:
-consecutive trees in growth order whose nodes add up to at most ``BROADCAST_NODE_LIMIT``
-are read back from the saved node tables and broadcast together. A small forest is one
-chunk; a larger one takes one pass over the rows per chunk, with per-row vote counts
-summed by a shuffle on the row key (or, for the error curve, carried from chunk to chunk
-in a written table). Only one chunk is held on the driver at a time.
+"""Random forest with a bootstrap sample for every tree, majority votes and out-of-bag error.
+
+A row's place in a tree's sample is a Poisson(1) count drawn from a seeded hash of tree and row id.
+Rows travel down every tree while it grows, also those outside its sample and those held
+out, so each row's vote in each tree is noted on the way and no tree is sent to the rows. Nodes
+with many rows are split by one distributed count per level of all trees; as soon
+as a node's rows fit one task, that task grows the rest of its branch. Both ways judge the same
+splits: between bins of each feature, which are cut once for all trees.
 """
 
 from __future__ import annotations
 
-import math
-import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import exp, factorial, isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.session import content_key, fit_key, mark_complete, new_fit_path, persist_table, saved_fit
+
 N_TREES = 500
-N_BAGS = 50
-MAX_DEPTH = 30
-MAX_BINS = 32
-# Most nodes broadcast to every task at once (one chunk of trees).
-BROADCAST_NODE_LIMIT = 20_000_000
+# Bins of each feature; splits lie between them. Features with fewer values have one for each.
+MAX_BINS = 256
+# Most rows of a node whose branch is grown in one task.
+LOCAL_ROWS = 50_000
 _MASK53 = (1 << 53) - 1
+_NODE = ["tree", "node"]
 
 
-def poisson_weight(seed: int, bag, id_col: str, max_k: int = 12) -> F.Column:
-    """A Poisson(1) count drawn by inverse CDF from a seeded hash of (seed, bag, id)."""
-    u = F.xxhash64(F.lit(seed), bag, F.col(id_col)).bitwiseAND(F.lit(_MASK53)).cast("double") / F.lit(
-        float(1 << 53))
-    cdf, p, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k):
-        cdf += p
-        p /= k + 1
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(max_k)).cast("int")
-
-
-@dataclass
+@dataclass(frozen=True)
 class Forest:
-    """A fitted forest: where its bag models are saved and which trees it holds."""
+    """A grown forest: ``votes`` of all rows in all trees, and ``splits``, the trees themselves.
+
+    ``votes`` has the row's id, ``actual`` and ``vote`` (numbers of ``labels``), ``fitted`` (not held
+    out), ``tree`` from 0, and ``weight``, the row's count in that tree's sample. ``splits`` has
+    ``tree, node, feature, threshold, gain`` and ``vote``; a node's name is the way to it, 0 for
+    at most the threshold and 1 for above. Leaves have no feature, inner nodes no vote.
+    """
 
-    path: str
     labels: list[str]
     features: list[str]
-    n_trees: int
-    n_bags: int
-    seed: int
     id_col: str
-    # one row per tree in growth order: bag, treeID, nodes
-    trees: pd.DataFrame
-    gain_by_feature: np.ndarray
-
-
-def _fit_bag(args):
-    data, b, per_bag, features, seed, max_depth, max_bins, path = args
-    model = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", weightCol="_w", numTrees=per_bag,
-        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy=str(max(1, int(math.sqrt(len(features))))),
-        impurity="gini", bootstrap=False, subsamplingRate=1.0, minInstancesPerNode=1,
-        minInfoGain=0.0, seed=seed + b,
-    ).fit(data.filter(F.col("_w") > 0))
-    model.write().save(f"{path}/bag={b:05d}")
-    return b
-
-
-def fit_forest(
-    train: DataFrame, features: Sequence[str], label_col: str, id_col: str, path: str,
-    n_trees: int = N_TREES, n_bags: int = N_BAGS, seed: int = 123,
-    max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
-) -> Forest:
-    """Grow ``n_trees`` trees in ``n_bags`` explicit bootstrap bags and save them at ``path``."""
-    spark = train.sparkSession
-    features = list(features)
-    n_bags = max(1, min(n_bags, n_trees))
-    labels = sorted(r[0] for r in train.select(label_col).distinct().collect())
-    index = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
-    base = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        train.select(id_col, label_col, *features)).withColumn("_label", index[F.col(label_col)])
-    base = base.select(id_col, "_features", "_label").cache()
-    sizes = [n_trees // n_bags + (1 if b < n_trees % n_bags else 0) for b in range(n_bags)]
-    jobs = [(base.withColumn("_w", poisson_weight(seed, F.lit(b), id_col).cast("double")), b, sizes[b],
-             features, seed, max_depth, max_bins, path) for b in range(n_bags)]
-    workers = max(1, min(n_bags, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(workers) as pool:
-        list(pool.map(_fit_bag, jobs))
-    base.unpersist()
-    return load_forest(spark, path, labels, features, n_trees, n_bags, seed, id_col)
-
-
-def fit_or_load_forest(
-    train: DataFrame, features: Sequence[str], label_col: str, id_col: str, root: str,
-    n_trees: int = N_TREES, n_bags: int = N_BAGS, seed: int = 123,
-    max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
-) -> Forest:
-    """A forest for exactly these training rows and settings: loaded if one was already
-    saved under ``root``, otherwise grown, saved and marked complete.
-
-    The key is a checksum of the training rows and the settings, so reports on one model
-    (confusion, importances, out-of-bag error) share a single fit.
+    votes: DataFrame
+    splits: DataFrame
+
+
+def poisson_weight(seed: int, tree: Column, id_col: str, max_k: int = 12) -> Column:
+    """A Poisson(1) count drawn by inverse CDF from a seeded hash of (seed, tree, id)."""
+    h = F.xxhash64(F.lit(seed), tree, F.col(id_col)).bitwiseAND(F.lit(_MASK53))
+    u = h.cast("double") / F.lit(float(1 << 53))
+    below = np.cumsum([exp(-1) / factorial(k) for k in range(max_k)])
+    return sum(((u >= float(p)).cast("int") for p in below[1:]), (u >= float(below[0])).cast("int"))
+
+
+def _cut_bins(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """The upper ends of each feature's bins, from quantiles of the rows that are fitted."""
+    at = F.array(*[F.lit(i / MAX_BINS) for i in range(1, MAX_BINS)])
+    found = rows.where("fitted").agg(*[F.percentile_approx(f, at, 100 * MAX_BINS).alias(f"q{i}") for i, f in enumerate(features)]).first()
+    return [np.unique(np.array(q or [0.0], dtype=float)) for q in found]
+
+
+def _into_bins(rows: DataFrame, features: Sequence[str], ends: list[np.ndarray], keep: Sequence[str]) -> DataFrame:
+    features, keep = list(features), list(keep)
+
+    def fn(batches):
+        for pdf in batches:
+            out = pdf[keep].copy()
+            for i, f in enumerate(features):
+                out[f"b{i}"] = np.searchsorted(ends[i], pdf[f].to_numpy(float)).astype("int32")
+            yield out
+
+    schema = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep] + [f"b{i} int" for i in range(len(features))]
+    return rows.mapInPandas(fn, ", ".join(schema))
+
+
+def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: int, id_col: str):
+    """Grows the branch below one node from all rows that reached it (NumPy only)."""
+    def grow(key, pdf):
+        tree, top = key
+        x = pdf[[f"b{i}" for i in range(n_features)]].to_numpy(np.int64)
+        y, w = pdf["actual"].to_numpy(np.int64), pdf["weight"].to_numpy(float)
+        rng = np.random.default_rng([seed, tree, *top.encode()])
+        votes, nodes = np.zeros(len(x), np.int32), []
+        todo = [(np.arange(len(x)), top, None)]
+        while todo:
+            rows, node, vote = todo.pop()
+            bag = rows[w[rows] > 0]
+            counts = np.bincount(y[bag], weights=w[bag], minlength=n_cls)
+            best, tried = None, 0
+            for f in rng.permutation(n_features) if (counts > 0).sum() > 1 else ():
+                by_bin = np.bincount(x[bag, f] * n_cls + y[bag], weights=w[bag], minlength=n_bins * n_cls).reshape(-1, n_cls)
+                used = np.flatnonzero(by_bin.any(1))
+                if len(used) < 2:
+                    continue
+                left = by_bin[used].cumsum(0)[:-1]
+                right = counts - left
+                gain = (left ** 2).sum(1) / left.sum(1) + (right ** 2).sum(1) / right.sum(1) - (counts ** 2).sum() / counts.sum()
+                i = int(np.argmax(gain))
+                if best is None or gain[i] > best[0]:
+                    best = gain[i], int(f), int(used[i])
+                tried += 1
+                if tried == tries:
+                    break
+            vote = int(np.argmax(counts)) if counts.any() else vote
+            if best is None:
+                votes[rows] = vote or 0
+                nodes.append((node, None, None, None, vote or 0))
+            else:
+                gain, f, end = best
+                nodes.append((node, f, end, gain, None))
+                low = x[rows, f] <= end
+                todo += [(rows[low], node + "0", vote), (rows[~low], node + "1", vote)]
+        found = pdf[[id_col, "actual", "fitted", "weight"]].assign(vote=votes)
+        branch = pd.DataFrame(nodes, columns=["node", "feature", "end", "gain", "vote"])
+        return pd.concat([found, branch], ignore_index=True).assign(tree=tree)
+
+    return grow
+
+
+def _split_large(rows: DataFrame, large: DataFrame, n_cls: int, n_features: int, tries: int, seed: int) -> DataFrame:
+    """The split of each large node, or its vote: ``tree, node, feature, end, gain, vote``."""
+    counts = [f"c{i}" for i in range(n_cls)]
+    bins = F.posexplode(F.array(*[F.col(f"b{i}") for i in range(n_features)])).alias("feature", "end")
+    by_bin = rows.where("weight > 0").select(*_NODE, "actual", "weight", bins).groupBy(*_NODE, "feature", "end").agg(
+        *[F.sum(F.when(F.col("actual") == i, F.col("weight")).otherwise(0)).alias(c) for i, c in enumerate(counts)])
+    feature = Window.partitionBy(*_NODE, "feature")
+    up_to = by_bin.select(*_NODE, "feature", "end", *[F.sum(c).over(feature.orderBy("end")).alias(f"l{c}") for c in counts],
+                          *[F.sum(c).over(feature).alias(c) for c in counts])
+    purity = lambda parts: sum(p * p for p in parts) / sum(parts)
+    left, whole = [F.col(f"l{c}") for c in counts], [F.col(c) for c in counts]
+    right = [w - part for w, part in zip(whole, left)]
+    most = F.array_position(F.array(*whole), F.greatest(*whole, F.lit(0))).cast("int") - 1
+    votes = up_to.groupBy(*_NODE).agg(F.first(most).alias("vote"))
+    order = Window.partitionBy(*_NODE).orderBy(F.xxhash64(F.lit(seed), *_NODE, "feature"))
+    best = (up_to.where((sum(right) > 0) & (sum((w > 0).cast("int") for w in whole) > 1))
+            .select(*_NODE, "feature", F.struct((purity(left) + purity(right) - purity(whole)).alias("gain"), (-F.col("end")).alias("end")).alias("s"))
+            .groupBy(*_NODE, "feature").agg(F.max("s").alias("s"))
+            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= tries)
+            .groupBy(*_NODE).agg(F.max(F.struct("s.gain", "s.end", "feature")).alias("s")))
+    return (large.join(votes, _NODE, "left").join(best, _NODE, "left")
+            .select(*_NODE, "s.feature", (-F.col("s.end")).alias("end"), "s.gain",
+                    F.when(F.col("s").isNull(), F.coalesce("vote", F.lit(0))).alias("vote")))
+
+
+def grow_forest(rows: DataFrame, features: Sequence[str], label_col: str, id_col: str, path: str,
+                n_trees: int = N_TREES, seed: int = 123) -> Forest:
+    """Grow ``n_trees`` full trees and save them, with the votes of all rows, in ``path``.
+
+    ``rows`` has a boolean ``fitted``; the other rows are held out and only judged. Each node takes the
+    best split of as many random features as the root of their number, of those that
+    can be split. Trees grow until a node's sample has one label or equal features.
     """
-    from textlens.session import content_key, fit_key, mark_complete, new_fit_path, saved_fit
-
-    spark = train.sparkSession
-    features = list(features)
-    key = fit_key(dict(features=features, label=label_col, id=id_col, n_trees=n_trees, n_bags=n_bags,
-                       seed=seed, max_depth=max_depth, max_bins=max_bins,
-                       rows=content_key(train, [id_col, label_col, *features])))
+    spark, features, n_features = rows.sparkSession, list(features), len(features)
+    labels = sorted(r[0] for r in rows.select(label_col).distinct().collect())
+    number = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
+    rows = rows.withColumn("actual", number[F.col(label_col)])
+    ends = _cut_bins(rows, features)
+    keep = [id_col, "actual", "fitted"]
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
+    open_rows = _into_bins(rows, features, ends, keep).select("*", trees).withColumns({
+        "node": F.lit(""), "weight": F.when(F.col("fitted"), poisson_weight(seed, F.col("tree"), id_col)).otherwise(0)})
+    n_cls, tries = len(labels), max(1, isqrt(n_features))
+    columns = [id_col, "actual", "fitted", "weight", *_NODE, "feature", "end", "gain", "vote"]
+    done = []
+    while True:
+        large = persist_table(open_rows.groupBy(*_NODE).count().where(F.col("count") > LOCAL_ROWS).select(*_NODE), "large-nodes")
+        if large.isEmpty():
+            break
+        open_rows = persist_table(open_rows, "open-rows")
+        inside = open_rows.join(large, _NODE)
+        splits = persist_table(_split_large(inside, large, n_cls, n_features, tries, seed), "large-splits")
+        moved = inside.join(splits, _NODE)
+        bins = F.array(*[F.col(f"b{i}") for i in range(n_features)])
+        side = F.when(F.get(bins, F.col("feature")) <= F.col("end"), "0").otherwise("1")
+        leaf = moved.where("vote is not null").withColumns({c: F.lit(None) for c in ("node", "feature", "end", "gain")})
+        done += [leaf, splits.withColumns({c: F.lit(None) for c in keep + ["weight"]})]
+        open_rows = open_rows.join(large, _NODE, "left_anti").unionByName(
+            moved.where("vote is null").withColumn("node", F.concat("node", side)).select(*open_rows.columns))
+    id_type = rows.schema[id_col].dataType.simpleString()
+    grown = open_rows.groupBy(*_NODE).applyInPandas(
+        _branch_grower(max(map(len, ends)) + 1, n_cls, n_features, tries, seed, id_col),
+        f"{id_col} {id_type}, actual int, fitted boolean, weight int, vote int, node string, feature int, end int, gain double, tree int")
+    found = grown.select(*columns)
+    for part in done:
+        found = found.unionByName(part.select(*[F.col(c).cast(found.schema[c].dataType).alias(c) for c in columns]))
+    found.withColumn("kind", F.when(F.col("node").isNull(), "votes").otherwise("splits")).write.partitionBy("kind").parquet(f"{path}/rows")
+    last = [float("inf")]
+    limits = F.array(*[F.array(*[F.lit(float(v)) for v in [*e, *last]]) for e in ends])
+    spark.read.parquet(f"{path}/rows/kind=splits").select(
+        *_NODE, "feature", F.get(F.get(limits, F.col("feature")), F.col("end")).alias("threshold"), "gain", "vote").write.parquet(f"{path}/trees")
+    return load_forest(spark, path, labels, features, id_col)
+
+
+def load_forest(spark: SparkSession, path: str, labels: Sequence[str], features: Sequence[str], id_col: str) -> Forest:
+    """The forest that ``grow_forest`` saved in ``path``."""
+    votes = spark.read.parquet(f"{path}/rows/kind=votes").select(id_col, "actual", "fitted", "tree", "weight", "vote")
+    return Forest(list(labels), list(features), id_col, votes, spark.read.parquet(f"{path}/trees"))
+
+
+def grow_or_load_forest(rows: DataFrame, features: Sequence[str], label_col: str, id_col: str, root: str,
+                        n_trees: int = N_TREES, seed: int = 123) -> Forest:
+    """A forest for exactly these rows and settings: loaded if one was already saved under ``root``,
+    otherwise grown, saved and marked complete. So reports on one model share a single fit."""
+    spark, features = rows.sparkSession, list(features)
+    key = fit_key(dict(method="forest", features=features, label=label_col, id=id_col, n_trees=n_trees, seed=seed,
+                       bins=MAX_BINS, rows=content_key(rows, [id_col, label_col, "fitted", *features])))
     meta = saved_fit(spark, root, key)
     if meta is not None:
-        return load_forest(spark, meta["path"], meta["labels"], features, n_trees, n_bags, seed, id_col)
+        return load_forest(spark, meta["path"], meta["labels"], features, id_col)
     path = new_fit_path(root, key)
-    forest = fit_forest(train, features, label_col, id_col, path, n_trees=n_trees, n_bags=n_bags, seed=seed,
-                        max_depth=max_depth, max_bins=max_bins)
+    forest = grow_forest(rows, features, label_col, id_col, path, n_trees, seed)
     mark_complete(spark, path, {"labels": forest.labels})
     return forest
 
 
-def _node_table(spark: SparkSession, path: str) -> DataFrame:
-    """Every node of every saved bag model, with its bag number."""
-    nodes = spark.read.parquet(f"{path}/bag=*/data").withColumn(
-        "bag", F.regexp_extract(F.input_file_name(), r"bag=(\d+)", 1).cast("int"))
-    return nodes.select(
-        "bag", "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("pred"),
-        F.col("nodeData.leftChild").alias("l"), F.col("nodeData.rightChild").alias("r"),
-        F.col("nodeData.split.featureIndex").alias("f"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("t"),
-        F.col("nodeData.gain").alias("gain"),
-        F.aggregate("nodeData.impurityStats", F.lit(0.0), lambda a, x: a + x).alias("w"),
-    )
-
-
-def load_forest(spark: SparkSession, path: str, labels, features, n_trees, n_bags, seed, id_col) -> Forest:
-    """The forest's tree list and feature gains, aggregated from the saved node tables.
-
-    Node arrays stay on storage until a vote reads them chunk by chunk.
-    """
-    table = _node_table(spark, path)
-    trees = table.groupBy("bag", "treeID").agg(F.count(F.lit(1)).alias("nodes")).toPandas()
-    trees = trees.sort_values(["bag", "treeID"]).reset_index(drop=True)
-    # growth order interleaves bags, so the first trees come from different bags
-    trees["rank"] = trees.groupby("bag").cumcount()
-    trees = trees.sort_values(["rank", "bag"]).reset_index(drop=True)[["bag", "treeID", "nodes"]]
-    gains = np.zeros(len(features))
-    for r in (table.filter(F.col("l") >= 0).groupBy("f")
-              .agg(F.sum(F.col("gain") * F.col("w")).alias("g")).collect()):
-        gains[int(r["f"])] = r["g"]
-    return Forest(path, list(labels), list(features), n_trees, n_bags, seed, id_col, trees, gains)
-
-
-def tree_chunks(forest: Forest, max_nodes: int | None = None) -> list[tuple[int, int]]:
-    """Consecutive ranges ``[start, stop)`` of trees in growth order, each of at most
-    ``max_nodes`` nodes (default ``BROADCAST_NODE_LIMIT``). A single tree above the limit
-    cannot be shipped and is refused."""
-    max_nodes = max_nodes or BROADCAST_NODE_LIMIT
-    chunks, start, total = [], 0, 0
-    for i, n in enumerate(forest.trees["nodes"].to_numpy()):
-        if n > max_nodes:
-            raise ValueError(f"tree {i} has {n} nodes, above the broadcast limit {max_nodes}")
-        if total + n > max_nodes:
-            chunks.append((start, i))
-            start, total = i, 0
-        total += n
-    chunks.append((start, len(forest.trees)))
-    return chunks
-
-
-def _chunk_arrays(spark: SparkSession, forest: Forest, chunk: tuple[int, int]) -> dict:
-    """Flat node arrays of the trees in ``chunk`` (global node index within the chunk)."""
-    part = forest.trees.iloc[chunk[0]:chunk[1]]
-    keys = [int(b) * 1_000_000 + int(t) for b, t in zip(part["bag"], part["treeID"])]
-    nodes = _node_table(spark, forest.path).filter(
-        (F.col("bag") * 1_000_000 + F.col("treeID")).isin(keys))
-    pdf = nodes.toArrow().to_pandas().sort_values(["bag", "treeID", "id"], kind="stable")
-    pdf = pdf.reset_index(drop=True)
-    # Node ids run 0..m-1 within each tree, so after sorting a node's index is its
-    # tree's first position plus its id.
-    tree_start = np.arange(len(pdf)) - pdf["id"].to_numpy()
-    leaf = pdf["l"].to_numpy() < 0
-    left = np.where(leaf, -1, tree_start + pdf["l"].to_numpy())
-    right = np.where(leaf, -1, tree_start + pdf["r"].to_numpy())
-    is_root = pdf["id"].to_numpy() == 0
-    root_of = {(int(b), int(t)): int(i) for b, t, i in
-               zip(pdf["bag"][is_root], pdf["treeID"][is_root], tree_start[is_root])}
-    roots = [root_of[(int(b), int(t))] for b, t in zip(part["bag"], part["treeID"])]
-    return {"root": np.asarray(roots, dtype=np.int64), "left": left.astype(np.int64),
-            "right": right.astype(np.int64),
-            "feature": np.where(leaf, 0, pdf["f"].fillna(0).to_numpy()).astype(np.int32),
-            "threshold": pdf["t"].fillna(0.0).to_numpy(), "vote": pdf["pred"].to_numpy().astype(np.int32),
-            "bag": part["bag"].to_numpy().astype(np.int32), "first_tree": chunk[0]}
-
-
-def _kernels():
-    """Vote routines shipped inside each task's closure (NumPy only)."""
-    depth = MAX_DEPTH + 2
-
-    def leaf_votes(forest: dict, x: np.ndarray) -> np.ndarray:
-        """Vote (class index) of every tree for every row: shape (rows, trees)."""
-        node = np.broadcast_to(forest["root"], (len(x), len(forest["root"]))).copy()
-        rows = np.arange(len(x))[:, None]
-        for _ in range(depth):
-            lft = forest["left"][node]
-            inner = lft >= 0
-            if not inner.any():
-                break
-            f = forest["feature"][node]
-            go_left = x[rows, f] <= forest["threshold"][node]
-            node = np.where(inner, np.where(go_left, lft, forest["right"][node]), node)
-        return forest["vote"][node]
-
-    def oob_mask(arr: dict, bags_per_row) -> np.ndarray:
-        """(rows, trees) mask: the tree's bag is one the row is out of."""
-        oob = np.zeros((len(bags_per_row), int(arr["bag"].max()) + 1), dtype=bool)
-        for i, bags in enumerate(bags_per_row):
-            bags = np.asarray(bags, dtype=int)
-            oob[i, bags[bags < oob.shape[1]]] = True
-        return oob[:, arr["bag"]]
-
-    return leaf_votes, oob_mask
-
-
-def _count_cols(n_cls: int) -> list[str]:
-    return [f"_c{i}" for i in range(n_cls)]
-
-
-def _majority(labels: Sequence[str]) -> tuple[F.Column, F.Column]:
-    """Label with most votes (a tie goes to the first label) and its vote count."""
-    cols = [F.col(c) for c in _count_cols(len(labels))]
-    top = F.greatest(*cols) if len(cols) > 1 else cols[0]
-    label = F.coalesce(*[F.when(c == top, F.lit(lab)) for c, lab in zip(cols, labels)])
-    return label, top
-
-
-def _chunk_counts(forest: Forest, rows: DataFrame, keep: Sequence[str], out_of_bag: bool) -> DataFrame:
-    """Per-class vote counts of every row, over all trees, chunk by chunk.
-
-    ``rows`` holds ``keep``, the features and, for out-of-bag votes, ``_oob``. With more
-    than one chunk the chunks' counts are summed per ``keep`` (which must identify a row).
-    """
-    feats, n_cls, keep = forest.features, len(forest.labels), list(keep)
-    leaf_votes, oob_mask = _kernels()
-    schema = ", ".join([f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep]
-                       + [f"{c} bigint" for c in _count_cols(n_cls)] + ["_trees bigint"])
-    parts = []
-    for chunk in tree_chunks(forest):
-        spark = rows.sparkSession
-        bc = spark.sparkContext.broadcast(_chunk_arrays(spark, forest, chunk))
-
-        def fn(batches, bc=bc):
-            arr = bc.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                v = leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
-                use = oob_mask(arr, pdf["_oob"]) if out_of_bag else np.ones(v.shape, dtype=bool)
-                out = pdf[keep].copy()
-                for c in range(n_cls):
-                    out[f"_c{c}"] = ((v == c) & use).sum(axis=1).astype("int64")
-                out["_trees"] = use.sum(axis=1).astype("int64")
-                yield out
-
-        parts.append(rows.mapInPandas(fn, schema))
-    if len(parts) == 1:
-        return parts[0]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*keep).agg(*[F.sum(c).alias(c) for c in _count_cols(n_cls) + ["_trees"]])
+def _name(labels: Sequence[str], number: Column) -> Column:
+    return F.get(F.array(*map(F.lit, labels)), number)
 
 
-def predict(forest: Forest, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Majority-vote prediction per row with the number of trees voting for it.
-
-    ``keep`` must identify a row when the forest votes in more than one chunk.
-    """
-    keep = list(keep)
-    counts = _chunk_counts(forest, df.select(*keep, *forest.features), keep, out_of_bag=False)
-    label, top = _majority(forest.labels)
-    return counts.select(*keep, label.alias("predicted"), top.cast("int").alias("votes"))
+def majority(forest: Forest, votes: DataFrame) -> DataFrame:
+    """The label with most votes for each row (a tie goes to the first label), its ``votes`` and all ``trees``."""
+    counts = [F.count_if(F.col("vote") == i).alias(f"v{i}") for i in range(len(forest.labels))]
+    keys = [c for c in (forest.id_col, "actual") if c in votes.columns]
+    found = votes.groupBy(*keys).agg(F.count("*").alias("trees"), *counts)
+    each = F.array(*[F.col(f"v{i}") for i in range(len(forest.labels))])
+    named = {"actual": _name(forest.labels, F.col("actual"))} if "actual" in keys else {}
+    return found.withColumns({"votes": F.array_max(each), **named}).select(
+        *keys, _name(forest.labels, F.array_position(each, F.col("votes")).cast("int") - 1).alias("predicted"),
+        F.col("votes").cast("int"), F.col("trees").cast("int"))
 
 
-def _oob_bags(forest: Forest) -> F.Column:
-    """Array of the bags in which the row has weight 0 (it is out of bag there)."""
-    bags = F.sequence(F.lit(0), F.lit(forest.n_bags - 1))
-    return F.filter(bags, lambda b: poisson_weight(forest.seed, b, forest.id_col) == 0)
+def held_out_predictions(forest: Forest) -> DataFrame:
+    """Majority vote of all trees for every row that was held out."""
+    return majority(forest, forest.votes.where("not fitted"))
 
 
-def oob_predictions(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
-    """Out-of-bag majority vote of the whole forest for every training row
-    (null when the row is in every bag)."""
-    id_col = forest.id_col
-    rows = train.select(id_col, label_col, *forest.features, _oob_bags(forest).alias("_oob"))
-    counts = _chunk_counts(forest, rows, [id_col, label_col], out_of_bag=True)
-    label, _ = _majority(forest.labels)
-    return counts.select(id_col, label_col, F.when(F.col("_trees") > 0, label).alias("predicted"),
-                         F.col("_trees").cast("int").alias("oob_trees"))
+def oob_predictions(forest: Forest) -> DataFrame:
+    """Majority vote for every fitted row, by the trees whose sample lacks it. Rows in every sample are absent."""
+    return majority(forest, forest.votes.where("fitted and weight = 0"))
 
 
-def oob_curve(forest: Forest, train: DataFrame, label_col: str) -> DataFrame:
-    """Out-of-bag error as trees are added: one row per (n_trees, class).
+def predict(forest: Forest, rows: DataFrame) -> DataFrame:
+    """Majority vote for rows that were not there when the forest grew: ``id, predicted, votes, trees``.
 
-    Per row, only trees of bags the row is out of vote. After t trees a row with at
-    least one such vote is predicted by majority (ties to the first label); ``errors``
-    and ``voted`` count wrong and voted rows. Partitions pre-aggregate, so each task
-    emits trees × classes rows. With several chunks of trees, each row's running counts
-    are carried to the next chunk in a written table (``_state`` rows).
+    All rows go one step down all trees at a time, by joins, so trees may have any size.
     """
-    from textlens.session import persist_table
-
-    feats, labels, id_col = forest.features, forest.labels, forest.id_col
-    lab_index = {lab: i for i, lab in enumerate(labels)}
-    n_cls = len(labels)
-    leaf_votes, oob_mask = _kernels()
-    chunks = tree_chunks(forest)
-    counts = _count_cols(n_cls)
-    rows = train.select(id_col, label_col, *feats, _oob_bags(forest).alias("_oob"),
-                        *[F.lit(0).cast("bigint").alias(c) for c in counts])
-    row_fields = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in rows.columns]
-    schema = ", ".join(["_state boolean", "n_trees int", "actual string", "voted bigint", "errors bigint"]
-                       + row_fields)
-    out_cols = ["_state", "n_trees", "actual", "voted", "errors", *rows.columns]
-    spark = train.sparkSession
-    totals = []
-
-    def with_columns(pdf):
-        for c in out_cols:
-            if c not in pdf.columns:
-                pdf[c] = None
-        return pdf[out_cols]
-
-    for k, chunk in enumerate(chunks):
-        last = k == len(chunks) - 1
-        bc = spark.sparkContext.broadcast(_chunk_arrays(spark, forest, chunk))
-
-        def fn(batches, bc=bc, last=last):
-            arr = bc.value
-            n_t, first = len(arr["root"]), arr["first_tree"]
-            voted = np.zeros((n_t, n_cls), dtype=np.int64)
-            wrong = np.zeros((n_t, n_cls), dtype=np.int64)
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                v = leaf_votes(arr, pdf[feats].to_numpy(dtype=float))
-                y = pdf[label_col].map(lab_index).to_numpy()
-                use = oob_mask(arr, pdf["_oob"])
-                acc = pdf[counts].to_numpy(dtype=np.int64).copy()
-                idx = np.arange(len(pdf))
-                for t in range(n_t):
-                    acc[idx[use[:, t]], v[use[:, t], t]] += 1
-                    has = acc.sum(axis=1) > 0
-                    pred = np.argmax(acc, axis=1)
-                    np.add.at(voted[t], y[has], 1)
-                    np.add.at(wrong[t], y[has & (pred != y)], 1)
-                if not last:
-                    state = pdf.copy()
-                    state[counts] = acc
-                    state["_state"] = True
-                    yield with_columns(state)
-            t_idx = np.repeat(np.arange(first + 1, first + n_t + 1), n_cls)
-            totals_pdf = pd.DataFrame({"_state": False, "n_trees": t_idx.astype("int32"),
-                                       "actual": np.tile(np.array(labels, dtype=object), n_t),
-                                       "voted": voted.ravel(), "errors": wrong.ravel()})
-            yield with_columns(totals_pdf)
-
-        out = rows.mapInPandas(fn, schema)
-        if last:
-            totals.append(out)
-        else:
-            out = persist_table(out, "oob_curve_chunk")
-            totals.append(out.filter(~F.col("_state")))
-            rows = out.filter(F.col("_state")).select(*rows.columns)
-    curve = totals[0]
-    for t in totals[1:]:
-        curve = curve.unionByName(t)
-    return curve.filter(~F.col("_state")).groupBy("n_trees", "actual").agg(
+    trees = forest.splits.select("tree").distinct()
+    values = F.array(*[F.col(f).cast("double") for f in forest.features]).alias("x")
+    at = rows.select(forest.id_col, values, F.explode(F.array(*[F.lit(r[0]) for r in trees.collect()])).alias("tree"), F.lit("").alias("node"))
+    votes = None
+    while True:
+        step = persist_table(at.join(forest.splits.select(*_NODE, "feature", "threshold", "vote"), _NODE), "forest-steps")
+        found = step.where("vote is not null").select(forest.id_col, "vote")
+        votes = found if votes is None else votes.unionByName(found)
+        left = step.where("vote is null")
+        if left.isEmpty():
+            return majority(forest, votes)
+        side = F.when(F.get("x", F.col("feature")) <= F.col("threshold"), "0").otherwise("1")
+        at = left.select(forest.id_col, "x", "tree", F.concat("node", side).alias("node"))
+
+
+def oob_curve(forest: Forest, n_trees: int = N_TREES) -> DataFrame:
+    """Out-of-bag error as trees are added: ``n_trees, actual, voted, errors`` for each number of trees and class.
+
+    After t trees, a row with at least one out-of-bag vote is predicted by majority (ties to the first
+    label). Each task adds up its rows and sends one row per number of trees and class.
+    """
+    labels, n_cls = forest.labels, len(forest.labels)
+
+    def fn(batches):
+        voted, wrong = np.zeros((2, n_trees, n_cls), dtype=np.int64)
+        for pdf in batches:
+            for at in range(0, len(pdf), 1000):  # bounds the running counts held at once
+                part = pdf.iloc[at:at + 1000]
+                given = np.zeros((len(part), n_trees, n_cls), dtype=np.int32)
+                row = np.repeat(np.arange(len(part)), part["trees"].map(len))
+                given[row, np.concatenate(part["trees"].to_list()), np.concatenate(part["votes"].to_list())] = 1
+                given = given.cumsum(1)
+                any_vote, y = given.any(2), part["actual"].to_numpy()
+                missed = any_vote & (given.argmax(2) != y[:, None])
+                for c in range(n_cls):
+                    voted[:, c] += any_vote[y == c].sum(0)
+                    wrong[:, c] += missed[y == c].sum(0)
+        yield pd.DataFrame({"n_trees": np.repeat(np.arange(1, n_trees + 1, dtype=np.int32), n_cls),
+                            "actual": labels * n_trees, "voted": voted.ravel(), "errors": wrong.ravel()})
+
+    rows = (forest.votes.where("fitted and weight = 0").groupBy(forest.id_col, "actual")
+            .agg(F.collect_list(F.struct("tree", "vote")).alias("v")).select("actual", F.col("v.tree").alias("trees"), F.col("v.vote").alias("votes")))
+    return rows.mapInPandas(fn, "n_trees int, actual string, voted bigint, errors bigint").groupBy("n_trees", "actual").agg(
         F.sum("voted").alias("voted"), F.sum("errors").alias("errors"))
 
 
 def importances(forest: Forest) -> list[tuple[str, float]]:
-    """Total Gini decrease per feature over all trees (gain × node weight), scaled to sum 1."""
-    total = forest.gain_by_feature.sum()
-    vals = forest.gain_by_feature / total if total > 0 else forest.gain_by_feature
-    return [(f, float(v)) for f, v in zip(forest.features, vals)]
+    """Total Gini decrease per feature over all trees, scaled to sum 1."""
+    gains = {r["feature"]: r["gain"] for r in forest.splits.where("feature is not null").groupBy("feature").agg(F.sum("gain").alias("gain")).collect()}
+    total = sum(gains.values()) or 1.0
+    return [(f, gains.get(i, 0.0) / total) for i, f in enumerate(forest.features)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textlens.config import DEFAULT_SEED, LABELLED_FEATURES, MERGED_LABELS
 from textlens.operators.evaluation import confusion_matrix, with_row_share, with_total_share
 from textlens.operators.forest import (
-    N_BAGS, N_TREES, Forest, fit_or_load_forest, importances, oob_curve, oob_predictions, predict,
+    Forest, grow_or_load_forest, held_out_predictions, importances, oob_curve, oob_predictions,
 )
 from textlens.operators.split import stratified_split
 from textlens.plans.feature_tables import labelled_features
@@ -38,24 +38,21 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_table(spark, data_dir).select("questionID", "topic", "split")
 
 
-def _fit(split: DataFrame, features, n_trees: int = N_TREES, n_bags: int = N_BAGS) -> Forest:
+def _fit(split: DataFrame, features) -> Forest:
     """The forest of the training rows: fitted once, then shared by every report on it."""
-    train = split.filter(F.col("split") == "train")
     root = os.path.join(checkpoint_dir(split.sparkSession), "textlens", "forests")
-    return fit_or_load_forest(train, features, "topic", "questionID", root, n_trees=n_trees,
-                              n_bags=n_bags, seed=DEFAULT_SEED)
+    rows = split.withColumn("fitted", F.col("split") == "train")
+    return grow_or_load_forest(rows, features, "topic", "questionID", root, seed=DEFAULT_SEED)
 
 
-def _test_predictions(split: DataFrame, forest: Forest) -> DataFrame:
-    test = split.filter(F.col("split") == "test")
-    pred = predict(forest, test, keep=["questionID", "topic"])
-    return pred.select("questionID", F.col("topic").alias("actual"), "predicted", "votes")
+def _test_predictions(forest: Forest) -> DataFrame:
+    return held_out_predictions(forest).select("questionID", "actual", "predicted", "votes")
 
 
 def _classifier(spark: SparkSession, data_dir: str, merged: bool, name: str):
     split = _split_table(spark, data_dir, merged)
     forest = _fit(split, FEATURES)
-    preds = persist_table(_test_predictions(split, forest), f"{name}_test_predictions")
+    preds = persist_table(_test_predictions(forest), f"{name}_test_predictions")
     return forest, preds
 
 
@@ -90,7 +87,7 @@ def classifier_ablation_abs(spark: SparkSession, data_dir: str) -> DataFrame:
     for variant, feats in (("all_features", FEATURES),
                            ("without_abs_coef", [f for f in FEATURES if f != "abs_coef"])):
         forest = _fit(split, feats)
-        cm = confusion_matrix(_test_predictions(split, forest), "actual", "predicted", forest.labels)
+        cm = confusion_matrix(_test_predictions(forest), "actual", "predicted", forest.labels)
         cm = persist_table(cm, f"confusion_{variant}")
         acc = cm.agg((F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
                       / F.sum("n")).alias("accuracy")).first()["accuracy"]
@@ -122,15 +119,13 @@ def forest_oob_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag confusion matrix of the four-class forest with per-class and overall error.
 
     One row per (actual, predicted) label pair over the training rows that are out of
-    at least one bag: ``n`` rows, ``class_error`` = share of that actual label predicted
+    at least one tree's sample: ``n`` rows, ``class_error`` = share of that actual label predicted
     wrongly, ``oob_error`` = share of all such rows predicted wrongly.
     """
     split = _split_table(spark, data_dir)
     forest = _fit(split, FEATURES)
-    train = split.filter(F.col("split") == "train")
-    oob = persist_table(oob_predictions(forest, train, "topic").filter(F.col("predicted").isNotNull()),
-                        "oob_predictions")
-    cm = confusion_matrix(oob, "topic", "predicted", forest.labels)
+    oob = persist_table(oob_predictions(forest), "oob_predictions")
+    cm = confusion_matrix(oob, "actual", "predicted", forest.labels)
     wrong = F.when(F.col("actual") != F.col("predicted"), F.col("n")).otherwise(0)
     per_class = cm.groupBy("actual").agg((F.sum(wrong) / F.sum("n")).alias("class_error"))
     overall = cm.agg((F.sum(wrong) / F.sum("n")).alias("oob_error")).first()["oob_error"]
@@ -141,8 +136,7 @@ def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag error after each of 1..500 trees: overall (``series`` = 'OOB') and per class."""
     split = _split_table(spark, data_dir)
     forest = _fit(split, FEATURES)
-    train = split.filter(F.col("split") == "train")
-    curve = persist_table(oob_curve(forest, train, "topic"), "oob_curve")
+    curve = persist_table(oob_curve(forest), "oob_curve")
     per_class = curve.select("n_trees", F.col("actual").alias("series"),
                              F.try_divide("errors", "voted").alias("error"), "voted")
     overall = curve.groupBy("n_trees").agg(
@@ -155,8 +149,7 @@ def forest_error_curve_2class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag error of the two-class forest after each of 1..500 trees, per class and
     overall: rows with a vote, wrong ones and their share (null without votes)."""
     split = _split_table(spark, data_dir, merged=True)
-    train = split.filter(F.col("split") == "train")
-    curve = persist_table(oob_curve(_fit(split, FEATURES), train, "topic"), "oob_curve_2class")
+    curve = persist_table(oob_curve(_fit(split, FEATURES)), "oob_curve_2class")
     both = curve.withColumn("label", F.explode(F.array("actual", F.lit("overall"))))
     return both.groupBy(F.col("n_trees").alias("trees"), "label").agg(
         F.sum("voted").alias("oob_rows"), F.sum("errors").alias("wrong")).withColumn(
