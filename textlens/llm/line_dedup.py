@@ -93,12 +93,14 @@ def similar_line_groups(lines: DataFrame, edits: int, spacing: int = 1) -> DataF
     ``component`` is the smallest id of a group.
     """
     keys = _split(_whole(lines.select("id", "line")), edits).select("id", "own", "key")
+    # Nearly all keys belong to one line, so they are first counted without carrying ids.
+    shared = persist_table(keys.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own"))
+                           .where("own and n > 1").select("key"), "shared-segments")
+    meeting = persist_table(keys.join(shared, "key", "left_semi"), "line-meetings")
     own_id = F.when(F.col("own"), F.col("id"))
-    hubs = persist_table(
-        keys.groupBy("key").agg(F.min(own_id).alias("low"), F.max(own_id).alias("high"),
-                                (F.min("id") < F.max("id")).alias("shared"))
-        .where("shared and low is not null").select("key", "low", "high"), "line-hubs")
-    met = persist_table(keys.join(hubs, "key").select("id", "low", "high"), "line-meetings")
+    hubs = meeting.groupBy("key").agg(F.min(own_id).alias("low"), F.max(own_id).alias("high"), F.min("id").alias("a"),
+                                      F.max("id").alias("b")).where("a < b and low is not null").select("key", "low", "high")
+    met = persist_table(meeting.join(hubs, "key").select("id", "low", "high").distinct(), "line-hubs")
     texts = persist_table(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi"), "met-lines")
     to_hubs = met.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     groups = connected_components(_within(to_hubs, texts, edits, spacing))
@@ -129,9 +131,12 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, spacing: int = 20) -> Dat
     """
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     places = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
-        F.trim("line") != "").withColumn("id", F.xxhash64("line"))
+        F.trim("line", F.lit(" \t\r\v\f")) != "").withColumn("id", F.xxhash64("line"))
+    # Different lines with one id are told apart by a second hash; they all stay.
+    check = F.xxhash64(F.lit(1), "line")
     lines = persist_table(places.groupBy("id").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"), F.count("*").alias("n")), "lines")
+        F.min(F.struct("doc", "place")).alias("first"), F.min("line").alias("line"), F.count("*").alias("n"),
+        F.min(check).alias("low"), F.max(check).alias("high")).where("low = high").drop("low", "high"), "lines")
     groups = similar_line_groups(lines.where(F.length("line") >= spacing), edits, spacing).withColumnRenamed("node", "id")
     firsts = (lines.select("id", "first").join(groups, "id")
               .groupBy("component").agg(F.min("first").alias("group_first")))
