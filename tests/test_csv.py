@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
-from textlens.sources.csv import csv_scan
+from textlens.sources.csv import csv_scan, read_records
 from textlens.sources.tables import COUNSEL_SCHEMA
 
 # Made-up records for the test: a header, a quoted field spanning lines, doubled quotes,
@@ -33,3 +34,23 @@ def test_csv_round_trip_rules(spark):
     big = rows[9223372036854775807]
     assert big["questionTitle"] == "Café ☕" and big["questionText"] == "  spaced  "
     assert big["answerText"] == "Line1\r\nLine2" and big["upvotes"] == 120
+
+
+def test_one_file_is_cut_by_many_tasks(spark):
+    rng = random.Random(4)
+    parts = ["NA", '"', ",", "\n", "\r\n", "text ", "é", ",NA,", "\n1,2\n", "''", '"",', "x" * 300]
+    rows = [(i, *["".join(rng.choices(parts, k=rng.randint(0, 12))) if rng.random() > 0.1 else None for _ in range(5)],
+             rng.choice([None, i])) for i in range(2000)]  # made-up, deliberately awkward texts
+    field = lambda v: "NA" if v is None else str(v) if isinstance(v, int) else '"' + v.replace('"', '""') + '"'
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name, some in (("a.csv", rows[:1500]), ("b.csv", rows[1500:])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join([",".join(COUNSEL_SCHEMA.fieldNames()), *[",".join(map(field, r)) for r in some]]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = csv_scan(spark, folder, COUNSEL_SCHEMA)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+        assert read_records(spark, folder).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
