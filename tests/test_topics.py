@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens.operators.topics import (
-    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion,
+    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion, log_perplexity,
     term_counts, top_terms, topic_terms, vocabulary,
 )
 
@@ -46,6 +46,8 @@ def test_lda_recovers_disjoint_topics(spark, disjoint):
     conf = label_confusion(dom, names).collect()
     diag = sum(r["n"] for r in conf if r["label"] == r["calcName"])
     assert diag / sum(r["n"] for r in conf) > 0.9
+    # a word has 20 equally likely ones beside it, once the topic is known
+    assert log_perplexity(counts, beta, gamma) == pytest.approx(np.log(20), abs=0.1)
     top = top_terms(beta)
     assert top.filter(F.col("position") == 1).count() == 4
 

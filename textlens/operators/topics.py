@@ -2,8 +2,7 @@
 
 The vocabulary is ordered by total count (ties by word) and indexed with a distributed
 ``zipWithIndex`` over the sorted words. Documents become sparse count vectors with a
-``CountVectorizerModel`` built on that vocabulary, and MLlib's online variational LDA is
-fitted on them. ``beta`` and ``gamma`` come back as long tables.
+``CountVectorizerModel`` built on that vocabulary, and MLlib's LDA is fitted on them. ``beta`` and ``gamma`` come back as long tables.
 """
 
 from __future__ import annotations
@@ -57,28 +56,16 @@ def document_vectors(tokens: DataFrame, terms: Sequence[str], doc_col: str = "qu
     return cv.transform(docs).select(doc_col, "features")
 
 
-def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50, n_start: int = 3,
-            subsampling_rate: float = 0.25, learning_offset: float = 1.0,
-            learning_decay: float = 0.51) -> LDAModel:
-    """Online variational LDA (Hoffman, Blei and Bach, 2010), best of ``n_start`` seeds.
+def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50, concentration: float = 1.1) -> LDAModel:
+    """LDA by expectation maximisation with smoothing (Asuncion and others, 2009), mixtures by variational inference.
 
-    Variational fits can settle in a local optimum where one topic absorbs two groups of
-    documents and another stays empty; restarts with seeds ``seed, seed + 1, ...`` keep
-    the fit with the highest variational bound on the documents. Each mini-batch
-    draws a quarter of the corpus, whatever its size, so that all documents are read; the step
-    size (offset + t)^-decay starts near 1. The document concentration is re-estimated.
+    All documents are read in every step, and topic and document weights stay distributed while the
+    topics form. Unlike small batches, this finds well separated groups from any seed. The finished
+    topics then give each document's mixture.
     """
-    best, best_ll = None, -math.inf
-    for s in range(n_start):
-        lda = LDA(k=k, seed=seed + s, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,
-                  learningOffset=learning_offset, learningDecay=learning_decay,
-                  optimizeDocConcentration=True,
-                  featuresCol="features", topicDistributionCol="topicDistribution")
-        model = lda.fit(vectors)
-        ll = model.logLikelihood(vectors)
-        if best is None or ll > best_ll:
-            best, best_ll = model, ll
-    return best
+    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", docConcentration=[concentration],
+              topicConcentration=concentration, featuresCol="features", topicDistributionCol="topicDistribution")
+    return lda.fit(vectors).toLocal()
 
 
 def topic_terms(model: LDAModel, vocab: DataFrame) -> DataFrame:
@@ -101,6 +88,14 @@ def doc_topics(model: LDAModel, vectors: DataFrame, doc_col: str = "questionID")
         "document", (F.col("pos") + 1).cast("int").alias("topic"), "gamma")
 
 
+def log_perplexity(counts: DataFrame, beta: DataFrame, gamma: DataFrame, doc_col: str = "questionID") -> float:
+    """Mean negative log probability of a word, given its document's mixture and the topics."""
+    words = counts.select(F.col(doc_col).alias("document"), F.col("word").alias("term"), "n")
+    chance = (words.join(beta, "term").join(gamma.select("document", "topic", "gamma"), ["document", "topic"])
+              .groupBy("document", "term", "n").agg(F.sum(F.col("beta") * F.col("gamma")).alias("p")))
+    return chance.agg(-F.sum(F.col("n") * F.log("p")) / F.sum("n")).first()[0]
+
+
 def top_terms(beta: DataFrame, n: int = 10) -> DataFrame:
     """Terms with beta rank <= n per topic (ties kept), ``position`` by beta then term."""
     w_rank = Window.partitionBy("topic").orderBy(F.desc("beta"))

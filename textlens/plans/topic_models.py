@@ -20,7 +20,7 @@ from textlens.operators.ranking import order_categories
 from textlens.operators.stats import box_stats
 from textlens.operators.tokens import filter_topics
 from textlens.operators.topics import (
-    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion,
+    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion, log_perplexity,
     misassigned, term_counts, top_terms, topic_terms, vocabulary,
 )
 from textlens.plans.inputs import CounselInputs
@@ -64,6 +64,7 @@ class TopicFit:
     path: str
     vocab: DataFrame
     vectors: DataFrame
+    counts: DataFrame  # questionID, word, n
     labels: DataFrame  # document, label
 
 
@@ -74,7 +75,7 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int, merged: bool = False)
     inp = CounselInputs(spark, data_dir)
     tokens = persist_table(inp.selected_tokens.select("questionID", "word"), "lda_tokens")
     root = os.path.join(checkpoint_dir(spark), "textlens", "lda")
-    key = fit_key(dict(k=k, seed=DEFAULT_SEED, method="online variational Bayes, best of 3 starts",
+    key = fit_key(dict(k=k, seed=DEFAULT_SEED, method="expectation maximisation",
                        tokens=content_key(tokens, ["questionID", "word"])))
     meta = saved_fit(spark, root, key)
     if meta is None:
@@ -93,7 +94,7 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int, merged: bool = False)
     rows = filter_topics(inp.questions, MAIN_TOPICS)
     label = map_values("topic", MERGED_LABELS) if merged else F.col("topic")
     labels = rows.groupBy(F.col("questionID").alias("document")).agg(F.min(label).alias("label"))
-    return TopicFit(model, path, vocab, vectors, labels)
+    return TopicFit(model, path, vocab, vectors, term_counts(tokens), labels)
 
 
 def _gamma(fit: TopicFit) -> DataFrame:
@@ -105,7 +106,8 @@ def lda_topics_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and fit of the four-topic model: k, vocabulary, documents, log perplexity."""
     fit = fit_topics(spark, data_dir, 4)
     docs = fit.vectors.count()
-    row = (4, int(fit.model.vocabSize()), docs, float(fit.model.logPerplexity(fit.vectors)))
+    fitted = log_perplexity(fit.counts, topic_terms(fit.model, fit.vocab), doc_topics(fit.model, fit.vectors))
+    row = (4, int(fit.model.vocabSize()), docs, fitted)
     return spark.createDataFrame([row], "k int, vocab_size bigint, documents bigint, log_perplexity double")
 
 
