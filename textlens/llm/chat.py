@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 
+# A turn of up to one in this many parts of a window's room is short: it never needs a window of its own.
+SHORT = 8
+
 
 def escape(text: Column) -> Column:
     """Put a backslash into every ``<|`` (and into what looks escaped), so no mark is left."""
@@ -43,14 +46,18 @@ def format_chats(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
             .withColumn("start", F.col("end") - F.col("tokens"))
             .withColumn("is_system", (F.col("n") == 1) & (F.col("role") == "system"))
             .withColumn("system", F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(conversation)))
-    room = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
-    cell = F.floor(F.col("start") / room)
-    dealt = (rows.withColumn("own", 2 * cell + (cell < F.floor((F.col("end") - 1) / room)).cast("int"))
+    room = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(SHORT))
+    # A window takes the turns that start in its stretch. The last one may reach over the end by what is
+    # left free for it; a longer one that crosses the end gets a window of its own.
+    spare = F.floor(room / SHORT)
+    stretch = room - spare
+    cell = F.floor(F.col("start") / stretch)
+    alone = (cell < F.floor((F.col("end") - 1) / stretch)) & (F.col("tokens") > spare)
+    dealt = (rows.withColumn("own", 2 * cell + alone.cast("int"))
              .withColumn("opens", F.coalesce(F.lag("own").over(conversation.orderBy("n")) != F.col("own"), F.lit(True))))
     opened = F.when(F.col("opens"), F.col("own"))
     soon = F.collect_list(opened).over(conversation.orderBy("start").rangeBetween(1, history))
-    everywhere = F.collect_list(opened).over(conversation.orderBy("start").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing))
+    everywhere = F.sequence("own", F.max("own").over(conversation))  # numbers without new turns drop out below
     placed = (dealt.withColumn("windows", F.when(F.col("is_system"), everywhere).otherwise(
         F.concat(F.array("own"), soon)))
         .withColumn("window", F.explode("windows"))
@@ -67,7 +74,8 @@ def format_chats(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
             .groupBy("conv_id", "window").agg(
                 F.array_join(ordered["piece"], "").alias("text"),
                 F.sort_array(F.collect_list("learned")).alias("loss"),
-                F.count(F.when(~F.col("new"), 1)).alias("n_repeated")))
+                F.count(F.when(~F.col("new"), 1)).alias("n_repeated"), F.count_if("new").alias("n_new"))
+            .where("n_new > 0").drop("n_new"))
 
 
 def read_chats(windows: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ PATTERNS = {
 }
 
 # Bits of entropy per character that some 20 characters in a row need, by the characters
-# that the string has; a string of letters only is taken for a word.
+# that the string has; letters of one case only are taken for words.
 WINDOW = 20
-ENTROPY = {r"^[0-9a-fA-F]+$": 3.0, r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]": 3.8}
+ENTROPY = {r"^[0-9a-fA-F]+$": 3.0, r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]": 3.8, r"[a-z].*[A-Z]|[A-Z].*[a-z]": 3.9}
 
-# Random strings that are no secrets: placeholders, numbers with dashes, UUIDs, file names.
-ALLOWED = (r"(?i)example|sample|placeholder|x{6}|^[0-9=_/+-]+$"
-           r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|/[a-z]+/[a-z]+/")
+# Random strings that are no secrets: placeholders, numbers with dashes, UUIDs, and file names, which
+# have lower-case words between their slashes.
+ALLOWED = (r"(?i:example|sample|placeholder|x{12})|^[0-9=_/+-]+$"
+           r"|^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$|(^|/)[a-z]{2,}/[a-z]{2,}/")
 
 
 def _found(kind: str, order: int) -> Column:
