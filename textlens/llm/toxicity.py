@@ -59,7 +59,7 @@ def _count_known(texts: pa.Array, known: list[str]) -> list[dict[int, int]]:
 def choose_terms(examples: DataFrame, most: int) -> list[str]:
     """The terms that mark toxic examples best: at least four times as frequent there.
 
-    A term needs three toxic examples and one in a hundred, so that chance finds don't count.
+    A term needs three toxic examples, so that chance finds don't count.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,7 +75,7 @@ def choose_terms(examples: DataFrame, most: int) -> list[str]:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = examples.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     odds = F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1) * (total["clean"] + 1) / (F.col("clean") + 0.5))
-    best = counts.where((F.col("toxic") >= max(3, total["toxic"] / 100)) & (odds >= float(np.log(4)))).orderBy(
+    best = counts.where((F.col("toxic") >= 3) & (odds >= float(np.log(4)))).orderBy(
         (odds * F.col("toxic")).desc(), "term").limit(most)
     return [r["term"] for r in best.select("term").collect()]
 
@@ -131,15 +131,33 @@ class Index:
         return best
 
 
+def calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points of a rising line from raw scores to the share of toxic examples around them.
+
+    Neighbouring scores are pooled until their shares rise (isotonic regression). Each pool gives one
+    point, at its mean score; half an example of either label is added, so no share is 0 or 1.
+    """
+    order = np.argsort(scores, kind="stable")
+    pools: list[list[float]] = []  # sum of labels, examples, sum of scores
+    for score, label in zip(scores[order].tolist(), labels[order].tolist()):
+        pools.append([label, 1.0, score])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    toxic, n, total = np.array(pools or [[0.0, 1.0, 0.0]]).T
+    return total / n, (toxic + 0.5) / (n + 1)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, examples: int = 20_000,
                    terms: int = 2_000, neighbours: int = 15) -> DataFrame:
     """Per document ``doc_id, score, evidence``: how likely it is toxic, and its nearest examples.
 
     ``labels`` has ``doc_id, toxic`` (0, 1 or null); only rows where ``learn_from`` holds are
     learned from, and about ``examples`` of them, drawn by a hash, bound the index. Document
-    frequencies count all documents. The score is the share of toxic neighbours weighted by
+    frequencies count all documents. The vote is the share of toxic neighbours weighted by
     cosine; a little weight goes to the share among examples without any marking term,
-    which is also the score of documents without one (null and empty texts too).
+    which is also the vote of documents without one (null and empty texts too). The score is the
+    share of toxic examples among those with such a vote, each judged without itself.
     """
     usable = labels.where(F.col("toxic").isNotNull() & learn_from).select(
         F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
@@ -168,15 +186,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, examp
     index = Index([dict(zip(r["terms"], r["weights"])) for r in marked], [r["toxic"] for r in marked],
                   [r["id"] for r in marked], len(chosen))
 
+    def vote(vector: dict[int, float], but: int | None = None) -> tuple[float, list[int]]:
+        near, cosines = index.nearest(vector, neighbours + (but is not None)) if vector else (np.zeros(0, int), np.zeros(0))
+        others = index.ids[near] != but if but is not None else np.full(len(near), True)
+        near, cosines = near[others][:neighbours], cosines[others][:neighbours]
+        return float((cosines @ index.labels[near] + 0.2 * unmarked) / (cosines.sum() + 0.2)), index.ids[near].tolist()
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [vote(vector(c), i)[0] for c, i in
+                     zip(_known_terms(pa.array(batch["text"].fillna(""), pa.string()), chosen), batch["id"])]
+            yield pd.DataFrame({"vote": found, "toxic": batch["toxic"]})
+
+    judged = learned.mapInPandas(judge, "vote double, toxic int").toPandas()  # a row for each example
+    votes, shares = calibration(judged["vote"].to_numpy(float), judged["toxic"].to_numpy(float))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = [], []
-            for found in _known_terms(batch["text"].fill_null(""), chosen):
-                near, cosines = index.nearest(vector(found), neighbours) if found else (np.zeros(0, int), np.zeros(0))
-                scores.append((cosines @ index.labels[near] + 0.2 * unmarked) / (cosines.sum() + 0.2))
-                evidence.append(index.ids[near].tolist())
+            found = [vote(vector(c)) for c in _known_terms(batch["text"].fill_null(""), chosen)]
+            scores = np.interp([v for v, _ in found], votes, shares)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                [batch["doc_id"], pa.array(scores, pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
