@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from textlens.llm.words import slices, split_words
 from textlens.session import persist_table
 
-BLOCK = 64
+# Examples in a block; one look at a block costs about as much as some hundred cosines in it.
+BLOCK = 512
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -104,13 +105,14 @@ class Index:
         self.labels, self.ids = np.array(labels, float), np.array(ids, dtype=object)
         self.blocks = -(-len(vectors) // BLOCK)
         self.highest = np.zeros((terms, self.blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
+        postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
         for i, vector in enumerate(vectors):
             for term, weight in vector.items():
-                places, weights = self.postings.setdefault((term, i // BLOCK), ([], []))
+                places, weights = postings.setdefault((term, i // BLOCK), ([], []))
                 places.append(i % BLOCK)
                 weights.append(weight)
                 self.highest[term, i // BLOCK] = max(self.highest[term, i // BLOCK], np.nextafter(np.float32(weight), np.float32(2)))
+        self.postings = {at: (np.array(places), np.array(weights)) for at, (places, weights) in postings.items()}
 
     def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The exact ``k`` nearest examples with a common term, and their cosines."""
@@ -123,7 +125,7 @@ class Index:
             cosines = np.zeros(BLOCK)
             for term in terms:
                 if posting := self.postings.get((term, int(block))):
-                    cosines[posting[0]] += vector[term] * np.array(posting[1])
+                    cosines[posting[0]] += vector[term] * posting[1]
             places = np.flatnonzero(cosines)
             both = np.append(best[0], block * BLOCK + places), np.append(best[1], cosines[places])
             order = np.lexsort((both[0], -both[1]))[:k]
