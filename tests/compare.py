@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("counsel_answers", "stop_lexicon", "valence_lexicon", "emotion_lexicon")
+TABLES = ("counsel_answers", "question_log", "stop_lexicon", "valence_lexicon", "emotion_lexicon")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same, duck
 from textlens.plans import (
     answer_reports as A, explore as E, feature_tables as FT, lexicon_reports as L, lexicon_table as LT,
-    question_matching as Q, token_tables as TT, topic_models as TM,
+    question_matching as Q, token_tables as TT, topic_models as TM, waiting as W,
 )
 
 PAIRS = {
@@ -58,6 +58,7 @@ PAIRS = {
     "topic_sentiment_with_negation": (L.topic_sentiment_with_negation, L.TOPIC_SENTIMENT_WITH_NEGATION_SQL),
     "therapist_vote_trend_by_length": (A.therapist_vote_trend_by_length, A.THERAPIST_VOTE_TREND_BY_LENGTH_SQL),
     "similar_answered_questions": (Q.similar_answered_questions, Q.SIMILAR_ANSWERED_QUESTIONS_SQL),
+    "topic_answer_wait": (W.topic_answer_wait, W.TOPIC_ANSWER_WAIT_SQL),
     "topic_valence_correlation": (A.topic_valence_correlation, A.TOPIC_VALENCE_CORRELATION_SQL),
 }
 
@@ -76,7 +77,7 @@ def test_matches_reference_on_odd_rows(spark, odd, odd_db, name):
 @pytest.mark.parametrize("name", ["topic_sentiment_report", "question_feature_table",
                                   "labelled_feature_table", "answer_top_words", "profile_counsel_table",
                                   "therapist_vote_leaderboard", "doc_term_vocabulary",
-                                  "similar_answered_questions"])
+                                  "similar_answered_questions", "topic_answer_wait"])
 def test_matches_reference_on_smallest_scale(spark, sf0001, name):
     fn, sql = PAIRS[name]
     assert assert_same(fn(spark, sf0001), duck(sf0001), sql) > 0
