@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens.operators.topics import (
-    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion, log_perplexity,
+    align_topics, doc_topics, dominant_topics, fit_lda, label_confusion, log_perplexity,
     term_counts, top_terms, topic_terms, vocabulary,
 )
 
@@ -30,13 +30,11 @@ def test_lda_recovers_disjoint_topics(spark, disjoint):
     vocab = vocabulary(counts).cache()
     idx = [r["term_index"] for r in vocab.collect()]
     assert sorted(idx) == list(range(80))
-    terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
-    vectors = document_vectors(disjoint, terms).cache()
-    model = fit_lda(vectors, 4, seed=123, max_iter=30)
-    beta = topic_terms(model, vocab)
+    words = fit_lda(counts, 4, seed=123)
+    beta = topic_terms(words, 4)
     sums = beta.groupBy("topic").agg(F.sum("beta").alias("s")).collect()
     assert len(sums) == 4 and all(abs(r["s"] - 1) < 1e-6 for r in sums)
-    gamma = doc_topics(model, vectors)
+    gamma = doc_topics(words, counts, 4)
     gs = gamma.groupBy("document").agg(F.sum("gamma").alias("s")).collect()
     assert len(gs) == 200 and all(abs(r["s"] - 1) < 1e-6 for r in gs)
     labels = disjoint.select(F.col("questionID").alias("document"), "label").distinct()
@@ -67,4 +65,22 @@ def test_topic_model_is_fitted_once_per_words_and_settings(spark, odd):
     again = fit_topics(spark, odd, 2, merged=True)
     other_k = fit_topics(spark, odd, 3)
     assert again.path == first.path and other_k.path != first.path
-    assert again.model.topicsMatrix().toArray().tolist() == first.model.topicsMatrix().toArray().tolist()
+    assert again.terms.count() == first.terms.count() > 0
+
+
+def test_topics_are_found_from_other_seeds_and_name_new_documents(spark, disjoint):
+    counts = term_counts(disjoint)
+    for seed in (1, 2):
+        words = fit_lda(counts, 4, seed=seed)
+        new = spark.createDataFrame(
+            [(i, f"{label}{j}", 2) for i, label in enumerate(["alpha", "beta", "gamma", "delta"]) for j in range(5)]
+            + [(4, "unknown", 1)], "questionID long, word string, n long")
+        best = dominant_topics(doc_topics(words, new, 4)).collect()
+        assert sorted(r["document"] for r in best) == [0, 1, 2, 3]
+        assert len({r["topic"] for r in best}) == 4
+
+
+def test_topics_without_documents(spark):
+    counts = spark.createDataFrame([], "questionID long, word string, n long")
+    words = fit_lda(counts, 2, passes=1)
+    assert topic_terms(words, 2).count() == doc_topics(words, counts, 2).count() == 0

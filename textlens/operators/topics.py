@@ -1,27 +1,28 @@
 """Topic models: document-term counts, vocabulary, LDA and its tidy outputs.
 
-The vocabulary is ordered by total count (ties by word) and indexed with a distributed
-``zipWithIndex`` over the sorted words. Documents become sparse count vectors with a
-``CountVectorizerModel`` built on that vocabulary, and MLlib's LDA is fitted on them. ``beta`` and ``gamma`` come back as long tables.
+LDA runs over the table of word counts. Neither the vocabulary nor the words of a topic are ever
+collected, so both may grow with the corpus. Documents and topics come back as long tables.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.operators.lexicon import bounded_broadcast
+from textlens.session import new_output_path, persist_table, remove_own_table, write_table
 
-# Documents per partition of the pinned LDA input, and the most partitions used.
-DOCS_PER_PARTITION = 500
-MAX_DOC_PARTITIONS = 2000
+# Rows of word counts in a block of documents, which one task holds at a time.
+BLOCK_ROWS = 20_000
+# Steps on each document's mixture in a pass, and for the mixtures that a finished fit gives.
+STEPS, FINAL_STEPS = 3, 50
+# Random starts that share the first passes.
+STARTS = 5
 
 
 def term_counts(tokens: DataFrame, doc_col: str = "questionID") -> DataFrame:
@@ -41,51 +42,132 @@ def vocabulary(counts: DataFrame, doc_col: str = "questionID") -> DataFrame:
         "term", F.col("term_index").cast("int"), "total", "documents")
 
 
-def document_vectors(tokens: DataFrame, terms: Sequence[str], doc_col: str = "questionID",
-                     n_partitions: int | None = None) -> DataFrame:
-    """``(doc_col, features)``: sparse raw term counts over the given vocabulary.
-
-    The documents are hash-partitioned by id into a fixed number of partitions and
-    sorted, so a seeded fit sees the same input layout whatever the session settings.
-    """
-    docs = tokens.groupBy(doc_col).agg(F.collect_list("word").alias("_words"))
-    n_docs = docs.count()
-    p = n_partitions or min(MAX_DOC_PARTITIONS, max(1, math.ceil(n_docs / DOCS_PER_PARTITION)))
-    docs = docs.repartition(p, doc_col).sortWithinPartitions(doc_col)
-    cv = CountVectorizerModel.from_vocabulary(list(terms), inputCol="_words", outputCol="features")
-    return cv.transform(docs).select(doc_col, "features")
+def topic_columns(k: int) -> list[str]:
+    """Columns that hold a word's or a document's part in each topic."""
+    return [f"topic_{i}" for i in range(1, k + 1)]
 
 
-def fit_lda(vectors: DataFrame, k: int, seed: int = 123, max_iter: int = 50, concentration: float = 1.1) -> LDAModel:
-    """LDA by expectation maximisation with smoothing (Asuncion and others, 2009), mixtures by variational inference.
+def _infer(k: int, totals: list[float], prior: float, steps: int, give: str) -> Callable:
+    """A function that infers the mixtures of a block of documents, for each start by itself.
 
-    All documents are read in every step, and topic and document weights stay distributed while the
-    topics form. Unlike small batches, this finds well separated groups from any seed. The finished
-    topics then give each document's mixture.
+    It gives each word's expected count per topic in the block (``words``), how likely the block's
+    words are (``fit``), or the mixtures themselves (``mixtures``). ``totals`` has ``k`` values for each start.
+    """
+    names, totals = topic_columns(len(totals)), np.array(totals)
+
+    def digamma(x):
+        far = x + 6
+        near = sum(1 / (x + i) for i in range(6))
+        return np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - near
+
+    def infer(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("document")
+        n = rows["n"].to_numpy(float)[:, None]
+        first = np.flatnonzero(~rows["document"].duplicated().to_numpy())
+        sizes = np.diff(np.append(first, len(rows)))
+        words = np.exp(digamma(rows[names].to_numpy() + prior) - digamma(totals))
+        shares, mixtures, fits = [], [], []
+        for start in range(0, len(names), k):
+            of_start = words[:, start:start + k]
+            mixture = prior + np.repeat(np.add.reduceat(n, first) / k, k, axis=1)
+            for _ in range(steps):
+                share = of_start * np.repeat(np.exp(digamma(mixture)), sizes, axis=0)
+                share *= n / share.sum(axis=1, keepdims=True)
+                mixture = prior + np.add.reduceat(share, first)
+            mixture /= mixture.sum(axis=1, keepdims=True)
+            shares.append(share)
+            mixtures.append(mixture)
+            fits.append(float((n[:, 0] * np.log((of_start * np.repeat(mixture, sizes, axis=0)).sum(axis=1))).sum()))
+        if give == "fit":
+            return pd.DataFrame({"start": range(len(fits)), "fit": fits})
+        if give == "words":
+            expected = pd.DataFrame(np.hstack(shares), columns=names)
+            return expected.groupby(rows["word"].to_numpy()).sum().rename_axis("word").reset_index()
+        found = pd.DataFrame(np.hstack(mixtures), columns=names)
+        found.insert(0, "document", rows["document"].to_numpy()[first])
+        return found
+    return infer
+
+
+def _totals(words: DataFrame, prior: float) -> list[float]:
+    """Expected number of words of each topic, with the prior of every word."""
+    *sums, n = words.agg(*[F.sum(c) for c in words.columns[1:]], F.count("*")).first()
+    return [(total or 0.0) + prior * n for total in sums]
+
+
+def _in_blocks(counts: DataFrame, doc_col: str) -> DataFrame:
+    """Whole documents dealt into blocks of about ``BLOCK_ROWS`` rows: ``block, document, word, n``."""
+    blocks = counts.count() // BLOCK_ROWS + 1
+    return counts.select(F.pmod(F.xxhash64(doc_col), F.lit(blocks)).alias("block"), F.col(doc_col).alias("document"), "word", "n")
+
+
+def _random_words(docs: DataFrame, k: int, seed: int) -> DataFrame:
+    """Expected counts of each word if every document had a random mixture, for each of ``STARTS`` draws."""
+    names, sums = topic_columns(k * STARTS), []
+    # Logarithms of uniform numbers, divided by their sum, are an even draw from all mixtures.
+    draws = [-F.log((F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "document"), F.lit(1 << 30)) + 1) / ((1 << 30) + 1))
+             for i in range(len(names))]
+    for start in range(0, len(names), k):
+        of_start = names[start:start + k]
+        sums += [F.sum(F.col("n") * F.col(c) / sum(map(F.col, of_start))).alias(c) for c in of_start]
+    return docs.withColumns(dict(zip(names, draws))).groupBy("word").agg(*sums)
+
+
+def fit_lda(counts: DataFrame, k: int, seed: int = 123, passes: int = 12, doc_col: str = "questionID") -> DataFrame:
+    """LDA by variational inference over all documents: ``word, topic_1 .. topic_k``, expected counts.
+
+    ``counts`` has one row per document and word, with its count ``n``. The words of all topics stay a
+    distributed table, which each pass joins to the documents; only totals per topic reach the driver.
+
+    Each document starts with a random mixture, so topics start nearly equal, and a pass takes only a few steps
+    on a document: quick decisions often merge two groups. ``STARTS`` draws from the seed share the first
+    ``passes``; the one that fits the words best gets as many again.
+    """
+    spark, prior = counts.sparkSession, 1 / k
+    docs = persist_table(_in_blocks(counts, doc_col), "topic-documents")
+    path = new_output_path(spark, "topic-words")
+    words = write_table(_random_words(docs, k, seed), path)
+
+    def infer(give: str, schema: str) -> DataFrame:
+        step = _infer(k, _totals(words, prior), prior, STEPS, give)
+        return docs.join(words, "word").groupBy("block").applyInPandas(step, schema)
+
+    for i in range(2 * passes):
+        if i == passes:
+            best = infer("fit", "start int, fit double").groupBy("start").agg(F.sum("fit").alias("fit")).orderBy(
+                F.desc("fit"), "start").first()
+            chosen = topic_columns(k * STARTS)[best["start"] * k:][:k] if best else topic_columns(k)
+            words = words.select("word", *[F.col(c).alias(name) for c, name in zip(chosen, topic_columns(k))])
+        names = words.columns[1:]
+        expected = infer("words", ", ".join(["word string", *[f"{c} double" for c in names]]))
+        before, path = path, new_output_path(spark, "topic-words")
+        words = write_table(expected.groupBy("word").agg(*[F.sum(c).alias(c) for c in names]), path)
+        remove_own_table(spark, before)
+    return words
+
+
+def _long(rows: DataFrame, key: str, k: int, value: str) -> DataFrame:
+    parts = F.posexplode(F.array(*topic_columns(k))).alias("i", value)
+    return rows.select(key, parts).select(key, (F.col("i") + 1).cast("int").alias("topic"), value)
+
+
+def topic_terms(words: DataFrame, k: int) -> DataFrame:
+    """``(topic, term, beta)`` for every topic 1..k and word of a fit; beta sums to 1 per topic."""
+    prior = 1 / k
+    shares = [((F.col(c) + prior) / total).alias(c) for c, total in zip(topic_columns(k), _totals(words, prior))]
+    return _long(words.select(F.col("word").alias("term"), *shares), "term", k, "beta").select("topic", "term", "beta")
+
+
+def doc_topics(words: DataFrame, counts: DataFrame, k: int, doc_col: str = "questionID") -> DataFrame:
+    """``(document, topic, gamma)``: each document's topic mixture under a fit, topics from 1.
+
+    The documents may be new ones. Words that the fit doesn't know are ignored, and documents without
+    a known word get no row.
     """
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", docConcentration=[concentration],
-              topicConcentration=concentration, featuresCol="features", topicDistributionCol="topicDistribution")
-    return lda.fit(vectors).toLocal()
-
-
-def topic_terms(model: LDAModel, vocab: DataFrame) -> DataFrame:
-    """``(topic, term, beta)`` for every topic 1..k and vocabulary term; beta sums to 1 per topic."""
-    size = model.vocabSize()
-    topics = model.describeTopics(maxTermsPerTopic=size)
-    long = topics.select(
-        (F.col("topic") + 1).cast("int").alias("topic"),
-        F.explode(F.arrays_zip("termIndices", "termWeights")).alias("tw"))
-    long = long.select("topic", F.col("tw.termIndices").alias("term_index"),
-                       F.col("tw.termWeights").alias("beta"))
-    return long.join(vocab.select("term", "term_index"), "term_index").select("topic", "term", "beta")
-
-
-def doc_topics(model: LDAModel, vectors: DataFrame, doc_col: str = "questionID") -> DataFrame:
-    """``(document, topic, gamma)``: each document's topic mixture, topics from 1."""
-    mix = model.transform(vectors).select(
-        F.col(doc_col).alias("document"), vector_to_array("topicDistribution").alias("g"))
-    return mix.select("document", F.posexplode("g").alias("pos", "gamma")).select(
-        "document", (F.col("pos") + 1).cast("int").alias("topic"), "gamma")
+    infer = _infer(k, _totals(words, 1 / k), 1 / k, FINAL_STEPS, "mixtures")
+    schema = ", ".join([f"document {counts.schema[doc_col].dataType.simpleString()}", *[f"{c} double" for c in topic_columns(k)]])
+    found = _in_blocks(counts, doc_col).join(words, "word").groupBy("block").applyInPandas(infer, schema)
+    return _long(found, "document", k, "gamma")
 
 
 def log_perplexity(counts: DataFrame, beta: DataFrame, gamma: DataFrame, doc_col: str = "questionID") -> float:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from textlens.operators.ranking import order_categories
 from textlens.operators.stats import box_stats
 from textlens.operators.tokens import filter_topics
 from textlens.operators.topics import (
-    align_topics, doc_topics, document_vectors, dominant_topics, fit_lda, label_confusion, log_perplexity,
+    align_topics, doc_topics, dominant_topics, fit_lda, label_confusion, log_perplexity,
     misassigned, term_counts, top_terms, topic_terms, vocabulary,
 )
 from textlens.plans.inputs import CounselInputs
@@ -60,73 +59,65 @@ FROM v
 
 @dataclass
 class TopicFit:
-    model: LDAModel
     path: str
-    vocab: DataFrame
-    vectors: DataFrame
+    terms: DataFrame  # topic, term, beta
+    mixtures: DataFrame  # document, topic, gamma
     counts: DataFrame  # questionID, word, n
     labels: DataFrame  # document, label
 
 
 def fit_topics(spark: SparkSession, data_dir: str, k: int, merged: bool = False) -> TopicFit:
-    """LDA with ``k`` topics (seed 123) on the selected question words, with its vocabulary
-    and document vectors, all saved. A fit already saved for the same words and settings
+    """LDA with ``k`` topics (seed 123) on the selected question words. Its words, topics
+    and mixtures are saved. A fit already saved for the same words and settings
     is loaded instead, so the reports on one model share a single fit."""
     inp = CounselInputs(spark, data_dir)
-    tokens = persist_table(inp.selected_tokens.select("questionID", "word"), "lda_tokens")
+    counts = persist_table(term_counts(inp.selected_tokens), "lda_counts")
     root = os.path.join(checkpoint_dir(spark), "textlens", "lda")
-    key = fit_key(dict(k=k, seed=DEFAULT_SEED, method="expectation maximisation",
-                       tokens=content_key(tokens, ["questionID", "word"])))
+    key = fit_key(dict(k=k, seed=DEFAULT_SEED, method="variational inference, best of several starts",
+                       counts=content_key(counts, ["questionID", "word", "n"])))
     meta = saved_fit(spark, root, key)
     if meta is None:
         path = new_fit_path(root, key)
-        vocab = write_table(vocabulary(term_counts(tokens)), f"{path}/vocabulary")
-        terms = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
-        vectors = write_table(document_vectors(tokens, terms), f"{path}/documents")
-        model = fit_lda(vectors, k, seed=DEFAULT_SEED)
-        model.write().save(f"{path}/model")
+        words = write_table(fit_lda(counts, k, seed=DEFAULT_SEED), f"{path}/words")
+        write_table(topic_terms(words, k), f"{path}/terms")
+        write_table(doc_topics(words, counts, k), f"{path}/mixtures")
         mark_complete(spark, path, {"k": k})
     else:
         path = meta["path"]
-        vocab = spark.read.parquet(f"{path}/vocabulary")
-        vectors = spark.read.parquet(f"{path}/documents")
-        model = LocalLDAModel.load(f"{path}/model")
     rows = filter_topics(inp.questions, MAIN_TOPICS)
     label = map_values("topic", MERGED_LABELS) if merged else F.col("topic")
     labels = rows.groupBy(F.col("questionID").alias("document")).agg(F.min(label).alias("label"))
-    return TopicFit(model, path, vocab, vectors, term_counts(tokens), labels)
+    return TopicFit(path, spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/mixtures"), counts, labels)
 
 
 def _gamma(fit: TopicFit) -> DataFrame:
-    g = doc_topics(fit.model, fit.vectors).join(fit.labels, "document")
-    return persist_table(g, "lda_gamma")
+    return persist_table(fit.mixtures.join(fit.labels, "document"), "lda_gamma")
 
 
 def lda_topics_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and fit of the four-topic model: k, vocabulary, documents, log perplexity."""
     fit = fit_topics(spark, data_dir, 4)
-    docs = fit.vectors.count()
-    fitted = log_perplexity(fit.counts, topic_terms(fit.model, fit.vocab), doc_topics(fit.model, fit.vectors))
-    row = (4, int(fit.model.vocabSize()), docs, fitted)
+    words, docs = fit.terms.where("topic = 1").count(), fit.mixtures.where("topic = 1").count()
+    row = (4, words, docs, log_perplexity(fit.counts, fit.terms, fit.mixtures))
     return spark.createDataFrame([row], "k int, vocab_size bigint, documents bigint, log_perplexity double")
 
 
 def lda_topic_terms_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every vocabulary word in each of the four topics."""
     fit = fit_topics(spark, data_dir, 4)
-    return topic_terms(fit.model, fit.vocab)
+    return fit.terms
 
 
 def lda_top_terms_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most probable words of each four-topic LDA topic (ties kept)."""
     fit = fit_topics(spark, data_dir, 4)
-    return top_terms(topic_terms(fit.model, fit.vocab))
+    return top_terms(fit.terms)
 
 
 def lda_top_terms_k2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-topic LDA on the same documents: each topic's ten most probable words."""
     fit = fit_topics(spark, data_dir, 2, merged=True)
-    return top_terms(topic_terms(fit.model, fit.vocab))
+    return top_terms(fit.terms)
 
 
 def lda_doc_topics_k4(spark: SparkSession, data_dir: str) -> DataFrame:

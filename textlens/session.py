@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Paths handed out by ``new_output_path``: the only ones that may be deleted.
+_own_paths: set[str] = set()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -35,7 +37,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one written table or model."""
-    return os.path.join(checkpoint_dir(spark), "textlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_dir(spark), "textlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    _own_paths.add(path)
+    return path
+
+
+def remove_own_table(spark: SparkSession, path: str) -> None:
+    """Delete a table whose path ``new_output_path`` made in this process; other paths are refused."""
+    if path not in _own_paths:
+        raise ValueError(f"{path} was not made by this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _own_paths.remove(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -45,7 +58,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     executor, start from the written files rather than from the raw input.
     """
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def persist_table(df: DataFrame, name: str) -> DataFrame:
