@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.config import MAIN_TOPICS
+from textlens.operators.linkage import group_similarities, merge_order
 from textlens.operators.ranking import top_n_per_group
 from textlens.operators.tokens import ANSWERS, distinct_questions, filter_topics, profile_tokens, tokenize
 from textlens.plans.inputs import CounselInputs
@@ -139,3 +140,16 @@ w AS (SELECT *, n / sum(n) OVER (PARTITION BY topic) AS tf,
       FROM c)
 SELECT topic, word, n, tf, idf, tf * idf AS tf_idf FROM w
 """
+
+
+def topic_merge_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics read alike, and in what order to merge them?
+
+    Topics are compared by the words that mark them. One row per merge, from the two most alike to the last
+    two groups. Only the similarities of topics reach the driver, never their words.
+    """
+    words = persist_table(topic_distinctive_words(spark, data_dir).where("topic is not null"), "topic-profiles")
+    topics = [r["topic"] for r in words.select("topic").distinct().collect()]
+    alike = {(r["a"], r["b"]): r["similarity"] for r in group_similarities(words, "topic", "word", "tf_idf").collect()}
+    steps = [(step, a, b, round(distance, 6)) for step, a, b, distance in merge_order(topics, alike)]
+    return spark.createDataFrame(steps, "step int, group_a array<string>, group_b array<string>, distance double")
