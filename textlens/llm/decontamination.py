@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.llm.words import quoted
 from textlens.session import persist_table
 
 # Words are runs of digits, letters and all signs beyond ASCII.
@@ -111,4 +112,4 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFra
         found["spans"], lambda s: (i >= s["pos"]) & (i < s["pos"] + s["length"])))
     text = F.concat(F.regexp_extract(docs["text"], f"^(?:{BETWEEN_WORDS})?", 0), F.array_join(left, ""))
     cut = F.when(found["n_hit"].isNull(), docs["text"]).otherwise(text).alias("text")
-    return _join(docs, found, "left").select(*[cut if c == "text" else docs[c] for c in docs.columns])
+    return _join(docs, found, "left").select(*[cut if c == "text" else docs[quoted(c)] for c in docs.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.components import connected_components
-from textlens.llm.words import send_small_batches, slices, split_words
+from textlens.llm.words import quoted, send_small_batches, slices, split_words
 from textlens.session import persist_table
 
 BITS = 64
@@ -211,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFram
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"),
                    F.monotonically_increasing_id().alias("row"))
     # Written, because row numbers can change when rows are computed again.
-    rows = persist_table(docs.select(key.alias("row_key"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    rows = persist_table(docs.select(key.alias("row_key"), F.struct(*map(quoted, docs.columns)).alias("doc")), "numbered-documents")
     found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), width, distance)
     kept = found.where("doc_id = component_id").select("doc_id.row")
     return rows.join(kept, rows["row_key.row"] == kept["row"], "left_semi").select("doc.*")

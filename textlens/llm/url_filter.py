@@ -37,6 +37,15 @@ def _index(rules: list[tuple[str, str, str]]) -> bytes:
     return out.getvalue()
 
 
+def _settled(rules: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+    """Rules with small letters in their hosts, and one verdict each: block, if both are listed."""
+    found: dict[tuple[str, str], str] = {}
+    for host, path, verdict in rules:
+        key = (host.translate(str.maketrans(CAPITALS, SMALL)), path)
+        found[key] = max(found.get(key, verdict), verdict)
+    return [(*key, verdict) for key, verdict in found.items()]
+
+
 def _share(spark: SparkSession, data: bytes) -> str:
     """Write a file to the shared folder and have Spark bring it to every executor; its name there."""
     path = new_output_path(spark, "url-rules")
@@ -53,14 +62,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], otherwise: s
 
     ``rules`` holds (host, path, verdict). A rule fits its host and all subdomains if the
     URL's path starts with the rule's path; the longest rule wins. ``rule`` is its host and
-    path, or null where none fits and the verdict is ``otherwise``. Repeated rows each get
-    a row.
+    path, or null where none fits and the verdict is ``otherwise``. Of equally long rules, the one
+    with the longer host wins. Capitals in a rule's host don't matter, and a rule listed with both verdicts
+    blocks. Repeated rows each get a row. ``page_id`` may have any type.
 
     The rules go to the executors as one file. Each batch of URLs probes it with the
     digests of all host endings and path beginnings that a rule could have, by binary
     search, and compares the full text of what it finds.
     """
-    name = _share(pages.sparkSession, _index(rules))
+    name = _share(pages.sparkSession, _index(_settled(rules)))
     lengths = sorted({len(path) for _, path, _ in rules})
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,17 +93,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], otherwise: s
                             probes.append((ending, path[:length]))
             wanted = np.array([xxhash.xxh64_intdigest((h + p).encode()) for h, p in probes], "<u8")
             first, last = np.searchsorted(digests, wanted), np.searchsorted(digests, wanted, "right")
-            best: dict[int, tuple[str, str]] = {}
+            best: dict[int, tuple[int, int, str, str]] = {}
             for at in np.flatnonzero(last > first).tolist():
                 for place in range(first[at], last[at]):
                     host, path, verdict = texts[int(ends[place]):int(ends[place + 1])].tobytes().decode().split("\t")
-                    if (host, path) == probes[at] and len(host + path) > len(best.get(owners[at], ("",))[0]):
-                        best[owners[at]] = (host + path, verdict)
-            found = [best.get(i, (None, otherwise)) for i in range(len(hosts))]
+                    if (host, path) == probes[at]:
+                        fits = (len(host + path), len(host), host + path, verdict)
+                        best[owners[at]] = max(best.get(owners[at], fits), fits)
+            found = [best[i][2:] if i in best else (None, otherwise) for i in range(len(hosts))]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["host"], batch["path"], pa.array([r for r, _ in found], pa.string()),
                  pa.array([v for _, v in found], pa.string())], ["page_id", "host", "path", "rule", "verdict"])
 
     host, path = url_parts(F.col("url"))
-    return pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path")).mapInArrow(
-        judge, "page_id long, host string, path string, rule string, verdict string")
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", host.alias("host"), path.alias("path")).mapInArrow(
+        judge, f"page_id {id_type}, host string, path string, rule string, verdict string")

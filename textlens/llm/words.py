@@ -40,3 +40,8 @@ def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield texts.slice(start, end - start)
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark reads it literally, also with dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
