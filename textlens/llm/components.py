@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.session import content_key, persist_table
+from textlens.session import both_large, content_key, persist_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.select(F.col("high").alias("node"), F.col("low").alias("next")).unionByName(
             stars.select(F.col("low").alias("node"), F.col("high").alias("next")))
         smallest = both.groupBy("node").agg(F.least("node", F.min("next")).alias("root"))
-        large = both.join(smallest, "node").where("next > node").select(
+        large = both.join(both_large(smallest), "node").where("next > node").select(
             F.col("next").alias("high"), F.col("root").alias("low")).distinct()
         roots = large.groupBy("high").agg(F.min("low").alias("root"))
-        small = large.join(roots, "high").where("low <> root").select(
+        small = large.join(both_large(roots), "high").where("low <> root").select(
             F.col("low").alias("high"), F.col("root").alias("low"))
         hung = roots.select("high", F.col("root").alias("low"))
         stars = persist_table(small.unionByName(hung).distinct(), "links")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.components import connected_components
 from textlens.llm.words import quoted, send_small_batches, slices, split_words
-from textlens.session import persist_table
+from textlens.session import both_large, persist_table
 
 BITS = 64
 
@@ -150,7 +150,7 @@ def _by_midpoints(fingerprints: DataFrame, distance: int) -> DataFrame:
     near = fingerprints.select("fingerprint", flips.alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
     smallest = near.groupBy("value").agg(F.min("fingerprint").alias("a"))
-    return near.join(smallest, "value").where("a <> fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
+    return near.join(both_large(smallest), "value").where("a <> fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
 def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
@@ -174,7 +174,8 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     if crowds:
         members = members.join(crowded, ["part", "bucket"], "left_anti")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    links = probes.join(members.withColumnRenamed("fingerprint", "b"), ["part", "bucket"]).where(close).select("a", "b")
+    links = probes.join(
+        both_large(members.withColumnRenamed("fingerprint", "b")), ["part", "bucket"]).where(close).select("a", "b")
     if crowds:
         near_crowds = probes.join(crowded, ["part", "bucket"], "left_semi").select(F.col("a").alias("fingerprint"))
         links = links.unionByName(_by_midpoints(near_crowds.distinct(), distance))
@@ -193,12 +194,12 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
     marked = persist_table(docs.select("doc_id", fingerprints(width)("text").alias("fingerprint")), "fingerprints")
     firsts = persist_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     links = link_fingerprints(firsts, distance)
-    ids = (links.join(firsts.select(F.col("fingerprint").alias("a"), F.col("first").alias("x")), "a")
-           .join(firsts.select(F.col("fingerprint").alias("b"), F.col("first").alias("y")), "b").select("x", "y"))
+    ids = (links.join(both_large(firsts.select(F.col("fingerprint").alias("a"), F.col("first").alias("x"))), "a")
+           .join(both_large(firsts.select(F.col("fingerprint").alias("b"), F.col("first").alias("y"))), "b").select("x", "y"))
     groups = connected_components(ids)
-    named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
+    named = firsts.join(both_large(groups), firsts["first"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(both_large(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
@@ -214,4 +215,4 @@ def drop_near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFram
     rows = persist_table(docs.select(key.alias("row_key"), F.struct(*map(quoted, docs.columns)).alias("doc")), "numbered-documents")
     found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), width, distance)
     kept = found.where("doc_id = component_id").select("doc_id.row")
-    return rows.join(kept, rows["row_key.row"] == kept["row"], "left_semi").select("doc.*")
+    return rows.join(both_large(kept), rows["row_key.row"] == kept["row"], "left_semi").select("doc.*")
