@@ -121,3 +121,18 @@ def test_forest_is_fitted_once_per_rows_and_settings(rows):
     fewer = file(grow_or_load_forest(rows.where("id > 1"), COLS, "label", "id", root, n_trees=3, seed=7))
     other = file(grow_or_load_forest(rows, COLS, "label", "id", root, n_trees=3, seed=8))
     assert len({first, fewer, other}) == 3
+
+
+def test_large_ids_keep_all_their_digits(rows):
+    far = rows.withColumn("id", F.col("id") + (1 << 60))
+    forest = grow_forest(far, COLS, "label", "id", tempfile.mkdtemp() + "/far", n_trees=2, seed=7)
+    assert {r["id"] for r in forest.votes.select("id").distinct().collect()} == {(1 << 60) + i for i in range(1, 401)}
+
+
+def test_small_branches_follow_the_rule_of_large_ones(rows, monkeypatch):
+    found = []
+    for few in (0, 1000):
+        monkeypatch.setattr(forest_ops, "FEW_ROWS", few)
+        forest = grow_forest(rows, COLS, "label", "id", f"{tempfile.mkdtemp()}/{few}", n_trees=4, seed=7)
+        found.append([sorted(map(str, part.collect())) for part in (forest.votes, forest.splits)])
+    assert found[0] == found[1]

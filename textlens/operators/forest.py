@@ -16,16 +16,20 @@ from math import exp, factorial, isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.session import content_key, fit_key, mark_complete, new_fit_path, persist_table, saved_fit
+from textlens.sources.tables import spread
 
 N_TREES = 500
 # Bins of each feature; splits lie between them. Features with fewer values have one for each.
 MAX_BINS = 256
-# Most rows of a node whose branch is grown in one task.
-LOCAL_ROWS = 50_000
+# Most rows of a node whose branch is grown in one task; each takes about 60 bytes there.
+LOCAL_ROWS = 2_000_000
+# Nodes with at most this many rows are grown without NumPy, whose calls would take most of the time.
+FEW_ROWS = 96
 _MASK53 = (1 << 53) - 1
 _NODE = ["tree", "node"]
 
@@ -63,35 +67,95 @@ def _cut_bins(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
 
 
 def _into_bins(rows: DataFrame, features: Sequence[str], ends: list[np.ndarray], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, and each feature's bin as one byte: eight features to a column ``bins_0, bins_1 ...``."""
     features, keep = list(features), list(keep)
+    packed = _packed(len(features))
 
     def fn(batches):
         for pdf in batches:
-            out = pdf[keep].copy()
+            bins = np.zeros((len(pdf), 8 * len(packed)), np.uint8)
             for i, f in enumerate(features):
-                out[f"b{i}"] = np.searchsorted(ends[i], pdf[f].to_numpy(float)).astype("int32")
-            yield out
+                bins[:, i] = np.searchsorted(ends[i], pdf[f].to_numpy(float))
+            yield pdf[keep].assign(**dict(zip(packed, bins.view("<i8").T)))
 
-    schema = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep] + [f"b{i} int" for i in range(len(features))]
+    schema = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep] + [f"{c} long" for c in packed]
     return rows.mapInPandas(fn, ", ".join(schema))
 
 
+def _packed(n_features: int) -> list[str]:
+    return [f"bins_{i}" for i in range(-(-n_features // 8))]
+
+
+def _bins(n_features: int) -> Column:
+    """An array of each feature's bin."""
+    return F.array(*[F.shiftrightunsigned(f"bins_{i // 8}", 8 * (i % 8)).bitwiseAND(F.lit(255)).cast("int") for i in range(n_features)])
+
+
+def _grow_few(bins, y, w, n_cls: int, tries: int, rng, top: str, vote: int | None):
+    """The votes and nodes of a branch with few rows, by the same rule as ``_branch_grower``."""
+    votes, nodes, todo = [0] * len(y), [], [(range(len(y)), top, vote)]
+    while todo:
+        rows, node, vote = todo.pop()
+        bag, counts = [i for i in rows if w[i]], [0] * n_cls
+        for i in bag:
+            counts[y[i]] += w[i]
+        best, tried, total = None, 0, sum(counts)
+        if total:
+            vote = counts.index(max(counts))
+        for f in rng.permutation(len(bins)).tolist() if total > max(counts) else ():
+            by_bin, x = {}, bins[f]
+            for i in bag:
+                by_bin.setdefault(x[i], [0] * n_cls)[y[i]] += w[i]
+            if len(by_bin) < 2:
+                continue
+            left, whole, found = [0] * n_cls, sum(c * c for c in counts) / total, None
+            for end in sorted(by_bin)[:-1]:
+                left = [a + b for a, b in zip(left, by_bin[end])]
+                n = sum(left)
+                gain = sum(a * a for a in left) / n + sum((c - a) ** 2 for c, a in zip(counts, left)) / (total - n) - whole
+                if found is None or gain > found[0]:
+                    found = gain, f, end
+            if best is None or found[0] > best[0]:
+                best = found
+            tried += 1
+            if tried == tries:
+                break
+        if best is None:
+            for i in rows:
+                votes[i] = vote or 0
+            nodes.append((node, None, None, None, vote or 0))
+        else:
+            gain, f, end = best
+            nodes.append((node, f, end, gain, None))
+            x = bins[f]
+            todo += [([i for i in rows if x[i] <= end], node + "0", vote), ([i for i in rows if x[i] > end], node + "1", vote)]
+    return votes, nodes
+
+
 def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: int, id_col: str):
     """Grows the branch below one node from all rows that reached it (NumPy only)."""
-    def grow(key, pdf):
-        tree, top = key
-        x = pdf[[f"b{i}" for i in range(n_features)]].to_numpy(np.int64)
-        y, w = pdf["actual"].to_numpy(np.int64), pdf["weight"].to_numpy(float)
+    few = FEW_ROWS
+
+    def grow(key, table):
+        tree, top = (k.as_py() for k in key)
+        packed = np.column_stack([table.column(c).to_numpy() for c in _packed(n_features)])
+        x = np.ascontiguousarray(packed.view(np.uint8)[:, :n_features].T)
+        y, w = table.column("actual").to_numpy(), table.column("weight").to_numpy()
         rng = np.random.default_rng([seed, tree, *top.encode()])
-        votes, nodes = np.zeros(len(x), np.int32), []
-        todo = [(np.arange(len(x)), top, None)]
+        votes, nodes = np.zeros(len(y), np.int32), []
+        todo = [(np.arange(len(y)), top, None)]
         while todo:
             rows, node, vote = todo.pop()
+            if len(rows) <= few:
+                votes[rows], more = _grow_few(x[:, rows].tolist(), y[rows].tolist(), w[rows].tolist(), n_cls, tries, rng, node, vote)
+                nodes += more
+                continue
             bag = rows[w[rows] > 0]
-            counts = np.bincount(y[bag], weights=w[bag], minlength=n_cls)
+            of_bag, weights = y[bag], w[bag]
+            counts = np.bincount(of_bag, weights=weights, minlength=n_cls)
             best, tried = None, 0
             for f in rng.permutation(n_features) if (counts > 0).sum() > 1 else ():
-                by_bin = np.bincount(x[bag, f] * n_cls + y[bag], weights=w[bag], minlength=n_bins * n_cls).reshape(-1, n_cls)
+                by_bin = np.bincount(x[f][bag] * np.int64(n_cls) + of_bag, weights=weights, minlength=n_bins * n_cls).reshape(-1, n_cls)
                 used = np.flatnonzero(by_bin.any(1))
                 if len(used) < 2:
                     continue
@@ -111,11 +175,13 @@ def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: i
             else:
                 gain, f, end = best
                 nodes.append((node, f, end, gain, None))
-                low = x[rows, f] <= end
+                low = x[f][rows] <= end
                 todo += [(rows[low], node + "0", vote), (rows[~low], node + "1", vote)]
-        found = pdf[[id_col, "actual", "fitted", "weight"]].assign(vote=votes)
-        branch = pd.DataFrame(nodes, columns=["node", "feature", "end", "gain", "vote"])
-        return pd.concat([found, branch], ignore_index=True).assign(tree=tree)
+        found = table.select([id_col, "actual", "fitted", "weight"]).append_column("vote", pa.array(votes))
+        types = {"node": pa.string(), "feature": pa.int32(), "end": pa.int32(), "gain": pa.float64(), "vote": pa.int32()}
+        branch = pa.table([pa.array(values, kind) for values, kind in zip(zip(*nodes), types.values())], list(types))
+        both = pa.concat_tables([found, branch], promote_options="default")
+        return both.append_column("tree", pa.array(np.full(len(both), tree, np.int32)))
 
     return grow
 
@@ -123,7 +189,7 @@ def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: i
 def _split_large(rows: DataFrame, large: DataFrame, n_cls: int, n_features: int, tries: int, seed: int) -> DataFrame:
     """The split of each large node, or its vote: ``tree, node, feature, end, gain, vote``."""
     counts = [f"c{i}" for i in range(n_cls)]
-    bins = F.posexplode(F.array(*[F.col(f"b{i}") for i in range(n_features)])).alias("feature", "end")
+    bins = F.posexplode(_bins(n_features)).alias("feature", "end")
     by_bin = rows.where("weight > 0").select(*_NODE, "actual", "weight", bins).groupBy(*_NODE, "feature", "end").agg(
         *[F.sum(F.when(F.col("actual") == i, F.col("weight")).otherwise(0)).alias(c) for i, c in enumerate(counts)])
     feature = Window.partitionBy(*_NODE, "feature")
@@ -160,12 +226,13 @@ def grow_forest(rows: DataFrame, features: Sequence[str], label_col: str, id_col
     ends = _cut_bins(rows, features)
     keep = [id_col, "actual", "fitted"]
     trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    open_rows = _into_bins(rows, features, ends, keep).select("*", trees).withColumns({
+    # Spread first, since few files can hold many rows and each row goes to all trees.
+    open_rows = _into_bins(spread(rows), features, ends, keep).select("*", trees).withColumns({
         "node": F.lit(""), "weight": F.when(F.col("fitted"), poisson_weight(seed, F.col("tree"), id_col)).otherwise(0)})
     n_cls, tries = len(labels), max(1, isqrt(n_features))
     columns = [id_col, "actual", "fitted", "weight", *_NODE, "feature", "end", "gain", "vote"]
     done = []
-    while True:
+    while rows.count() > LOCAL_ROWS:
         large = persist_table(open_rows.groupBy(*_NODE).count().where(F.col("count") > LOCAL_ROWS).select(*_NODE), "large-nodes")
         if large.isEmpty():
             break
@@ -173,30 +240,29 @@ def grow_forest(rows: DataFrame, features: Sequence[str], label_col: str, id_col
         inside = open_rows.join(large, _NODE)
         splits = persist_table(_split_large(inside, large, n_cls, n_features, tries, seed), "large-splits")
         moved = inside.join(splits, _NODE)
-        bins = F.array(*[F.col(f"b{i}") for i in range(n_features)])
-        side = F.when(F.get(bins, F.col("feature")) <= F.col("end"), "0").otherwise("1")
+        side = F.when(F.get(_bins(n_features), F.col("feature")) <= F.col("end"), "0").otherwise("1")
         leaf = moved.where("vote is not null").withColumns({c: F.lit(None) for c in ("node", "feature", "end", "gain")})
         done += [leaf, splits.withColumns({c: F.lit(None) for c in keep + ["weight"]})]
         open_rows = open_rows.join(large, _NODE, "left_anti").unionByName(
             moved.where("vote is null").withColumn("node", F.concat("node", side)).select(*open_rows.columns))
     id_type = rows.schema[id_col].dataType.simpleString()
-    grown = open_rows.groupBy(*_NODE).applyInPandas(
+    grown = open_rows.groupBy(*_NODE).applyInArrow(
         _branch_grower(max(map(len, ends)) + 1, n_cls, n_features, tries, seed, id_col),
         f"{id_col} {id_type}, actual int, fitted boolean, weight int, vote int, node string, feature int, end int, gain double, tree int")
     found = grown.select(*columns)
     for part in done:
         found = found.unionByName(part.select(*[F.col(c).cast(found.schema[c].dataType).alias(c) for c in columns]))
-    found.withColumn("kind", F.when(F.col("node").isNull(), "votes").otherwise("splits")).write.partitionBy("kind").parquet(f"{path}/rows")
+    found.write.parquet(f"{path}/rows")
     last = [float("inf")]
     limits = F.array(*[F.array(*[F.lit(float(v)) for v in [*e, *last]]) for e in ends])
-    spark.read.parquet(f"{path}/rows/kind=splits").select(
+    spark.read.parquet(f"{path}/rows").where("node is not null").select(
         *_NODE, "feature", F.get(F.get(limits, F.col("feature")), F.col("end")).alias("threshold"), "gain", "vote").write.parquet(f"{path}/trees")
     return load_forest(spark, path, labels, features, id_col)
 
 
 def load_forest(spark: SparkSession, path: str, labels: Sequence[str], features: Sequence[str], id_col: str) -> Forest:
     """The forest that ``grow_forest`` saved in ``path``."""
-    votes = spark.read.parquet(f"{path}/rows/kind=votes").select(id_col, "actual", "fitted", "tree", "weight", "vote")
+    votes = spark.read.parquet(f"{path}/rows").where("node is null").select(id_col, "actual", "fitted", "tree", "weight", "vote")
     return Forest(list(labels), list(features), id_col, votes, spark.read.parquet(f"{path}/trees"))
 
 
