@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from textlens.operators import topics
 from textlens.operators.topics import (
     align_topics, doc_topics, dominant_topics, fit_lda, label_confusion, log_perplexity,
     term_counts, top_terms, topic_terms, vocabulary,
@@ -84,3 +85,13 @@ def test_topics_without_documents(spark):
     counts = spark.createDataFrame([], "questionID long, word string, n long")
     words = fit_lda(counts, 2, passes=1)
     assert topic_terms(words, 2).count() == doc_topics(words, counts, 2).count() == 0
+
+
+def test_each_block_of_documents_gets_a_word_once(spark, monkeypatch):
+    monkeypatch.setattr(topics, "BLOCK_ROWS", 100)
+    counts = spark.range(60).selectExpr("id AS questionID", "explode(sequence(1, 10)) AS i").selectExpr(
+        "questionID", "concat('w', i) AS word", "i AS n")
+    numbers = topics._numbered(counts.select("word").distinct())
+    docs, block_words = topics._in_blocks(counts, numbers, "questionID")
+    assert docs.count() == 60 and docs.selectExpr("sum(size(terms))").first()[0] == 600
+    assert block_words.count() == 10 * docs.select("block").distinct().count() > 10

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from textlens.operators.lexicon import bounded_broadcast
 from textlens.session import new_output_path, persist_table, remove_own_table, write_table
 
-# Rows of word counts in a block of documents, which one task holds at a time.
-BLOCK_ROWS = 20_000
+# Word counts in a block of documents, which one task holds at a time. Each pass sends a word once to each block.
+BLOCK_ROWS = 400_000
 # Steps on each document's mixture in a pass, and for the mixtures that a finished fit gives.
 STEPS, FINAL_STEPS = 3, 50
 # Random starts that share the first passes.
@@ -60,15 +60,16 @@ def _infer(k: int, totals: list[float], prior: float, steps: int, give: str) ->
         near = sum(1 / (x + i) for i in range(6))
         return np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - near
 
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("document")
-        n = rows["n"].to_numpy(float)[:, None]
-        first = np.flatnonzero(~rows["document"].duplicated().to_numpy())
-        sizes = np.diff(np.append(first, len(rows)))
-        words = np.exp(digamma(rows[names].to_numpy() + prior) - digamma(totals))
+    def infer(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        docs, known = docs.sort_values("document"), known.sort_values("term")
+        n = np.concatenate(docs["n"].to_list()).astype(float)[:, None]
+        sizes = docs["terms"].map(len).to_numpy()
+        first = np.cumsum(sizes) - sizes
+        at = np.searchsorted(known["term"].to_numpy(), np.concatenate(docs["terms"].to_list()))
+        words = np.exp(digamma(known[names].to_numpy() + prior) - digamma(totals))
         shares, mixtures, fits = [], [], []
         for start in range(0, len(names), k):
-            of_start = words[:, start:start + k]
+            of_start = words[at, start:start + k]
             mixture = prior + np.repeat(np.add.reduceat(n, first) / k, k, axis=1)
             for _ in range(steps):
                 share = of_start * np.repeat(np.exp(digamma(mixture)), sizes, axis=0)
@@ -81,10 +82,10 @@ def _infer(k: int, totals: list[float], prior: float, steps: int, give: str) ->
         if give == "fit":
             return pd.DataFrame({"start": range(len(fits)), "fit": fits})
         if give == "words":
-            expected = pd.DataFrame(np.hstack(shares), columns=names)
-            return expected.groupby(rows["word"].to_numpy()).sum().rename_axis("word").reset_index()
+            expected = {c: np.bincount(at, share, len(known)) for c, share in zip(names, np.hstack(shares).T)}
+            return pd.DataFrame({"term": known["term"].to_numpy(), **expected})
         found = pd.DataFrame(np.hstack(mixtures), columns=names)
-        found.insert(0, "document", rows["document"].to_numpy()[first])
+        found.insert(0, "document", docs["document"].to_numpy())
         return found
     return infer
 
@@ -95,10 +96,29 @@ def _totals(words: DataFrame, prior: float) -> list[float]:
     return [(total or 0.0) + prior * n for total in sums]
 
 
-def _in_blocks(counts: DataFrame, doc_col: str) -> DataFrame:
-    """Whole documents dealt into blocks of about ``BLOCK_ROWS`` rows: ``block, document, word, n``."""
+def _numbered(words: DataFrame) -> DataFrame:
+    # Written, because numbers may change when rows are computed again.
+    return persist_table(words.withColumn("term", F.monotonically_increasing_id()), "topic-word-numbers")
+
+
+def _in_blocks(counts: DataFrame, numbers: DataFrame, doc_col: str) -> tuple[DataFrame, DataFrame]:
+    """One row for each document, ``block, document, terms, n``, and the words of each block, ``block, term``.
+
+    A block has about ``BLOCK_ROWS`` word counts.
+    """
     blocks = counts.count() // BLOCK_ROWS + 1
-    return counts.select(F.pmod(F.xxhash64(doc_col), F.lit(blocks)).alias("block"), F.col(doc_col).alias("document"), "word", "n")
+    docs = persist_table(
+        counts.join(numbers.select("word", "term"), "word").groupBy(F.col(doc_col).alias("document"))
+        .agg(F.array_sort(F.collect_list(F.struct("term", "n"))).alias("words"))
+        .select(F.pmod(F.xxhash64("document"), F.lit(blocks)).alias("block"), "document",
+                F.col("words.term").alias("terms"), F.col("words.n").alias("n")), "topic-documents")
+    return docs, persist_table(docs.select("block", F.explode("terms").alias("term")).distinct(), "topic-block-words")
+
+
+def _by_block(docs: DataFrame, block_words: DataFrame, words: DataFrame, infer: Callable, schema: str) -> DataFrame:
+    """``infer`` over each block's documents and the rows of ``words`` that occur there."""
+    known = block_words.join(words, "term")
+    return docs.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(infer, schema)
 
 
 def _random_words(docs: DataFrame, k: int, seed: int) -> DataFrame:
@@ -109,41 +129,43 @@ def _random_words(docs: DataFrame, k: int, seed: int) -> DataFrame:
              for i in range(len(names))]
     for start in range(0, len(names), k):
         of_start = names[start:start + k]
-        sums += [F.sum(F.col("n") * F.col(c) / sum(map(F.col, of_start))).alias(c) for c in of_start]
-    return docs.withColumns(dict(zip(names, draws))).groupBy("word").agg(*sums)
+        sums += [F.sum(F.col("w.n") * F.col(c) / sum(map(F.col, of_start))).alias(c) for c in of_start]
+    return (docs.withColumns(dict(zip(names, draws))).withColumn("w", F.explode(F.arrays_zip("terms", "n")))
+            .groupBy(F.col("w.terms").alias("term")).agg(*sums))
 
 
 def fit_lda(counts: DataFrame, k: int, seed: int = 123, passes: int = 12, doc_col: str = "questionID") -> DataFrame:
     """LDA by variational inference over all documents: ``word, topic_1 .. topic_k``, expected counts.
 
     ``counts`` has one row per document and word, with its count ``n``. The words of all topics stay a
-    distributed table, which each pass joins to the documents; only totals per topic reach the driver.
+    distributed table. Each pass sends every block of documents the words it has, once, and adds up what
+    the blocks expect; only totals per topic reach the driver.
 
     Each document starts with a random mixture, so topics start nearly equal, and a pass takes only a few steps
     on a document: quick decisions often merge two groups. ``STARTS`` draws from the seed share the first
     ``passes``; the one that fits the words best gets as many again.
     """
     spark, prior = counts.sparkSession, 1 / k
-    docs = persist_table(_in_blocks(counts, doc_col), "topic-documents")
+    numbers = _numbered(counts.select("word").distinct())
+    docs, block_words = _in_blocks(counts, numbers, doc_col)
     path = new_output_path(spark, "topic-words")
     words = write_table(_random_words(docs, k, seed), path)
 
     def infer(give: str, schema: str) -> DataFrame:
-        step = _infer(k, _totals(words, prior), prior, STEPS, give)
-        return docs.join(words, "word").groupBy("block").applyInPandas(step, schema)
+        return _by_block(docs, block_words, words, _infer(k, _totals(words, prior), prior, STEPS, give), schema)
 
     for i in range(2 * passes):
         if i == passes:
             best = infer("fit", "start int, fit double").groupBy("start").agg(F.sum("fit").alias("fit")).orderBy(
                 F.desc("fit"), "start").first()
             chosen = topic_columns(k * STARTS)[best["start"] * k:][:k] if best else topic_columns(k)
-            words = words.select("word", *[F.col(c).alias(name) for c, name in zip(chosen, topic_columns(k))])
+            words = words.select("term", *[F.col(c).alias(name) for c, name in zip(chosen, topic_columns(k))])
         names = words.columns[1:]
-        expected = infer("words", ", ".join(["word string", *[f"{c} double" for c in names]]))
+        expected = infer("words", ", ".join(["term long", *[f"{c} double" for c in names]]))
         before, path = path, new_output_path(spark, "topic-words")
-        words = write_table(expected.groupBy("word").agg(*[F.sum(c).alias(c) for c in names]), path)
+        words = write_table(expected.groupBy("term").agg(*[F.sum(c).alias(c) for c in names]), path)
         remove_own_table(spark, before)
-    return words
+    return numbers.join(words, "term").select("word", *topic_columns(k))
 
 
 def _long(rows: DataFrame, key: str, k: int, value: str) -> DataFrame:
@@ -166,15 +188,21 @@ def doc_topics(words: DataFrame, counts: DataFrame, k: int, doc_col: str = "ques
     """
     infer = _infer(k, _totals(words, 1 / k), 1 / k, FINAL_STEPS, "mixtures")
     schema = ", ".join([f"document {counts.schema[doc_col].dataType.simpleString()}", *[f"{c} double" for c in topic_columns(k)]])
-    found = _in_blocks(counts, doc_col).join(words, "word").groupBy("block").applyInPandas(infer, schema)
+    known = _numbered(words)
+    docs, block_words = _in_blocks(counts, known, doc_col)
+    found = _by_block(docs, block_words, known.drop("word"), infer, schema)
     return _long(found, "document", k, "gamma")
 
 
 def log_perplexity(counts: DataFrame, beta: DataFrame, gamma: DataFrame, doc_col: str = "questionID") -> float:
     """Mean negative log probability of a word, given its document's mixture and the topics."""
     words = counts.select(F.col(doc_col).alias("document"), F.col("word").alias("term"), "n")
-    chance = (words.join(beta, "term").join(gamma.select("document", "topic", "gamma"), ["document", "topic"])
-              .groupBy("document", "term", "n").agg(F.sum(F.col("beta") * F.col("gamma")).alias("p")))
+    by_topic = lambda rows, key, value: rows.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", value))).alias(value))
+    # One row for each word of a document, not one for each topic as well.
+    joined = words.join(by_topic(gamma, "document", "gamma"), "document").join(by_topic(beta, "term", "beta"), "term")
+    parts = F.transform(F.array_sort(F.map_keys("beta")), lambda t: F.col("beta")[t] * F.coalesce(F.col("gamma")[t], F.lit(0.0)))
+    chance = joined.select("n", F.aggregate(parts, F.lit(0.0), lambda a, b: a + b).alias("p"))
     return chance.agg(-F.sum(F.col("n") * F.log("p")) / F.sum("n")).first()[0]
 
 
