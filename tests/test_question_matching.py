@@ -41,6 +41,21 @@ def test_most_similar_equals_all_pairs(spark):
     assert similarity.most_similar(table.limit(0), 5).count() == 0
 
 
+def test_most_similar_sends_on_only_the_best_of_each_block(spark, monkeypatch):
+    # made-up texts that all share a word
+    rows = [(i, i % 2 == 0, w, 1) for i in range(400) for w in ("common", f"w{i % 7}", f"v{i % 11}")] + [(400, True, "else", 1)]
+    table = spark.createDataFrame(rows, "id long, listed boolean, word string, n long")
+    whole = similarity.most_similar(table, 3).collect()
+    assert len(whole) == 600
+    monkeypatch.setattr(similarity, "BLOCK_WORDS", 100)
+    sent, best = [], similarity._best
+    monkeypatch.setattr(similarity, "_best", lambda found, k: sent.append(found.count()) or best(found, k))
+    in_blocks = similarity.most_similar(table, 3).collect()
+    as_rows = lambda found: sorted((r["id"], r["position"], r["similar_id"], round(r["similarity"], 12)) for r in found)
+    assert as_rows(in_blocks) == as_rows(whole)
+    assert max(sent) <= 200 * 3 * 7  # 200 texts ask, three of each of seven blocks; 40,000 pairs share a word
+
+
 def _refit(texts, topics, asked, smoothing):
     """The suggestion for one question by a model of all others."""
     others = [i for i in texts if i != asked]
