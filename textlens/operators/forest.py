@@ -29,7 +29,7 @@ MAX_BINS = 256
 # Most rows of a node whose branch is grown in one task; each takes about 60 bytes there.
 LOCAL_ROWS = 2_000_000
 # Nodes with at most this many rows are grown without NumPy, whose calls would take most of the time.
-FEW_ROWS = 96
+FEW_ROWS = 160
 _MASK53 = (1 << 53) - 1
 _NODE = ["tree", "node"]
 
@@ -101,20 +101,27 @@ def _grow_few(bins, y, w, n_cls: int, tries: int, rng, top: str, vote: int | Non
             counts[y[i]] += w[i]
         best, tried, total = None, 0, sum(counts)
         if total:
-            vote = counts.index(max(counts))
+            vote, squares = counts.index(max(counts)), sum(c * c for c in counts)
         for f in rng.permutation(len(bins)).tolist() if total > max(counts) else ():
-            by_bin, x = {}, bins[f]
-            for i in bag:
-                by_bin.setdefault(x[i], [0] * n_cls)[y[i]] += w[i]
-            if len(by_bin) < 2:
+            x = bins[f]
+            bag.sort(key=x.__getitem__)
+            end = x[bag[0]]
+            if end == x[bag[-1]]:
                 continue
-            left, whole, found = [0] * n_cls, sum(c * c for c in counts) / total, None
-            for end in sorted(by_bin)[:-1]:
-                left = [a + b for a, b in zip(left, by_bin[end])]
-                n = sum(left)
-                gain = sum(a * a for a in left) / n + sum((c - a) ** 2 for c, a in zip(counts, left)) / (total - n) - whole
-                if found is None or gain > found[0]:
-                    found = gain, f, end
+            # Rows move from right to left one by one; sums of squares are whole numbers, so they stay exact.
+            left, right, n, of_left, of_right, found = [0] * n_cls, counts[:], 0, 0, squares, None
+            for i in bag:
+                if x[i] != end:
+                    gain = of_left / n + of_right / (total - n) - squares / total
+                    if found is None or gain > found[0]:
+                        found = gain, f, end
+                    end = x[i]
+                c, v = y[i], w[i]
+                of_left += v * (2 * left[c] + v)
+                of_right -= v * (2 * right[c] - v)
+                left[c] += v
+                right[c] -= v
+                n += v
             if best is None or found[0] > best[0]:
                 best = found
             tried += 1
