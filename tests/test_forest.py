@@ -136,3 +136,21 @@ def test_small_branches_follow_the_rule_of_large_ones(rows, monkeypatch):
         forest = grow_forest(rows, COLS, "label", "id", f"{tempfile.mkdtemp()}/{few}", n_trees=4, seed=7)
         found.append([sorted(map(str, part.collect())) for part in (forest.votes, forest.splits)])
     assert found[0] == found[1]
+
+
+def test_many_nodes_are_split_at_once_as_each_by_itself():
+    rng = np.random.default_rng(3)
+    node, bins, y, w = (rng.integers(low, high, 300) for low, high in ((0, 40), (0, 6), (0, 3), (1, 4)))
+    bins[node == 5] = 2  # one bin only, so there is no split
+    counts = np.array([[w[(node == n) & (y == c)].sum() for c in range(3)] for n in range(40)], float)
+    purity = lambda part: (part ** 2).sum() / part.sum()
+    expected = {}
+    for n in range(40):
+        for end in sorted(set(bins[node == n]))[:-1]:
+            left = np.array([w[(node == n) & (bins <= end) & (y == c)].sum() for c in range(3)], float)
+            gain = purity(left) + purity(counts[n] - left) - purity(counts[n])
+            if n not in expected or gain > expected[n][1] + 1e-9:
+                expected[n] = int(end), gain
+    nodes, ends, gains = forest_ops._best_ends(node, bins, y, w, counts)
+    assert 5 not in expected and dict(zip(nodes, ends)) == {n: end for n, (end, _) in expected.items()}
+    assert gains == pytest.approx([gain for _, gain in expected.values()])

@@ -17,6 +17,7 @@ from math import exp, factorial, isqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,11 @@ N_TREES = 500
 MAX_BINS = 256
 # Most rows of a node whose branch is grown in one task; each takes about 60 bytes there.
 LOCAL_ROWS = 2_000_000
-# Nodes with at most this many rows are grown without NumPy, whose calls would take most of the time.
-FEW_ROWS = 160
+# Branches with at most this many rows are grown together, as NumPy's calls for each node would take most of the time.
+FEW_ROWS = 400_000
 _MASK53 = (1 << 53) - 1
 _NODE = ["tree", "node"]
+_BRANCH = ["node", "feature", "end", "gain", "vote"]
 
 
 @dataclass(frozen=True)
@@ -91,52 +93,95 @@ def _bins(n_features: int) -> Column:
     return F.array(*[F.shiftrightunsigned(f"bins_{i // 8}", 8 * (i % 8)).bitwiseAND(F.lit(255)).cast("int") for i in range(n_features)])
 
 
-def _grow_few(bins, y, w, n_cls: int, tries: int, rng, top: str, vote: int | None):
-    """The votes and nodes of a branch with few rows, by the same rule as ``_branch_grower``."""
-    votes, nodes, todo = [0] * len(y), [], [(range(len(y)), top, vote)]
-    while todo:
-        rows, node, vote = todo.pop()
-        bag, counts = [i for i in rows if w[i]], [0] * n_cls
-        for i in bag:
-            counts[y[i]] += w[i]
-        best, tried, total = None, 0, sum(counts)
-        if total:
-            vote, squares = counts.index(max(counts)), sum(c * c for c in counts)
-        for f in rng.permutation(len(bins)).tolist() if total > max(counts) else ():
-            x = bins[f]
-            bag.sort(key=x.__getitem__)
-            end = x[bag[0]]
-            if end == x[bag[-1]]:
-                continue
-            # Rows move from right to left one by one; sums of squares are whole numbers, so they stay exact.
-            left, right, n, of_left, of_right, found = [0] * n_cls, counts[:], 0, 0, squares, None
-            for i in bag:
-                if x[i] != end:
-                    gain = of_left / n + of_right / (total - n) - squares / total
-                    if found is None or gain > found[0]:
-                        found = gain, f, end
-                    end = x[i]
-                c, v = y[i], w[i]
-                of_left += v * (2 * left[c] + v)
-                of_right -= v * (2 * right[c] - v)
-                left[c] += v
-                right[c] -= v
-                n += v
-            if best is None or found[0] > best[0]:
-                best = found
-            tried += 1
-            if tried == tries:
+def _mix(seeds: np.ndarray, add: int) -> np.ndarray:
+    """New random numbers from those of ``seeds`` (unsigned, 64 bits); each ``add`` gives others."""
+    x = seeds + np.uint64(add * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _feature_order(seeds: np.ndarray, n_features: int) -> np.ndarray:
+    """The order in which each node tries the features, from its own seed."""
+    return np.column_stack([_mix(seeds, 3 + f) for f in range(n_features)]).argsort(axis=1)
+
+
+def _best_ends(node, bins, y, w, counts):
+    """The best split of each node by one feature: ``node, end, gain``, for nodes with two bins or more.
+
+    Rows are sorted as single numbers made of node, bin, label and weight.
+    """
+    n_cls = counts.shape[1]
+    bits = n_cls.bit_length()
+    rows = ((node << 8 | bins) << bits | y) << 4 | w  # a weight is below 16
+    rows.sort()
+    place, label, weight = rows >> (4 + bits), ((rows >> 4) & ((1 << bits) - 1)).astype(np.int32), (rows & 15).astype(np.int32)
+    last = np.flatnonzero(np.append(place[1:] != place[:-1], True))
+    up_to = np.stack([np.cumsum(weight * (label == c), dtype=np.int32)[last] for c in range(n_cls)])
+    place = place[last]
+    node = place >> 8
+    # The last bin of a node has nothing to its right. What lies before a node is taken off.
+    final = np.append(node[1:] != node[:-1], True)
+    sizes = np.diff(np.flatnonzero(final), prepend=-1)
+    before = np.concatenate([np.zeros((n_cls, 1), up_to.dtype), up_to[:, final][:, :-1]], axis=1)
+    inner = ~final
+    node, place = node[inner], place[inner]
+    if not len(node):
+        return node, place, np.zeros(0)
+    left = (up_to - np.repeat(before, sizes, axis=1))[:, inner].astype(float)
+    whole = counts.T[:, node]
+    right = whole - left
+    gain = (left ** 2).sum(0) / left.sum(0) + (right ** 2).sum(0) / right.sum(0) - (whole ** 2).sum(0) / whole.sum(0)
+    first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+    best = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, first), np.diff(first, append=len(node))))
+    best = best[np.append(True, node[best][1:] != node[best][:-1])]
+    return node[best], place[best] & 255, gain[best]
+
+
+def _grow_together(x, y, w, votes, branches, n_cls: int, tries: int) -> list[pa.Table]:
+    """Grow many branches at once, level by level; fills in ``votes`` and gives the nodes."""
+    n_features, n = x.shape
+    flat, nodes = x.reshape(-1), []
+    rows = np.concatenate([b[0] for b in branches])
+    at = np.repeat(np.arange(len(branches)), [len(b[0]) for b in branches])
+    names, vote = pa.array([b[1] for b in branches], pa.string()), np.array([b[2] for b in branches])
+    seeds = np.concatenate([b[3] for b in branches])
+    while len(names):
+        inside = np.flatnonzero(w[rows])
+        bag, node = rows[inside], at[inside]
+        counts = np.bincount(node * n_cls + y[bag], weights=w[bag], minlength=len(names) * n_cls).reshape(-1, n_cls)
+        total = counts.sum(axis=1)
+        vote = np.where(total > 0, counts.argmax(axis=1), vote)
+        feature, end, tried = np.zeros((3, len(names)), np.int64)
+        gain = np.full(len(names), -np.inf)
+        mixed = total > counts.max(axis=1)
+        order = np.zeros((len(names), n_features), np.int64)
+        order[mixed] = _feature_order(seeds[mixed], n_features)
+        for i in range(n_features):
+            still = np.flatnonzero((mixed & (tried < tries))[node])
+            if len(still) < len(bag):
+                bag, node = bag[still], node[still]
+            if not len(bag):
                 break
-        if best is None:
-            for i in rows:
-                votes[i] = vote or 0
-            nodes.append((node, None, None, None, vote or 0))
-        else:
-            gain, f, end = best
-            nodes.append((node, f, end, gain, None))
-            x = bins[f]
-            todo += [([i for i in rows if x[i] <= end], node + "0", vote), ([i for i in rows if x[i] > end], node + "1", vote)]
-    return votes, nodes
+            found, ends, gains = _best_ends(node, flat[order[node, i] * n + bag], y[bag], w[bag], counts)
+            tried[found] += 1
+            better = gains > gain[found]
+            found = found[better]
+            feature[found], end[found], gain[found] = order[found, i], ends[better], gains[better]
+        leaf = tried == 0
+        nodes.append(pa.table([names, pa.array(feature, pa.int32(), mask=leaf), pa.array(end, pa.int32(), mask=leaf),
+                               pa.array(gain, mask=leaf), pa.array(vote, pa.int32(), mask=~leaf)], _BRANCH))
+        done, open_ = np.flatnonzero(leaf[at]), np.flatnonzero(~leaf[at])
+        votes[rows[done]] = vote[at[done]]
+        rows, at = rows[open_], at[open_]
+        # The two sides of a split stand next to each other in the level below.
+        above = np.repeat(np.flatnonzero(~leaf), 2)
+        side = flat[feature[at] * n + rows] > end[at]
+        at = 2 * (np.cumsum(~leaf) - 1)[at] + side
+        names = pc.binary_join_element_wise(names.take(pa.array(above)), pa.array(["0", "1"] * (len(above) // 2), pa.string()), "")
+        vote = vote[above]
+        seeds = np.column_stack([_mix(seeds[~leaf], 1), _mix(seeds[~leaf], 2)]).reshape(-1)
+    return nodes
 
 
 def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: int, id_col: str):
@@ -144,24 +189,25 @@ def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: i
     few = FEW_ROWS
 
     def grow(key, table):
-        tree, top = (k.as_py() for k in key)
+        tree, top = key[0].as_py(), key[1].as_py() if len(key) > 1 else ""
         packed = np.column_stack([table.column(c).to_numpy() for c in _packed(n_features)])
         x = np.ascontiguousarray(packed.view(np.uint8)[:, :n_features].T)
-        y, w = table.column("actual").to_numpy(), table.column("weight").to_numpy()
-        rng = np.random.default_rng([seed, tree, *top.encode()])
-        votes, nodes = np.zeros(len(y), np.int32), []
-        todo = [(np.arange(len(y)), top, None)]
+        y, w = table.column("actual").to_numpy().astype(np.int64), table.column("weight").to_numpy().astype(np.int64)
+        votes, nodes, small, together = np.zeros(len(y), np.int32), [], [], []
+        todo = [(np.arange(len(y)), top, 0, np.random.default_rng([seed, tree, *top.encode()]).integers(2**63, size=1, dtype=np.uint64))]
         while todo:
-            rows, node, vote = todo.pop()
+            rows, node, vote, own_seed = todo.pop()
             if len(rows) <= few:
-                votes[rows], more = _grow_few(x[:, rows].tolist(), y[rows].tolist(), w[rows].tolist(), n_cls, tries, rng, node, vote)
-                nodes += more
+                small.append((rows, node, vote, own_seed))
+                if sum(len(b[0]) for b in small) >= few:  # bounds the memory
+                    together += _grow_together(x, y, w, votes, small, n_cls, tries)
+                    small = []
                 continue
             bag = rows[w[rows] > 0]
             of_bag, weights = y[bag], w[bag]
             counts = np.bincount(of_bag, weights=weights, minlength=n_cls)
             best, tried = None, 0
-            for f in rng.permutation(n_features) if (counts > 0).sum() > 1 else ():
+            for f in _feature_order(own_seed, n_features)[0] if (counts > 0).sum() > 1 else ():
                 by_bin = np.bincount(x[f][bag] * np.int64(n_cls) + of_bag, weights=weights, minlength=n_bins * n_cls).reshape(-1, n_cls)
                 used = np.flatnonzero(by_bin.any(1))
                 if len(used) < 2:
@@ -177,17 +223,19 @@ def _branch_grower(n_bins: int, n_cls: int, n_features: int, tries: int, seed: i
                     break
             vote = int(np.argmax(counts)) if counts.any() else vote
             if best is None:
-                votes[rows] = vote or 0
-                nodes.append((node, None, None, None, vote or 0))
+                votes[rows] = vote
+                nodes.append((node, None, None, None, vote))
             else:
                 gain, f, end = best
                 nodes.append((node, f, end, gain, None))
                 low = x[f][rows] <= end
-                todo += [(rows[low], node + "0", vote), (rows[~low], node + "1", vote)]
+                todo += [(rows[low], node + "0", vote, _mix(own_seed, 1)), (rows[~low], node + "1", vote, _mix(own_seed, 2))]
+        types = [pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.int32()]
+        branch = [pa.table([pa.array(values, kind) for values, kind in zip(zip(*nodes), types)], _BRANCH)] if nodes else []
+        if small:
+            together += _grow_together(x, y, w, votes, small, n_cls, tries)
         found = table.select([id_col, "actual", "fitted", "weight"]).append_column("vote", pa.array(votes))
-        types = {"node": pa.string(), "feature": pa.int32(), "end": pa.int32(), "gain": pa.float64(), "vote": pa.int32()}
-        branch = pa.table([pa.array(values, kind) for values, kind in zip(zip(*nodes), types.values())], list(types))
-        both = pa.concat_tables([found, branch], promote_options="default")
+        both = pa.concat_tables([found, *branch, *together], promote_options="default")
         return both.append_column("tree", pa.array(np.full(len(both), tree, np.int32)))
 
     return grow
@@ -253,7 +301,9 @@ def grow_forest(rows: DataFrame, features: Sequence[str], label_col: str, id_col
         open_rows = open_rows.join(large, _NODE, "left_anti").unionByName(
             moved.where("vote is null").withColumn("node", F.concat("node", side)).select(*open_rows.columns))
     id_type = rows.schema[id_col].dataType.simpleString()
-    grown = open_rows.groupBy(*_NODE).applyInArrow(
+    # Whole trees are told apart by a single number, by which Spark sorts many rows much faster.
+    branches = open_rows.groupBy(*_NODE) if done else open_rows.drop("node").groupBy("tree")
+    grown = branches.applyInArrow(
         _branch_grower(max(map(len, ends)) + 1, n_cls, n_features, tries, seed, id_col),
         f"{id_col} {id_type}, actual int, fitted boolean, weight int, vote int, node string, feature int, end int, gain double, tree int")
     found = grown.select(*columns)
